@@ -51,7 +51,7 @@ def block_columns() -> dict[str, Column]:
 
 def pack(high: Column, low: Column) -> Column:
     """Two 32-bit integers as one bigint that sorts like the pair."""
-    return F.shiftleft(high.cast("long"), 32) + (low.cast("long") + 2**31)
+    return F.shiftleft(high.cast("long"), 32).bitwiseOR(low.cast("long") + 2**31)
 
 
 def unpack(packed: Column) -> tuple[Column, Column]:

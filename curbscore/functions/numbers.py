@@ -1,21 +1,24 @@
 """Sums and means that do not depend on the order of the rows.
 
 Means are stored truncated, so a floating-point sum that ends at 2.9999999 instead of 3 would change
-the result. Values are therefore added up as whole hundredths. A *total* is a struct of two such
-sums: a bigint for ordinary values, and a double for absurd ones, which could overflow the bigint
-or drown the other values before a refund cancels them. Totals can be added and subtracted.
+the result. Values are therefore added up as whole hundredths. One bigint could be overflowed by an
+absurd value, and wide decimals are slow to sum, so a *total* is a struct of three bigints that each
+collect 32 bits of every value. Totals can be added and subtracted.
 """
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TOTAL_TYPE = "struct<ordinary: bigint, outsized: double>"
+_BASE = 2**32
+_PLACES = {"low": 1, "middle": _BASE, "high": _BASE**2}
 
-_OUTSIZED_FROM = 1e7
-# Values are clipped here so that a sum stays finite; the mean is far beyond an int either way.
-_LARGEST = 1e290
+TOTAL_TYPE = "struct<low: bigint, middle: bigint, high: bigint>"
+
+# Values below the first bound fit the low place alone; those beyond the second are clipped to it.
+_ORDINARY, _LARGEST = 1e7, 1e26
 
 
 def is_finite(number: Column) -> Column:
@@ -23,31 +26,33 @@ def is_finite(number: Column) -> Column:
     return number.isNotNull() & (F.abs(number) < math.inf)
 
 
-def total_of(value: Column) -> Column:
+def total_of(column: str) -> Column:
     """Aggregate finite values into a total, each rounded to hundredths (halves away from zero)."""
-    value = value.cast("double")
-    ordinary = F.abs(value) < _OUTSIZED_FROM
-    hundredths = (value * 100 + F.signum(value) * 0.5).cast("long")
-    clipped = F.greatest(F.least(value, F.lit(_LARGEST)), F.lit(-_LARGEST))
+    value = f"double({column})"
+    outsized = f"rint(greatest(least({value}, {_LARGEST}D), -{_LARGEST}D) * 100)"
+    ordinary = {"low": f"bigint({value} * 100 + signum({value}) * 0.5D)", "middle": 0, "high": 0}
     return _total(
-        F.sum(F.when(ordinary, hundredths).otherwise(0)),
-        F.sum(F.when(ordinary, 0.0).otherwise(F.rint(clipped * 100))),
+        f"sum(if(abs({value}) < {_ORDINARY}D, {ordinary[place]}, "
+        f"bigint({outsized} / {worth}D % {_BASE}D)))"
+        for place, worth in _PLACES.items()
     )
 
 
-def sum_of_totals(total: Column) -> Column:
+def sum_of_totals(column: str) -> Column:
     """Aggregate totals into one."""
-    return _total(F.sum(total["ordinary"]), F.sum(total["outsized"]))
+    return _total(f"sum({column}.{place})" for place in _PLACES)
 
 
-def negated_total(total: Column) -> Column:
-    return _total(-total["ordinary"], -total["outsized"])
+def negated_total(column: str) -> Column:
+    return _total(f"-{column}.{place}" for place in _PLACES)
 
 
-def truncated_mean(total: Column, count: Column) -> Column:
-    """The mean truncated toward zero; null without rows or beyond the range of an int."""
-    return F.try_divide(total["ordinary"] + total["outsized"], count * 100).try_cast("int")
+def truncated_mean(column: str, count: str) -> Column:
+    """A total over a count, truncated toward zero; null without rows or beyond an int's range."""
+    parts = [f"{column}.{place} * {worth}D" for place, worth in reversed(_PLACES.items())]
+    return F.expr(f"try_cast(try_divide({' + '.join(parts)}, {count} * 100) AS int)")
 
 
-def _total(ordinary: Column, outsized: Column) -> Column:
-    return F.struct(ordinary.alias("ordinary"), outsized.alias("outsized"))
+def _total(expressions: Iterable[str]) -> Column:
+    fields = ", ".join(f"{sql} AS {place}" for sql, place in zip(expressions, _PLACES))
+    return F.expr(f"struct({fields})")

@@ -51,6 +51,7 @@ def _merge_communities(links: DataFrame, members: DataFrame, total_degree: int)
         volumes = _volumes(members)
         pulls = (
             _with_homes(links, members)
+            .where("home != community")
             .groupBy("home", "community")
             .agg(F.sum("weight").alias("weight"))
             .join(volumes.selectExpr("community AS home", "volume AS degree"), "home")

@@ -108,6 +108,8 @@ def busiest_cells(arrests: DataFrame, share: float = 0.001) -> DataFrame:
     return (
         cells.groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(cell, {tracked}) AS sketch"), F.count("*").alias("n"))
+        # Without a grouping key, an input with no rows would yield a sketch that cannot be read.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("total"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))", "total")
         .where(F.col("count") >= 0.75 * share * F.col("total"))

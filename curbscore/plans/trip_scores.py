@@ -77,7 +77,7 @@ def hourly_points(trips: DataFrame, hour: Hour = Hour.NEAREST) -> DataFrame:
 
 def hourly_totals(trips: DataFrame, hour: Hour = Hour.NEAREST, by: Sequence[str] = ()) -> DataFrame:
     """Totals per location and hour, kept apart by the trip columns in ``by``."""
-    sums = {f"{stem}_total": total_of(F.col(column)) for stem, column in _MEASURES.items()}
+    sums = {f"{stem}_total": total_of(column) for stem, column in _MEASURES.items()}
     return per_hour(complete_trips(trips), {**_count_and_score(), **sums}, hour, by)
 
 
@@ -87,7 +87,7 @@ def add_totals(*parts: DataFrame, counters: Sequence[str] = ()) -> DataFrame:
     stacked = reduce(DataFrame.union, [p.select(*SCORE_KEY, *counts, *_TOTALS) for p in parts])
     added = stacked.groupBy(*SCORE_KEY).agg(
         *[F.sum(name).alias(name) for name in counts],
-        *[sum_of_totals(F.col(name)).alias(name) for name in _TOTALS],
+        *[sum_of_totals(name).alias(name) for name in _TOTALS],
     )
     return added.where(F.col("count") != 0)
 
@@ -95,13 +95,12 @@ def add_totals(*parts: DataFrame, counters: Sequence[str] = ()) -> DataFrame:
 def negate_totals(totals: DataFrame, counters: Sequence[str] = ()) -> DataFrame:
     """Totals that, when added, take the given ones back out."""
     counts = {name: -F.col(name) for name in ["count", "score", *counters]}
-    return totals.withColumns(counts | {name: negated_total(F.col(name)) for name in _TOTALS})
+    return totals.withColumns(counts | {name: negated_total(name) for name in _TOTALS})
 
 
 def with_means(totals: DataFrame) -> DataFrame:
-    return totals.withColumns(
-        {f"{s}_avg": truncated_mean(F.col(f"{s}_total"), F.col("count")) for s in _MEASURES}
-    )
+    means = {f"{stem}_avg": truncated_mean(f"{stem}_total", "count") for stem in _MEASURES}
+    return totals.withColumns(means)
 
 
 def hourly_scores(

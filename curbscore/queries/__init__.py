@@ -14,6 +14,7 @@ from curbscore.queries import audits, demand, loads, safety, siting, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_SQL = files(__name__).joinpath("sql")
 _SHARED_TERMS = "shared_terms.sql"
 
 
@@ -29,9 +30,13 @@ def catalog() -> dict[str, Query]:
 
 def sql_statements() -> dict[str, str]:
     """By query name, a self-contained DuckDB statement over views named like the input tables."""
-    texts = {f.name: f.read_text("utf-8") for f in files(__name__).joinpath("sql").iterdir()}
-    terms = texts.pop(_SHARED_TERMS)
     return {
-        name.removesuffix(".sql"): f"{terms}SELECT * FROM (\n{text})"
-        for name, text in sorted(texts.items())
+        file.name.removesuffix(".sql"): with_shared_terms(file.read_text("utf-8"))
+        for file in sorted(_SQL.iterdir(), key=lambda file: file.name)
+        if file.name != _SHARED_TERMS
     }
+
+
+def with_shared_terms(statement: str) -> str:
+    """Put the common table expressions that all statements share in front of one."""
+    return f"{_SQL.joinpath(_SHARED_TERMS).read_text('utf-8')}SELECT * FROM (\n{statement})"

@@ -26,7 +26,7 @@ def read_text_lines(spark: SparkSession, *patterns: str) -> DataFrame:
         return no_rows(spark, schemas.LINES)
     # Serial numbers depend on how Spark packs blocks into tasks, so they are drawn only once.
     lines = materialize(
-        spark.read.text(paths).select(
+        spark.read.text(paths, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),

@@ -1,10 +1,11 @@
 """Helpers for comparing results and for opening a data folder in DuckDB."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 INPUT_TABLES = (
     "taxi_trips",
@@ -31,6 +32,22 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Session settings that hold only inside the context."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as plain tuples, in a fixed order."""
     columns = [column.to_pylist() for column in frame.toArrow().columns]
