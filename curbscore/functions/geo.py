@@ -17,9 +17,10 @@ BLOCKS_PER_DEGREE = 1_000.0
 
 def on_earth() -> Column:
     """Whether both coordinates are filled and in range, which NaN is not. Never null."""
-    latitude, longitude = F.col("latitude"), F.col("longitude")
-    filled = latitude.isNotNull() & longitude.isNotNull()
-    return filled & latitude.between(-90, 90) & longitude.between(-180, 180)
+    return F.expr(
+        """latitude IS NOT NULL AND latitude >= -90 AND latitude <= 90
+           AND longitude IS NOT NULL AND longitude >= -180 AND longitude <= 180"""
+    )
 
 
 def cell_index(degrees: Column) -> Column:
@@ -27,13 +28,14 @@ def cell_index(degrees: Column) -> Column:
     return (degrees * CELLS_PER_DEGREE).try_cast("int")
 
 
-def cut(degrees: Column) -> Column:
-    """A coordinate cut to four decimals.
+def cut(degrees: Column, decimals: int = 4) -> Column:
+    """A coordinate cut to a number of decimals, toward zero.
 
     The result may lie just below the decimal it stands for, so cutting it again can lose another
     step. That is why cells are matched as integers that are truncated only once.
     """
-    return cell_index(degrees) / CELLS_PER_DEGREE
+    steps = 10.0**decimals
+    return (degrees * steps).try_cast("long") / steps
 
 
 def cell_columns() -> dict[str, Column]:
@@ -64,8 +66,9 @@ def make_point(longitude: Column, latitude: Column) -> Column:
     return F.struct(longitude.alias("x"), latitude.alias("y"), F.lit(WGS84_SRID).alias("srid"))
 
 
-def great_circle_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
-    """Metres between two points, by the haversine formula."""
-    north, east = F.sin(F.radians(lat_b - lat_a) / 2), F.sin(F.radians(lon_b - lon_a) / 2)
-    haversine = north * north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east * east
-    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+def great_circle_m(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
+    """Metres between the points in two pairs of columns, by the haversine formula."""
+    haversine = f"""pow(sin(radians({lat_b} - {lat_a}) / 2), 2)
+        + cos(radians({lat_a})) * cos(radians({lat_b}))
+            * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)"""
+    return F.expr(f"2 * {EARTH_RADIUS_M}D * asin(sqrt(least({haversine}, 1)))")

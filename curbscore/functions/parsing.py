@@ -73,12 +73,13 @@ def split_plain(line: Column) -> Column:
 
 
 def split_quoted(line: Column) -> Column:
-    """The unquoted fields of a line with standard double quoting; null if its quoting is broken."""
+    """The fields of a line with standard double quoting, as written; null if that is broken."""
+    terminated = F.concat(line, F.lit(","))
+    well_quoted = ~line.contains('"') | terminated.rlike(rf"\A(?:(?:{_CSV_FIELD}),)++\z")
+    return F.when(well_quoted, F.regexp_extract_all(terminated, F.lit(f"({_CSV_FIELD}),"), 1))
 
-    def unquote(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
 
-    terminated = F.concat(line, F.lit(","))
-    fields = F.regexp_extract_all(terminated, F.lit(f"({_CSV_FIELD}),"), 1)
-    return F.when(terminated.rlike(rf"\A(?:(?:{_CSV_FIELD}),)++\z"), F.transform(fields, unquote))
+def unquote(field: Column) -> Column:
+    """The text that a field from ``split_quoted`` stands for."""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)

@@ -3,27 +3,29 @@
 import functools
 import hashlib
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbscore import scratch
 from curbscore.jobs.tables import BY_FILE
 from curbscore.sources import schemas
 from curbscore.sources.table import Table, TableSpec
 
-Report = dict[str, int]
+Report = dict[str, int | str]
 
 logger = logging.getLogger("curbscore")
 
 
-def reported(job: Callable[..., Report]) -> Callable[..., Report]:
-    """Log the report of a job, however it was started."""
+def job(function: Callable[..., Report]) -> Callable[..., Report]:
+    """Make a function a job: its report is logged and its intermediate results are cleared."""
 
-    @functools.wraps(job)
+    @functools.wraps(function)
     def run(*args, **kwargs) -> Report:
-        report = job(*args, **kwargs)
-        logger.info("%s: %s", job.__name__, report)
+        with scratch.scope():
+            report = function(*args, **kwargs)
+        logger.info("%s: %s", function.__name__, report)
         return report
 
     return run
@@ -41,19 +43,22 @@ def count_by(rows: DataFrame, column: str, *expected: str) -> Report:
 def quarantine(rows: DataFrame, output: str, name: str, source: str) -> int:
     """Set aside rows that have a ``reason``, in place of earlier ones from the same ``source``."""
     rows = rows.withColumn("source", F.lit(source))
-    schema = ", ".join(f"{column} {sql_type}" for column, sql_type in rows.dtypes)
-    spec = TableSpec(f"quarantine/{name}", schema, partitioning={"load": "md5(source)"})
     load = hashlib.md5(source.encode(), usedforsecurity=False).hexdigest()
-    table = spec.open(rows.sparkSession, output)
+    table = _quarantine_table(rows, output, name, {"load": "md5(source)"})
     return table.replace(rows, lambda partition: partition["load"] == load).count()
 
 
 def quarantine_lines(refused: DataFrame, output: str, name: str, lines: DataFrame) -> int:
     """Set aside refused lines, in place of earlier ones from any of the files in ``lines``."""
-    spec = TableSpec(f"quarantine/{name}", f"{schemas.LINES}, reason string", partitioning=BY_FILE)
-    table = spec.open(refused.sparkSession, output)
+    table = _quarantine_table(refused, output, name, BY_FILE)
     return table.replace(refused, table.touched_by(lines)).count()
 
 
 def read_quarantine(spark: SparkSession, output: str, name: str) -> DataFrame:
     return Table(spark, f"{output}/quarantine/{name}").read()
+
+
+def _quarantine_table(rows: DataFrame, output: str, name: str, by: Mapping[str, str]) -> Table:
+    schema = ", ".join(f"{column} {sql_type}" for column, sql_type in rows.dtypes)
+    spec = TableSpec(f"quarantine/{name}", schema, partitioning=by, arrive_grouped=True)
+    return spec.open(rows.sparkSession, output)

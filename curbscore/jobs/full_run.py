@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbscore.jobs import tables
-from curbscore.jobs.accounting import Report, reported
+from curbscore.jobs.accounting import Report, job
 from curbscore.jobs.incidents import load_arrest_scores
 from curbscore.jobs.locations import load_locations
 from curbscore.jobs.trips import load_trip_scores
@@ -15,7 +15,7 @@ from curbscore.operators.tallies import side_by_side
 from curbscore.sources.filesystem import FileSystem
 
 
-@reported
+@job
 def run_all(
     spark: SparkSession,
     zones_path: str,

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from curbscore.functions.geo import CELL, on_earth
 from curbscore.jobs import tables
-from curbscore.jobs.accounting import Report, count_by, quarantine, reported
+from curbscore.jobs.accounting import Report, count_by, job, quarantine
 from curbscore.plans import locations as plans
 from curbscore.plans.zones import nearest_zones
 from curbscore.scratch import materialize
 from curbscore.sources import inputs
+from curbscore.sources.text_files import write_csv
 
 
 def stored_locations(spark: SparkSession, output: str, locations_path: str | None) -> DataFrame:
@@ -24,7 +25,7 @@ def stored_locations(spark: SparkSession, output: str, locations_path: str | Non
     return table.read()
 
 
-@reported
+@job
 def load_locations(spark: SparkSession, zones_path: str, points_path: str, output: str) -> Report:
     """Replace the location table with the zone file and the file of arrest points."""
     screened = plans.screen_zones(inputs.read_points(spark, zones_path))
@@ -39,7 +40,7 @@ def load_locations(spark: SparkSession, zones_path: str, points_path: str, outpu
     }
 
 
-@reported
+@job
 def upsert_zones(
     spark: SparkSession, zones_path: str, output: str, locations_path: str | None = None
 ) -> Report:
@@ -59,7 +60,7 @@ def upsert_zones(
     return report | {"zones_rejected": rejected}
 
 
-@reported
+@job
 def extend_locations(
     spark: SparkSession, arrests_path: str, output: str, locations_path: str | None = None
 ) -> Report:
@@ -77,34 +78,36 @@ def extend_locations(
     return {"locations_added": added}
 
 
-@reported
+@job
 def export_unmapped_cells(
     spark: SparkSession,
     arrests_path: str,
     output: str,
-    export_path: str,
     locations_path: str | None = None,
     cells_per_file: int = 20_000_000,
 ) -> Report:
     """Export the cells that have arrests but no location, as CSV for ``load_locations``.
 
-    ``export_path`` is a new folder, best named ``*.csv``. It gets one file with a header, unless
-    there are more than ``cells_per_file`` cells; the loader reads several files just as well.
+    Each run writes one new file with a header and reports its path. Beyond ``cells_per_file`` it
+    is a folder of such files instead, which the loader reads just as well.
     """
     arrests = inputs.read_arrests(spark, arrests_path)
-    unmapped = plans.unmapped_cells(arrests, stored_locations(spark, output, locations_path))
-    cells = tables.UNMAPPED_CELLS.open(spark, output).replace(unmapped)
+    locations = stored_locations(spark, output, locations_path)
+    table = tables.UNMAPPED_CELLS.open(spark, output)
+    cells = table.replace(plans.unmapped_cells(arrests, locations))
     count, blank = cells.count(), F.lit(None).cast("string")
-    (
+    points = (
         cells.repartitionByRange(max(1, math.ceil(count / cells_per_file)), *CELL)
         .sortWithinPartitions(*CELL)
         .select("longitude", "latitude", blank.alias("location_id"), blank.alias("borough"))
-        .write.csv(export_path, header=True)
     )
-    return {"cells": count, "arrests_without_cell": arrests.where(~on_earth()).count()}
+    export = f"{output}/exports/unmapped_cells_{table.version:06d}.csv"
+    write_csv(points, export)
+    without_cell = arrests.where(~on_earth()).count()
+    return {"export": export, "cells": count, "arrests_without_cell": without_cell}
 
 
-@reported
+@job
 def map_locations_to_zones(
     spark: SparkSession, zones_path: str, output: str, locations_path: str | None = None
 ) -> Report:

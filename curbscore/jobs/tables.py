@@ -102,7 +102,10 @@ TYPED_TRIPS = TableSpec(
 )
 
 TYPED_ARRESTS = TableSpec(
-    "typed_arrests", f"file_name string, line_no bigint, {schemas.ARRESTS}", partitioning=BY_FILE
+    "typed_arrests",
+    f"file_name string, line_no bigint, {schemas.ARRESTS}",
+    partitioning=BY_FILE,
+    arrive_grouped=True,
 )
 
 WHOLE_NUMBER_TRIPS = TableSpec(
@@ -110,6 +113,7 @@ WHOLE_NUMBER_TRIPS = TableSpec(
     """file_name string, line_no bigint, vendorid int, passenger_count int, trip_distance int,
        pulocationid int, dolocationid int, total_amount int""",
     partitioning=BY_FILE,
+    arrive_grouped=True,
 )
 
 TRIP_FILES = TableSpec(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbscore.jobs import tables
-from curbscore.jobs.accounting import Report, reported
+from curbscore.jobs.accounting import Report, job
 from curbscore.plans import trip_scores as plans
 from curbscore.plans.suitability import daily_usage_and_arrests
 from curbscore.plans.trip_scores import SCORE_COLUMNS, SCORE_KEY
@@ -19,7 +19,7 @@ from curbscore.sources import inputs
 from curbscore.sources.table import Table
 
 
-@reported
+@job
 def load_trip_scores(
     spark: SparkSession, trips_path: str, output: str, cutoff: datetime | None = None
 ) -> Report:
@@ -37,7 +37,7 @@ def append_trip_scores(scores: DataFrame, output: str) -> Report:
     return {"trips_scored": trips or 0, "rows_added": added, "rows_already_stored": hours - added}
 
 
-@reported
+@job
 def merge_deliveries(
     spark: SparkSession, trips_path: str, output: str, together: bool = False
 ) -> Report:
@@ -56,7 +56,7 @@ def merge_deliveries(
     return {"deliveries_merged": len(pending), "deliveries_stored": len(table.marks)}
 
 
-@reported
+@job
 def withdraw_delivery(spark: SparkSession, trips_path: str, output: str, file_month: date) -> Report:
     """Subtract a merged delivery from the stored hours; a corrected one can then be merged."""
     table, month = tables.MERGED_TRIP_SCORES.open(spark, output), file_month.isoformat()
@@ -70,7 +70,7 @@ def withdraw_delivery(spark: SparkSession, trips_path: str, output: str, file_mo
     return {"hours_changed": removal.count()}
 
 
-@reported
+@job
 def append_deliveries(spark: SparkSession, trips_path: str, output: str) -> Report:
     """Score each new delivery alone and append it; hours already stored go to a side table."""
     trips = inputs.read_trips(spark, trips_path)
@@ -89,7 +89,7 @@ def append_deliveries(spark: SparkSession, trips_path: str, output: str) -> Repo
     return {"deliveries_appended": len(pending), "rows_refused_in_all": refused.read().count()}
 
 
-@reported
+@job
 def build_zone_days(
     spark: SparkSession, trips_path: str, arrests_path: str, zones_path: str, output: str
 ) -> Report:
@@ -106,10 +106,10 @@ def _pending_deliveries(trips: DataFrame, table: Table) -> dict[str, int]:
     """The deliveries that ``table`` has no mark for, oldest first, with their numbers of rows."""
     month = F.col("file_month")
     unseen = trips.where(month.isNull() | ~_is_delivered_in(table.marks))
-    sizes = dict(unseen.groupBy(month.cast("string")).count().collect())
+    sizes = dict(unseen.groupBy(month).count().collect())
     if None in sizes:
         raise ValueError(f"{sizes[None]} trips have no file_month to name their delivery")
-    return dict(sorted(sizes.items()))
+    return {day.isoformat(): size for day, size in sorted(sizes.items())}
 
 
 def _is_delivered_in(months: Iterable[str]) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbscore.operators.graph import connected_components
-from curbscore.operators.joins import Lookup, lookup_join
+from curbscore.operators.joins import lookup_join
 from curbscore.scratch import materialize
 
 # Gains below this are rounding noise.
@@ -57,10 +57,10 @@ def _merge_communities(links: DataFrame, members: DataFrame, total_degree: int)
             .join(volumes.selectExpr("community AS home", "volume AS degree"), "home")
             .withColumn("node", F.col("home"))
         )
-        wishes = Lookup.of(_best_moves(pulls, volumes, total_degree, _NO_GAIN))
-        if not wishes.rows:
+        wishes = materialize(_best_moves(pulls, volumes, total_degree, _NO_GAIN))
+        if wishes.isEmpty():
             return members
-        moves = _compatible(wishes.table, total_degree, seed)
+        moves = _compatible(wishes, total_degree, seed)
         members = _apply(members, moves.withColumnRenamed("node", "community"), "community")
 
 
@@ -74,10 +74,10 @@ def _move_nodes(
             .groupBy("node", "degree", "home", "community")
             .agg(F.sum("weight").alias("weight"))
         )
-        wishes = Lookup.of(_best_moves(pulls, _volumes(members), total_degree, tolerance))
-        if not wishes.rows:
+        wishes = materialize(_best_moves(pulls, _volumes(members), total_degree, tolerance))
+        if wishes.isEmpty():
             return members
-        members = _apply(members, _compatible(wishes.table, total_degree, seed), "node")
+        members = _apply(members, _compatible(wishes, total_degree, seed), "node")
 
 
 def _split_disconnected(links: DataFrame, members: DataFrame) -> DataFrame:

@@ -11,20 +11,33 @@ def greedy_cover(covers: DataFrame, most: int) -> list[tuple[int, int]]:
 
     ``covers`` has a row (``candidate``, ``item``, ``weight``) for each item a candidate covers.
     Returns (candidate, newly covered weight) in the order picked; ties go to the smaller
-    candidate, and picking ends when none adds weight. Each pick is one job that returns one row.
+    candidate, and picking ends when none adds weight.
+
+    A candidate that beats every rival for each of its items cannot lose any before its turn comes.
+    Each pass picks all such candidates at once, with the same outcome as picking one at a time.
     """
-    covers = materialize(covers.where(F.col("weight") > 0))
-    picks = []
-    while len(picks) < most:
+    covers, picks = materialize(covers.where(F.col("weight") > 0)), []
+    while True:
         covered = covers.where(F.col("candidate").isin([candidate for candidate, _ in picks]))
-        best = (
-            covers.join(covered.select("item"), "item", "left_anti")
-            .groupBy("candidate")
-            .agg(F.sum("weight").alias("gain"))
-            .orderBy(F.desc("gain"), "candidate")
-            .first()
-        )
-        if best is None:
-            break
-        picks.append((best.candidate, best.gain))
-    return picks
+        winners = _unbeaten(covers.join(covered.select("item"), "item", "left_anti"))
+        found = map(tuple, winners.orderBy(F.desc("gain"), "candidate").take(most))
+        improved = sorted([*picks, *found], key=lambda pick: (-pick[1], pick[0]))[:most]
+        if improved == picks:
+            return picks
+        picks = improved
+
+
+def _unbeaten(covers: DataFrame) -> DataFrame:
+    gains = covers.groupBy("candidate").agg(
+        F.sum("weight").alias("gain"), F.count("*").alias("items")
+    )
+    bid = F.struct((-F.col("gain")).alias("order"), "candidate", "gain", "items")
+    return (
+        covers.join(gains, "candidate")
+        .groupBy("item")
+        .agg(F.min(bid).alias("best"))
+        .groupBy("best.candidate", "best.gain", "best.items")
+        .count()
+        .where(F.col("count") == F.col("items"))
+        .select("candidate", "gain")
+    )

@@ -1,14 +1,17 @@
 """Connected components and PageRank over a DataFrame of edges (``source``, ``target``)."""
 
 import math
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Observation
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbscore.operators.joins import Lookup
 from curbscore.scratch import materialize
 
 _STEPS_PER_JOB = 8
+_TRAIL = [f"visits_{step}" for step in range(_STEPS_PER_JOB + 1)]
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -18,12 +21,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     constant factor on average, so even a long chain takes only logarithmically many passes.
     """
     labelled = nodes.withColumn("component", F.col("node"))
-    links, seed = Lookup.of(_undirected(edges)), 0
-    while links.rows:
-        leaders = Lookup.of(_lowest_neighbours(links.table, seed))
-        contracted = _follow(_follow(links.table, leaders, "source"), leaders, "target")
+    links, seed = materialize(_undirected(edges)), 0
+    while not links.isEmpty():
+        leaders = Lookup.of(_lowest_neighbours(links, seed))
+        contracted = _follow(_follow(links, leaders, "source"), leaders, "target")
         labelled = _follow(labelled, leaders, "component")
-        links, seed = Lookup.of(_undirected(contracted)), seed + 1
+        links, seed = materialize(_undirected(contracted)), seed + 1
     return labelled
 
 
@@ -68,29 +71,48 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
         .union(nodes.table.selectExpr("node", "node", "0D"))
     )
     walk = nodes.table.selectExpr("node", f"1 / (1 - {damping}D) AS visits")
-    steps_at_worst = math.ceil(math.log(tolerance * (1 - damping) / 4, damping))
-    for _ in range(0, steps_at_worst, _STEPS_PER_JOB):
-        walk, change, total = _walk_on(walk, moves)
+    last_change, extrapolating = math.inf, True
+    while True:
+        trail = _take_steps(walk, moves)
+        change, total, products = _measure(trail)
         if 2 * change * damping / (1 - damping) <= tolerance * total:
-            break
-    shares = walk.select("node", (F.col("visits") / total).alias("share"))
-    return nodes.table.join(shares, "node")
-
-
-def _walk_on(walk: DataFrame, moves: DataFrame) -> tuple[DataFrame, float, float]:
-    """Take several steps in one job. Also returns the last step's change and the total visits."""
-    for _ in range(_STEPS_PER_JOB):
+            shares = trail.select("node", (F.col(_TRAIL[-1]) / total).alias("share"))
+            return nodes.table.join(shares, "node")
+        # Plain steps are sure to converge this fast, so extrapolation ends once it does worse.
+        extrapolating = extrapolating and change <= last_change * damping**_STEPS_PER_JOB
+        visits = _extrapolation(products) if extrapolating else _TRAIL[-1]
+        walk, last_change = trail.selectExpr("node", f"{visits} AS visits"), change
+
+
+def _take_steps(walk: DataFrame, moves: DataFrame) -> DataFrame:
+    """Take several steps in one job, keeping each node's visits before and after every step."""
+    trail = walk.withColumnRenamed("visits", _TRAIL[0])
+    for step in range(1, len(_TRAIL)):
+        kept = [f"max(if(node = target, {name}, NULL)) AS {name}" for name in _TRAIL[:step]]
+        inflow = f"1 + sum(rate * {_TRAIL[step - 1]}) AS {_TRAIL[step]}"
         # A step leaves the visits partitioned by node, which is what the next join needs.
-        walk = (
-            moves.join(walk.hint("shuffle_hash"), "node")
+        trail = (
+            moves.join(trail.hint("shuffle_hash"), "node")
             .groupBy("target")
-            .agg(
-                F.expr("1 + sum(rate * visits) AS visits"),
-                F.expr("max(if(node = target, visits, NULL)) AS earlier"),
-            )
+            .agg(*map(F.expr, [*kept, inflow]))
             .withColumnRenamed("target", "node")
         )
-    progress = Observation()
-    sums = F.expr("sum(abs(visits - earlier)) AS change"), F.expr("sum(visits) AS total")
-    walk = materialize(walk.observe(progress, *sums).drop("earlier"))
-    return walk, progress.get["change"] or 0.0, progress.get["total"] or 1.0
+    return materialize(trail)
+
+
+def _measure(trail: DataFrame) -> tuple[float, float, np.ndarray]:
+    """The last step's total change, the total visits, and the dot products of all the changes."""
+    changes = [f"({after} - {before})" for before, after in pairwise(_TRAIL)]
+    sums = [f"abs{changes[-1]}", _TRAIL[-1], *[f"{a} * {b}" for a in changes for b in changes]]
+    totals = ", ".join(f"coalesce(sum({term}), 0)" for term in sums)
+    change, total, *products = trail.selectExpr(f"array({totals})").first()[0]
+    return change, total, np.reshape(products, (len(changes), len(changes)))
+
+
+def _extrapolation(products: np.ndarray) -> str:
+    """SQL for the blend of the steps whose changes cancel best (reduced rank extrapolation)."""
+    damped = products / products.max() + 1e-14 * np.eye(len(products))
+    weights = np.linalg.solve(damped, np.ones(len(products)))
+    last = _TRAIL[-1]
+    terms = [f"{w}D * ({name} - {last})" for w, name in zip(weights / weights.sum(), _TRAIL[1:])]
+    return " + ".join([last, *terms])

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -32,12 +32,11 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
-        """Materialize ``table``, measuring it on the way."""
-        size = Observation()
-        measures = F.count("*").alias("rows"), F.sum(_row_bytes(table)).alias("bytes")
-        stored = materialize(table.observe(size, *measures))
+        """Materialize ``table`` and measure it."""
+        stored = materialize(table)
+        rows, size = stored.selectExpr("count(*)", f"sum({_row_bytes(stored)})").first()
         limit = _setting(table, BROADCAST_LIMIT_SETTING, _DEFAULT_BROADCAST_BYTES)
-        return cls(stored, size.get["rows"], (size.get["bytes"] or 0) <= limit)
+        return cls(stored, rows, (size or 0) <= limit)
 
     @property
     def hinted(self) -> DataFrame:
@@ -75,17 +74,12 @@ def lookup_join(
     return Lookup.of(table).attach(rows, on, how)
 
 
-def with_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``keys``; null equals null."""
-    return null_safe_join(rows, keys.select(*on), on, "left_semi")
-
-
 def without_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``keys``; null equals null."""
-    return null_safe_join(rows, keys.select(*on), on, "left_anti")
+    return _null_safe_join(rows, keys.select(*on), on, "left_anti")
 
 
-def null_safe_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def _null_safe_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """A join in which null equals null. The key columns of the result are those of ``rows``."""
     theirs = {name: f"_other_{name}" for name in on}
     same_key = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in theirs.items()]
@@ -93,16 +87,14 @@ def null_safe_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: st
 
 
 def _with_salts(rows: DataFrame, hot_keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    return null_safe_join(rows, F.broadcast(hot_keys), on, "left")
+    return _null_safe_join(rows, F.broadcast(hot_keys), on, "left")
 
 
-def _row_bytes(table: DataFrame) -> Column:
-    """A row's size in memory: a word per column, and its text for whatever is not a number."""
-    size = F.lit(8 * (len(table.columns) + 1)).cast("long")
-    for column in table.schema:
-        if not isinstance(column.dataType, NumericType):
-            size += F.coalesce(F.octet_length(F.col(column.name).cast("string")), F.lit(0))
-    return size
+def _row_bytes(table: DataFrame) -> str:
+    """SQL for a row's size in memory: a word per column, plus the text of what is no number."""
+    texts = [c.name for c in table.schema if not isinstance(c.dataType, NumericType)]
+    lengths = [f"coalesce(octet_length(string({name})), 0)" for name in texts]
+    return " + ".join([f"{8 * (len(table.columns) + 1)}L", *lengths])
 
 
 def _setting(rows: DataFrame, name: str, default: int) -> int:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbscore.functions.geo import EARTH_RADIUS_M, POINT, great_circle_m, on_earth
-from curbscore.operators.joins import Lookup
+from curbscore.operators.joins import Lookup, lookup_join
 
 SITES_PER_PATCH = 256
 
@@ -37,16 +37,17 @@ class SiteIndex:
     """Sites prepared for searches up to ``radius_m`` away, inclusive.
 
     Sites and points have ``latitude`` and ``longitude``; those not on earth are ignored. Callers
-    first aggregate rows that share a position, so that a crowded corner is searched only once.
+    aggregate sites that share a position, and points that do are searched for only once.
     """
 
     def __init__(self, sites: DataFrame, radius_m: float, sites_per_patch: int = SITES_PER_PATCH):
         self.radius_m = radius_m
         self._angle = radius_m / EARTH_RADIUS_M
         self._chord_m = 2 * EARTH_RADIUS_M * math.sin(self._angle / 2)
+        banded = sites.where(on_earth()).withColumn("_band", self._band())
         self._sites = Lookup.of(
-            sites.where(on_earth())
-            .withColumns({**_position("_site_"), "_tile": F.expr(self._tile(self._band()))})
+            self._tiled(banded, steps=F.lit(0))
+            .withColumns(_position("_site_"))
             .withColumnsRenamed({axis: f"site_{axis}" for axis in POINT})
         )
         self._levels = self._levels_needed(sites_per_patch)
@@ -57,27 +58,28 @@ class SiteIndex:
         pairs = self._sites_in_range(self._reach(points), 0)
         return pairs.select(*[name for name in pairs.columns if not name.startswith("_")])
 
-    def nearest(self, points: DataFrame, site_id: str) -> DataFrame:
-        """Add the nearest site's id and ``distance_m``; ties go to the smaller id.
+    def nearest(self, rows: DataFrame, site_id: str, how: str = "inner") -> DataFrame:
+        """Join the nearest site's id and ``distance_m`` to rows; ties go to the smaller id.
 
-        The rows of ``points`` must be distinct. Those without a site in range are left out.
+        ``rows`` is read twice. Those with no site in range are kept only by a left join.
         """
-        candidates = self._reach(points)
+        candidates = self._reach(rows.select(*POINT).distinct())
         for level in range(self._levels):
             # Some site is at most this far away, so a patch that begins farther cannot win.
-            bound = F.min("_far").over(Window.partitionBy(*points.columns))
+            bound = F.min("_far").over(Window.partitionBy(*POINT))
             candidates = (
                 self._patches_in_range(candidates, level)
                 .withColumn("_bound", bound + _MARGIN_M)
                 .where(F.col("_near") <= F.col("_bound"))
-                .select(*points.columns, "_x", "_y", "_z", F.col("_child").alias("_patch"))
+                .select(*POINT, "_x", "_y", "_z", F.col("_child").alias("_patch"))
             )
-        return (
+        best = (
             self._sites_in_range(candidates, self._levels)
-            .groupBy(*points.columns)
+            .groupBy(*POINT)
             .agg(F.min(F.struct("distance_m", site_id)).alias("_best"))
-            .select(*points.columns, f"_best.{site_id}", "_best.distance_m")
+            .select(*POINT, f"_best.{site_id}", "_best.distance_m")
         )
+        return lookup_join(rows, best, POINT, how)
 
     def totals(
         self,
@@ -109,29 +111,36 @@ class SiteIndex:
         fullest = self._sites.table.groupBy("_tile").count().agg(F.max("count")).first()[0]
         return max(0, math.ceil(math.log(fullest / sites_per_patch, _REFINEMENT**2)))
 
-    def _band(self) -> str:
-        return f"floor(radians(latitude) / {self._angle}D)"
+    def _band(self) -> Column:
+        return F.expr(f"floor(radians(latitude) / {self._angle}D)")
 
-    def _tile(self, band: str, step: int = 0) -> str:
-        """SQL for the tile of a latitude band at the point's longitude, or ``step`` tiles east.
+    def _tiled(self, rows: DataFrame, steps: Column) -> DataFrame:
+        """Add the ``_tile`` of each row's ``_band`` that lies ``steps`` east of its longitude.
 
         A band has fewer tiles toward the poles, so that none is narrower than the radius.
         """
-        poleward = f"least((abs({band}) + 2) * {self._angle}D, pi() / 2)"
+        poleward = f"least((abs(_band) + 2) * {self._angle}D, pi() / 2)"
         tiles = f"floor(pi() / asin(least({math.sin(self._angle / 2)}D / cos({poleward}), 1)))"
-        column = f"pmod(floor((longitude + 180) / 360 * {tiles}) + {step}, {tiles})"
-        return f"shiftleft({band}, 32) + {column}"
+        column = "pmod(floor((longitude + 180) / 360 * _tiles) + _step, _tiles)"
+        return (
+            rows.select("*", F.expr(tiles).alias("_tiles"))
+            .select("*", steps.alias("_step"))
+            # In a band of only two tiles, east and west are the same one.
+            .where("_step < 1 OR _tiles > 2")
+            .selectExpr("*", f"shiftleft(_band, 32) + {column} AS _tile")
+            .drop("_band", "_tiles", "_step")
+        )
 
     def _reach(self, points: DataFrame) -> DataFrame:
         """Each point with each tile that may hold a site in its range."""
-        steps = (-1, 0, 1)
-        tiles = [self._tile(f"{self._band()} + {north}", east) for north in steps for east in steps]
-        return (
+        around = F.expr("explode(array(-1, 0, 1))")
+        bands = (
             points.where(on_earth())
-            .withColumns({**_position("_"), "_tiles": F.expr(f"array({', '.join(tiles)})")})
-            .withColumn("_patch", F.explode_outer(F.array_distinct("_tiles")))
-            .drop("_tiles")
+            .withColumns({**_position("_"), "_own_band": self._band()})
+            .select("*", around.alias("_north"))
+            .selectExpr("*", "_own_band + _north AS _band")
         )
+        return self._tiled(bands, around).withColumnRenamed("_tile", "_patch")
 
     def _patch(self, level: int) -> Column:
         """A site's patch: its tile at level 0, then the part of it in a cube of shrinking size."""
@@ -163,12 +172,12 @@ class SiteIndex:
         self, candidates: DataFrame, level: int, by: Sequence[str] = ()
     ) -> DataFrame:
         sites = self._sites.hinted.withColumn("_patch", self._patch(level))
-        distance = great_circle_m(*map(F.col, [*POINT, "site_latitude", "site_longitude"]))
+        distance = great_circle_m(*POINT, "site_latitude", "site_longitude")
         return (
             candidates.join(sites, _join_key(level, by))
             .where(F.expr(_CHORD) <= self._chord_m + _MARGIN_M)
+            .where((F.expr(_CHORD) <= self._chord_m - _MARGIN_M) | (distance <= self.radius_m))
             .withColumn("distance_m", distance)
-            .where(F.col("distance_m") <= self.radius_m)
         )
 
 

@@ -109,11 +109,10 @@ def exposure(accidents: DataFrame, pickups: DataFrame) -> DataFrame:
     return side_by_side(EXPOSURE_KEY, halves.select(*EXPOSURE_KEY, *EXPOSURE_COUNTS))
 
 
-def add_exposure(accidents: DataFrame, pickups: DataFrame) -> DataFrame:
-    """Raise the ``trips`` and ``short_trips`` of accidents by the given pickups around them."""
-    more = exposure(accidents, pickups).withColumnsRenamed({n: f"more_{n}" for n in EXPOSURE_COUNTS})
-    raised = {name: F.col(name) + F.col(f"more_{name}") for name in EXPOSURE_COUNTS}
-    return lookup_join(accidents, more, EXPOSURE_KEY).withColumns(raised).select(accidents.columns)
+def with_exposure(accidents: DataFrame, pickups: DataFrame) -> DataFrame:
+    """Accidents with their ``exposure``."""
+    counted = lookup_join(accidents, exposure(accidents, pickups), EXPOSURE_KEY)
+    return counted.select(*accidents.columns, *EXPOSURE_COUNTS)
 
 
 def _timed_pickups(trips: DataFrame) -> DataFrame:

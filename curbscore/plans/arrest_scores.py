@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from curbscore.functions import times
 from curbscore.functions.geo import CELL
 from curbscore.functions.parsing import parse_month_day_year
-from curbscore.operators.joins import lookup_join, with_keys, without_keys
+from curbscore.operators.joins import Lookup, lookup_join, without_keys
 from curbscore.operators.tallies import side_by_side
+from curbscore.plans.arrest_history import updated_keys
 from curbscore.plans.locations import location_cells, point_problem, with_cell
 from curbscore.scratch import materialize
 
@@ -19,7 +20,8 @@ SCORE_KEY = ["location_id", "event_time", "crime_ky_cd"]
 SCORE_COLUMNS = [*SCORE_KEY, "crime_description", "score"]
 DESCRIPTION_LIMIT = 200
 
-_CELL_KEY = [*CELL, "event_time", "crime_ky_cd"]
+_CELL_DAY = [*CELL, "event_time"]
+_CELL_KEY = [*_CELL_DAY, "crime_ky_cd"]
 
 
 def arrest_day() -> Column:
@@ -40,7 +42,8 @@ def usable_arrests(arrests: DataFrame) -> DataFrame:
     """The arrests that can be scored, with cell, ``day``, ``event_time`` and ``crime_ky_cd``."""
     return (
         with_cell(arrests)
-        .withColumn("day", arrest_day())
+        # Spark would copy a plain column into the filter below, and parse every date twice.
+        .withColumn("day", F.explode(F.array(arrest_day())))
         .where(F.col("day").isNotNull())
         .withColumns({"event_time": times.midnight(F.col("day")), "crime_ky_cd": F.col("ky_cd")})
     )
@@ -98,21 +101,22 @@ def score_changes(added: DataFrame, removed: DataFrame, locations: DataFrame) ->
 
 
 def recount(
-    stored: DataFrame, current: DataFrame, affected: DataFrame, locations: DataFrame
+    stored: DataFrame, current: DataFrame, cell_days: Lookup, locations: DataFrame
 ) -> DataFrame:
-    """Compare ``stored`` scores with the ``current`` arrests, for the keys of ``affected_keys``.
+    """Compare ``stored`` scores with the ``current`` arrests, on the given cells and days only.
 
     Returns the keys that differ, with ``old_score``, ``new_score`` and ``action``. New scores are
     counted afresh rather than added on, so changes that were already applied are not found again.
     """
     cells = location_cells(locations)
     new = (
-        with_keys(usable_arrests(current), affected, _CELL_KEY)
+        cell_days.attach(usable_arrests(current), _CELL_DAY, "left_semi")
         .groupBy(*_CELL_KEY)
         .agg(F.count("*").alias("new_score"))
         .join(cells, CELL)
     )
-    old = with_keys(stored, affected.join(cells, CELL), SCORE_KEY)
+    location_days = cell_days.table.join(cells, CELL)
+    old = stored.join(location_days, ["location_id", "event_time"], "left_semi")
     both = side_by_side(
         SCORE_KEY,
         old.select(*SCORE_KEY, F.col("score").alias("old_score")),
@@ -123,11 +127,11 @@ def recount(
     return both.where(old_score != new_score).withColumn("action", action)
 
 
-def affected_keys(arrests: DataFrame, updates: DataFrame) -> DataFrame:
-    """The cells, days and codes in which any version of an updated arrest has been."""
-    replaced = arrests.join(updates.select("arrest_key").distinct(), "arrest_key", "left_semi")
+def affected_cell_days(arrests: DataFrame, updates: DataFrame) -> Lookup:
+    """The cells and days in which any version of an updated arrest has been."""
+    replaced = updated_keys(updates).attach(arrests, ["arrest_key"], "left_semi")
     versions = replaced.unionByName(updates.select(*arrests.columns))
-    return usable_arrests(versions).select(*_CELL_KEY).distinct()
+    return Lookup.of(usable_arrests(versions).select(*_CELL_DAY).distinct())
 
 
 def apply_recount(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def parse_scorable_trips(lines: DataFrame) -> DataFrame:
 def parse_arrests(lines: DataFrame, also_refuse: Column | None = None) -> DataFrame:
     """All declared arrest columns, from lines with standard double quoting."""
     parsers = parsing.parsers_for(schemas.ARRESTS)
-    return parse_lines(lines, parsers, parsing.split_quoted, also_refuse=also_refuse)
+    return parse_lines(lines, parsers, quoted=True, also_refuse=also_refuse)
 
 
 def parse_trips_by_position(lines: DataFrame) -> DataFrame:

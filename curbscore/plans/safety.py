@@ -46,9 +46,9 @@ def snap_unmapped(arrests: DataFrame, locations: DataFrame, radius_m: float = 50
         .select("arrest_key", *POINT)
         .distinct()
     )
-    sites = location_points(locations).groupBy(*POINT).agg(F.min("location_id").alias("location_id"))
-    nearest = SiteIndex(sites, radius_m).nearest(unmapped.select(*POINT).distinct(), "location_id")
-    snapped = lookup_join(unmapped, nearest, POINT, "left")
+    smallest_id = F.min("location_id").alias("location_id")
+    sites = location_points(locations).groupBy(*POINT).agg(smallest_id)
+    snapped = SiteIndex(sites, radius_m).nearest(unmapped, "location_id", "left")
     return snapped.select("arrest_key", "location_id", "distance_m")
 
 

@@ -125,27 +125,17 @@ def zero_distance_scores(trips: DataFrame) -> DataFrame:
 def value_lists(trips: DataFrame) -> DataFrame:
     """Each hour's distances, passenger counts and amounts as sorted lists, scored from those.
 
-    Only distinct values and their counts are shuffled and gathered; the lists are spelled out last.
-    A result row still grows with its hour's trips, so use ``hourly_scores`` for the score alone.
+    Equal trips are counted before the shuffle, and the lists are only spelled out at the end. A
+    result row still grows with its hour's trips, so use ``hourly_scores`` for the score alone.
     """
-    lists = {"distances": "double", "passengers": "int", "amounts": "double"}
-    values = F.array(*[F.col(column).cast("double") for column in _MEASURES.values()])
-    unpivoted = complete_trips(trips).select(
-        "location_id", "pickup", F.posexplode(values).alias("list", "value")
-    )
-    runs = per_hour(unpivoted, {"times": F.count("*").cast("int")}, by=["list", "value"])
-
-    def spelled_out(index: int, element_type: str) -> Column:
-        own_runs = F.collect_list(F.when(F.col("list") == index, F.struct("value", "times")))
-        return F.flatten(
-            F.transform(
-                F.sort_array(own_runs),
-                lambda run: F.array_repeat(run["value"].cast(element_type), run["times"]),
-            )
-        )
-
-    gathered = runs.groupBy(*SCORE_KEY).agg(
-        *[spelled_out(i, kind).alias(name) for i, (name, kind) in enumerate(lists.items())]
+    lists = dict(zip(["distances", "passengers", "amounts"], _MEASURES.values()))
+    spelled_out = "sort_array(flatten(transform(runs, run -> array_repeat(run.{1}, run.n)))) AS {0}"
+    gathered = (
+        per_hour(complete_trips(trips), {"n": F.count("*").cast("int")}, by=list(lists.values()))
+        .repartition(*SCORE_KEY)
+        .groupBy(*SCORE_KEY)
+        .agg(F.collect_list(F.struct("n", *lists.values())).alias("runs"))
+        .selectExpr(*SCORE_KEY, *[spelled_out.format(*names) for names in lists.items()])
     )
     return gathered.withColumn("score", STANDARD_RULE.score_lists(*map(F.col, lists)))
 

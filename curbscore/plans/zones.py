@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbscore.functions.geo import POINT, on_earth
-from curbscore.operators.joins import lookup_join
 from curbscore.operators.ordering import first_per_group
 from curbscore.operators.proximity import SiteIndex
 from curbscore.plans.locations import location_points
+from curbscore.scratch import materialize
 
 # A point farther than this from every zone centre belongs to no zone.
 ZONE_REACH_M = 2000
@@ -33,7 +33,7 @@ def count_by_zone(events: DataFrame, zones: SiteIndex, name: str, **keys: Column
     """Count events per nearest zone (``location_id``) and named expressions, as column ``name``."""
     per_point = events.groupBy(*POINT, *[key.alias(label) for label, key in keys.items()]).count()
     return (
-        zones.nearest(per_point, "zone_id")
+        zones.nearest(materialize(per_point), "zone_id")
         .groupBy(F.col("zone_id").alias("location_id"), *keys)
         .agg(F.sum("count").alias(name))
     )
@@ -41,6 +41,5 @@ def count_by_zone(events: DataFrame, zones: SiteIndex, name: str, **keys: Column
 
 def nearest_zones(locations: DataFrame, zones: DataFrame) -> DataFrame:
     """Every location with its nearest zone and the distance to it, both null if it has none."""
-    points = location_points(locations).select("location_id", *POINT)
-    nearest = zone_index(zones).nearest(points.select(*POINT).distinct(), "zone_id")
-    return lookup_join(points, nearest, POINT, "left").select("location_id", "zone_id", "distance_m")
+    mapped = zone_index(zones).nearest(location_points(locations), "zone_id", "left")
+    return mapped.select("location_id", "zone_id", "distance_m")

@@ -43,11 +43,18 @@ def zone_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmapped_cells_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells with arrests but no location, after exporting them for the location loader."""
     data, output = DataFolder(spark, data_dir), new_folder(spark)
-    export = f"{output}/unmapped_cells.csv"
-    locations.export_unmapped_cells(spark, data.arrests_path, output, export, data.locations_path)
+    locations.export_unmapped_cells(spark, data.arrests_path, output, data.locations_path)
     return tables.UNMAPPED_CELLS.open(spark, output).read()
 
 
+def unmapped_cells_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location table that the loader builds from the zone file and the exported cells."""
+    data, output = DataFolder(spark, data_dir), new_folder(spark)
+    report = locations.export_unmapped_cells(spark, data.arrests_path, output, data.locations_path)
+    locations.load_locations(spark, data.zones_path, report["export"], output)
+    return location_points(tables.LOCATIONS.open(spark, output).read())
+
+
 def trip_score_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip score table: usage per pickup location and nearest hour."""
     output = new_folder(spark)

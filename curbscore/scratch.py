@@ -1,11 +1,15 @@
 """Intermediate results, kept in the cluster's shared folder so they outlive any executor."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbscore.sources.filesystem import FileSystem
+from curbscore.sources.filesystem import TemporaryFolder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,11 +24,20 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+@contextmanager
+def scope() -> Iterator[None]:
+    """On leaving, remove the scratch folders made inside. No DataFrame over them may escape."""
+    with ExitStack() as cleanups:
+        cleanups.callback(_scope.reset, _scope.set(cleanups))
+        yield
+
+
 def new_folder(spark: SparkSession) -> str:
-    """Make an empty folder inside the shared one, to be removed when this application ends."""
-    folder = f"{shared_folder(spark)}/curbscore-{uuid.uuid4().hex}"
-    FileSystem(spark, folder).make_temporary_folder(folder)
-    return folder
+    """An empty folder in the shared one. It lasts for the current ``scope``, or the application."""
+    folder = TemporaryFolder(spark, shared_folder(spark), "curbscore")
+    if cleanups := _scope.get():
+        cleanups.callback(folder.remove)
+    return folder.path
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:

@@ -46,19 +46,30 @@ class FileSystem:
         self.move(draft, path)
 
     def move(self, source: str, target: str) -> None:
-        """Rename a file, refusing to replace another."""
+        """Rename a file or folder, refusing to replace another."""
         if self.exists(target):
             raise FileExistsError(target)
         self._store.mkdirs(self._path(posixpath.dirname(target)))
         if not self._store.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def make_temporary_folder(self, path: str) -> None:
-        """Create a folder that does not exist yet, and remove it when the application ends."""
-        if self.exists(path):
-            raise FileExistsError(path)
-        self._store.mkdirs(self._path(path))
-        self._store.deleteOnExit(self._path(path))
-
     def _matches(self, pattern: str):
         return self._store.globStatus(self._path(pattern)) or []
+
+
+class TemporaryFolder(FileSystem):
+    """A folder newly made inside ``parent``, removed by the end of the application at the latest.
+
+    This is the only code that deletes anything, and all it can delete is the folder it made.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._made = self._path(self.path)
+        self._store.mkdirs(self._made)
+        self._store.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._store.cancelDeleteOnExit(self._made)
+        self._store.delete(self._made, True)

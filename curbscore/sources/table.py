@@ -40,13 +40,17 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's definition. ``partitioning`` maps each folder level to a SQL expression."""
+    """A table's definition. ``partitioning`` maps each folder level to a SQL expression.
+
+    Rows are shuffled by partition before they are written, unless they ``arrive_grouped``.
+    """
 
     name: str
     schema: str
     key: Sequence[str] = ()
     partitioning: Mapping[str, str] = field(default_factory=dict)
     rules: Sequence[Rule] = ()
+    arrive_grouped: bool = False
 
     def open(self, spark: SparkSession, output: str) -> "Table":
         """This table within the folder ``output``, whether or not it has been written yet."""
@@ -66,9 +70,14 @@ class Table:
         if latest := self._files.last_match(f"{self.path}/_commits/*.json"):
             self._commit = json.loads(self._files.read_text(latest))
 
+    @property
+    def version(self) -> int:
+        """How many commits there have been."""
+        return self._commit["version"]
+
     @property
     def exists(self) -> bool:
-        return self._commit["version"] > 0
+        return self.version > 0
 
     @property
     def marks(self) -> Marks:
@@ -85,8 +94,9 @@ class Table:
         levels = levels or tuple(self.spec.partitioning)
         if not levels or not self._commit["folders"]:
             return _everything
-        values = rows.select(*[F.expr(self.spec.partitioning[n]).cast("string") for n in levels])
-        touched = {tuple(value or None for value in row) for row in values.distinct().collect()}
+        values = rows.selectExpr(*[f"{self.spec.partitioning[n]} AS {n}" for n in levels])
+        texts = values.distinct().selectExpr(*[f"nullif(string({n}), '')" for n in levels])
+        touched = set(map(tuple, texts.collect()))
         return lambda partition: tuple(partition[level] for level in levels) in touched
 
     def replace(
@@ -102,7 +112,7 @@ class Table:
         kept = [f for f in self._commit["folders"] if not where(_partition_of(f))]
         marks = {**self.marks, **(marks or {})}
         commit = {
-            "version": self._commit["version"] + 1,
+            "version": self.version + 1,
             "schema": " ".join(self.spec.schema.split()),
             "folders": kept + folders,
             "marks": {name: value for name, value in marks.items() if value is not None},
@@ -151,7 +161,7 @@ class Table:
             *[F.col(c.name).cast(c.dataType) for c in StructType.fromDDL(self.spec.schema)],
             *[F.expr(expression).alias(level) for level, expression in levels.items()],
         )
-        if levels:
+        if levels and not self.spec.arrive_grouped:
             # Gathers each small partition into one file and spreads a large one over many tasks.
             laid_out = laid_out.hint("rebalance", *levels)
         folder = f"data/{uuid.uuid4().hex}"

@@ -4,6 +4,7 @@ No step needs a whole file in one task. A file is read in blocks that are number
 a very long one is written as a folder of consecutive pieces, which reads back as one file.
 """
 
+import posixpath
 from collections import defaultdict
 from urllib.parse import unquote
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from curbscore.operators.joins import lookup_join
 from curbscore.scratch import materialize
 from curbscore.sources import schemas
-from curbscore.sources.filesystem import FileSystem
+from curbscore.sources.filesystem import FileSystem, TemporaryFolder
 from curbscore.sources.table import no_rows
 
 LINES_PER_PIECE = 5_000_000
@@ -60,7 +61,7 @@ def _last_part(uri: Column) -> Column:
 
 def write_text_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> int:
     """Lay ``lines`` out as files in a new ``folder``. Returns the number of files."""
-    staging = f"{folder}/_staging"
+    staging = TemporaryFolder(lines.sparkSession, folder, "_staging")
     (
         lines.withColumn("piece", F.floor((F.col("line_no") - 1) / lines_per_piece))
         .repartition("file_name", "piece")
@@ -68,11 +69,10 @@ def write_text_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES
         .select("file_name", "piece", "line")
         .write.option("maxRecordsPerFile", 0)
         .partitionBy("file_name", "piece")
-        .text(staging)
+        .text(f"{staging.path}/rows")
     )
-    files = FileSystem(lines.sparkSession, folder)
     pieces_of = defaultdict(dict)
-    for path in files.glob(f"{staging}/file_name=*/piece=*/part-*"):
+    for path in staging.glob(f"{staging.path}/rows/file_name=*/piece=*/part-*"):
         name, piece = (unquote(level.split("=", 1)[1]) for level in path.split("/")[-3:-1])
         if "/" in name or name.startswith((".", "_")):
             raise ValueError(f"{name!r} is not the name of a visible file")
@@ -80,5 +80,16 @@ def write_text_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES
     for name, pieces in pieces_of.items():
         for piece, path in pieces.items():
             suffix = f"/piece-{piece:019d}" if len(pieces) > 1 else ""
-            files.move(path, f"{folder}/{name}{suffix}")
+            staging.move(path, f"{folder}/{name}{suffix}")
+    staging.remove()
     return len(pieces_of)
+
+
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write CSV with a header to a new ``path``: one file, or a folder for several partitions."""
+    staging = TemporaryFolder(rows.sparkSession, posixpath.dirname(path), "_staging")
+    written = f"{staging.path}/rows"
+    rows.write.csv(written, header=True, escape='"')
+    parts = staging.glob(f"{written}/part-*")
+    staging.move(parts[0] if len(parts) == 1 else written, path)
+    staging.remove()

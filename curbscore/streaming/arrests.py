@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbscore.functions.geo import CELL, POINT
-from curbscore.jobs.accounting import Report, reported
+from curbscore.jobs.accounting import Report, job
 from curbscore.jobs.locations import stored_locations
 from curbscore.jobs.tables import ARREST_KEY_SCHEMA, BY_ARREST_KEY, by_month
 from curbscore.operators.joins import Lookup
@@ -44,7 +44,7 @@ UNMAPPED_ARRESTS = TableSpec(
 )
 
 
-@reported
+@job
 def stream_arrest_scores(
     spark: SparkSession,
     updates_path: str,
@@ -77,7 +77,7 @@ def _add_scores(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return side_by_side(SCORE_KEY, stored, changes).where(F.col("score") != 0)
 
 
-@reported
+@job
 def watch_unmapped_cells(
     spark: SparkSession,
     updates_path: str,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from curbscore.functions import times
 from curbscore.functions.geo import POINT
-from curbscore.jobs.accounting import Report, reported
+from curbscore.jobs.accounting import Report, job
 from curbscore.jobs.tables import by_month
 from curbscore.plans import accidents as plans
 from curbscore.plans.zones import zone_index
@@ -28,7 +28,7 @@ PICKUP_COUNTS = TableSpec(
 )
 
 
-@reported
+@job
 def stream_accident_exposure(
     spark: SparkSession,
     accidents_path: str,
@@ -39,28 +39,22 @@ def stream_accident_exposure(
 ) -> Report:
     """Keep, for each accident, the rides that began in its zone within half an hour of it.
 
-    New accidents are counted against the pickups of earlier batches, and then all accidents
-    against the batch's own pickups, so every pair is counted in exactly one batch.
+    A batch's pickups are stored first. Its accidents, and the stored ones of the months that its
+    pickups reach, are then counted afresh, which gives the same rows however often it is done.
     """
     zones = zone_index(inputs.read_points(spark, zones_path))
     exposures, history = ACCIDENT_EXPOSURE.open(spark, output), PICKUP_COUNTS.open(spark, output)
 
     def apply(batch: Batch) -> None:
-        pickups = materialize(plans.pickup_counts(batch.rows))
+        if batch.is_new_to(history):
+            history.append(plans.pickup_counts(batch.rows), batch.mark)
         if batch.is_new_to(exposures):
             reports = materialize(plans.zoned_accidents(batch.rows, zones))
-            new = exposures.unstored(reports).withColumns(
-                dict.fromkeys(plans.EXPOSURE_COUNTS, F.lit(0))
-            )
-            if history.exists:
-                near_new = history.touched_by(_span_ends(reports, "event_time", "pickup"))
-                new = plans.add_exposure(new, history.read(near_new))
-            concerned = _span_ends(pickups, "pickup", "event_time")
-            touched = exposures.touched_by(concerned.union(reports.select("event_time")))
-            updated = plans.add_exposure(exposures.read(touched).unionByName(new), pickups)
-            exposures.replace(updated, touched, batch.mark)
-        if batch.is_new_to(history):
-            history.append(pickups, batch.mark)
+            reached = _span_ends(batch.rows, "tpep_pickup_datetime", "event_time")
+            touched = exposures.touched_by(reached.union(reports.select("event_time")))
+            accidents = exposures.read(touched).select(reports.columns).union(reports).distinct()
+            pickups = history.read(history.touched_by(_span_ends(accidents, "event_time", "pickup")))
+            exposures.replace(plans.with_exposure(accidents, pickups), touched, batch.mark)
 
     # One query reads both streams, so that their offsets are committed together.
     accidents = read_stream(spark, accidents_path, schemas.ACCIDENTS, pace)

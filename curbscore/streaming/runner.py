@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from curbscore import scratch
 from curbscore.jobs.accounting import Report
 from curbscore.sources.filesystem import FileSystem
 from curbscore.sources.table import Marks, Table
@@ -72,5 +73,9 @@ def run_batches(
     stream: DataFrame, apply: Callable[[Batch], None], output: str, name: str, pace: Pace
 ) -> Report:
     """Run a stream through ``apply``. Select columns before this; a batch cannot prune its scan."""
-    writer = stream.writeStream.foreachBatch(lambda rows, number: apply(Batch(rows, number)))
-    return run(writer, output, name, pace)
+
+    def apply_and_clear(rows: DataFrame, number: int) -> None:
+        with scratch.scope():
+            apply(Batch(rows, number))
+
+    return run(stream.writeStream.foreachBatch(apply_and_clear), output, name, pace)

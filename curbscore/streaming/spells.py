@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbscore.functions import times
-from curbscore.jobs.accounting import Report, reported
+from curbscore.jobs.accounting import Report, job
 from curbscore.plans.trip_scores import complete_trips
 from curbscore.scratch import materialize
 from curbscore.sources.table import PartitionFilter, TableSpec
@@ -27,7 +27,7 @@ SPELLS = TableSpec(
 )
 
 
-@reported
+@job
 def stream_spells(spark: SparkSession, trips_path: str, output: str, pace: Pace = CATCH_UP) -> Report:
     """Extend and join each location's stored spells with the trips that arrive."""
     table = SPELLS.open(spark, output)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from curbscore.functions import times
 from curbscore.functions.usage import is_complete
-from curbscore.jobs.accounting import Report, reported
+from curbscore.jobs.accounting import Report, job
 from curbscore.jobs.tables import by_month
 from curbscore.operators.joins import without_keys
 from curbscore.sources import schemas
@@ -30,7 +30,7 @@ def route() -> Column:
     )
 
 
-@reported
+@job
 def route_trips(spark: SparkSession, trips_path: str, output: str, pace: Pace = CATCH_UP) -> Report:
     """Write each arriving trip to the folder of its route."""
     routed = read_stream(spark, trips_path, schemas.TRIPS, pace).withColumn("route", route())
@@ -43,7 +43,7 @@ def read_routed_trips(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(f"{schemas.TRIPS}, route string").parquet(f"{output}/{ROUTED_TRIPS}")
 
 
-@reported
+@job
 def deduplicate_trips(
     spark: SparkSession, trips_path: str, output: str, pace: Pace = CATCH_UP
 ) -> Report:

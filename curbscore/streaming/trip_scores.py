@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from curbscore.functions import times
 from curbscore.functions.usage import is_complete, required_fields
-from curbscore.jobs.accounting import Report, reported
+from curbscore.jobs.accounting import Report, job
 from curbscore.jobs.tables import TRIP_TOTAL_SCHEMA, by_month
 from curbscore.operators.ordering import top_per_group
 from curbscore.operators.tallies import side_by_side
@@ -46,7 +46,7 @@ def scorable_trips(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     return trips.select(*required_fields()).where(is_complete())
 
 
-@reported
+@job
 def stream_trip_scores(
     spark: SparkSession, trips_path: str, output: str, pace: Pace = CATCH_UP
 ) -> Report:
@@ -62,7 +62,7 @@ def stream_trip_scores(
     return run_batches(trips, apply, output, LIVE_TRIP_SCORES.name, pace)
 
 
-@reported
+@job
 def stream_leaderboard(
     spark: SparkSession, trips_path: str, output: str, pace: Pace = CATCH_UP
 ) -> Report:
@@ -97,7 +97,7 @@ def _leaders(windows: DataFrame) -> DataFrame:
     return top_per_group(scores, ["window_end"], [F.desc("score"), F.col("location_id")], LEADERS)
 
 
-@reported
+@job
 def stream_closed_hours(
     spark: SparkSession, trips_path: str, output: str, pace: Pace = CATCH_UP
 ) -> Report:

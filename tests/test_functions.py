@@ -52,10 +52,9 @@ def test_packed_pairs_keep_their_order_and_unpack(spark):
 
 
 def test_a_degree_on_the_equator(spark):
-    def from_origin(longitude):
-        return geo.great_circle_m(F.lit(0.0), F.lit(0.0), F.lit(0.0), longitude)
-
-    distances = evaluate(spark, from_origin, "double", [1.0, 180.0])
+    rows = frame(spark, "zero double, east double", [(0.0, 1.0), (0.0, 180.0)])
+    from_origin = geo.great_circle_m("zero", "zero", "zero", "east")
+    distances = [row[0] for row in rows.select(from_origin).collect()]
     assert distances == pytest.approx([111_194.927, 20_015_086.796])
 
 
@@ -80,7 +79,11 @@ def test_quoted_fields(spark):
         '"a"b,c': None,
         'a,"b': None,
     }
-    check(spark, parsing.split_quoted, "string", cases)
+
+    def fields(line):
+        return F.transform(parsing.split_quoted(line), parsing.unquote)
+
+    check(spark, fields, "string", cases)
 
 
 @pytest.mark.parametrize(

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,13 +69,12 @@ def test_extension_survives_a_stop_and_then_adds_nothing(spark, data, output, st
     assert unmapped_cells(data.arrests(), stored(tables.LOCATIONS)).isEmpty()
 
 
-def test_exported_cells_can_be_loaded_as_locations(spark, data, output, stored, tmp_path):
-    export = tmp_path / "cells.csv"
-    report = locations.export_unmapped_cells(
-        spark, data.arrests_path, output, str(export), data.locations_path
-    )
-    [file] = export.glob("*.csv")
-    header, *rows = file.read_text().splitlines()
+def test_exported_cells_can_be_loaded_as_locations(spark, data, output, stored):
+    arguments = spark, data.arrests_path, output, data.locations_path
+    earlier, report = (locations.export_unmapped_cells(*arguments) for _ in range(2))
+    export = Path(report["export"])
+    assert export.read_text() == Path(earlier["export"]).read_text()
+    header, *rows = export.read_text().splitlines()
     assert header == "longitude,latitude,location_id,borough"
     assert len(rows) == report["cells"] and all(row.endswith(",,") for row in rows)
     assert report["arrests_without_cell"] > 0

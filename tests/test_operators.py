@@ -77,6 +77,20 @@ def test_greedy_cover_breaks_ties_and_stops_when_nothing_is_left(spark):
     assert picks == [(2, 10), (1, 1)]
 
 
+@pytest.mark.parametrize("most", [3, 100])
+def test_greedy_cover_equals_picking_one_at_a_time(spark, most):
+    draw = random.Random(6)
+    weights = [draw.randint(1, 4) for _ in range(80)]
+    sets = {candidate: set(draw.sample(range(80), 4)) for candidate in range(50)}
+    expected, left = [], set().union(*sets.values())
+    while left and len(expected) < most:
+        gains = {c: sum(weights[item] for item in items & left) for c, items in sets.items()}
+        expected.append(max(gains.items(), key=lambda pick: pick[1]))
+        left -= sets[expected[-1][0]]
+    covers = [(c, item, weights[item]) for c, items in sets.items() for item in items]
+    assert greedy_cover(frame(spark, "candidate int, item int, weight int", covers), most) == expected
+
+
 def test_constraints(spark):
     rows = frame(spark, "a int, b int, text string", [(1, None, "🛴🛴"), (1, None, None)])
     enforce(rows, [not_null("a"), unique("a", "b"), max_length("text", 2)], "things")

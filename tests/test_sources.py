@@ -118,3 +118,11 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = Path(scratch.shared_folder(spark).removeprefix("file:")).resolve()
     files = scratch.materialize(spark.range(3)).inputFiles()
     assert files and all(shared in Path(f.removeprefix("file:")).resolve().parents for f in files)
+
+
+def test_a_scope_removes_only_the_folders_made_inside_it(spark):
+    outer = Path(scratch.new_folder(spark).removeprefix("file:"))
+    with scratch.scope():
+        inner = Path(scratch.new_folder(spark).removeprefix("file:"))
+        assert inner.is_dir()
+    assert outer.is_dir() and not inner.exists()
