@@ -106,7 +106,9 @@ def _parser(common: argparse.ArgumentParser, config: Config) -> argparse.Argumen
     return parser
 
 
-def _add_command(commands, name: str, function: Callable, config: Config) -> argparse.ArgumentParser:
+def _add_command(
+    commands, name: str, function: Callable, config: Config
+) -> argparse.ArgumentParser:
     text = inspect.getdoc(function).replace("``", "")
     command = commands.add_parser(name, help=text.splitlines()[0], description=text)
     command.set_defaults(function=function)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from curbscore import scratch
 from curbscore.jobs.tables import BY_FILE
-from curbscore.sources import schemas
 from curbscore.sources.table import Table, TableSpec
 
 Report = dict[str, int | str]

@@ -40,7 +40,9 @@ UNMAPPED_CELLS = TableSpec(
     "unmapped_cells", "lat_e4 int, lon_e4 int, latitude double, longitude double, arrests bigint"
 )
 
-LOCATION_ZONES = TableSpec("location_zones", "location_id bigint, zone_id bigint, distance_m double")
+LOCATION_ZONES = TableSpec(
+    "location_zones", "location_id bigint, zone_id bigint, distance_m double"
+)
 
 TRIP_SCORES = TableSpec(
     "trip_scores",
@@ -74,7 +76,8 @@ ARREST_SCORES = TableSpec(
 
 # The inserts, updates and deletes of the last refresh that changed anything.
 ARREST_SCORE_CHANGES = TableSpec(
-    "arrest_score_changes", f"{ARREST_KEY_SCHEMA}, old_score bigint, new_score bigint, action string"
+    "arrest_score_changes",
+    f"{ARREST_KEY_SCHEMA}, old_score bigint, new_score bigint, action string",
 )
 
 ARREST_HISTORY = TableSpec(

@@ -57,7 +57,9 @@ def merge_deliveries(
 
 
 @job
-def withdraw_delivery(spark: SparkSession, trips_path: str, output: str, file_month: date) -> Report:
+def withdraw_delivery(
+    spark: SparkSession, trips_path: str, output: str, file_month: date
+) -> Report:
     """Subtract a merged delivery from the stored hours; a corrected one can then be merged."""
     table, month = tables.MERGED_TRIP_SCORES.open(spark, output), file_month.isoformat()
     if month not in table.marks:
@@ -126,4 +128,4 @@ def _delivery_totals(trips: DataFrame, months: Iterable[str]) -> DataFrame:
 
 
 def _add_totals(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return plans.with_means(plans.add_totals(stored, changes, counters=["files"]))
+    return plans.add_totals(stored, changes, counters=["files"])

@@ -143,7 +143,9 @@ def _compatible(wishes: DataFrame, total_degree: int, seed: int) -> DataFrame:
     return (
         ends.join(gates, "community")
         .groupBy("node", "destination", "degree", "gain")
-        .agg(F.expr("every(enters = first.enters) AS allowed"), F.expr(f"sum({company}) AS company"))
+        .agg(
+            F.expr("every(enters = first.enters) AS allowed"), F.expr(f"sum({company}) AS company")
+        )
         .where(f"allowed AND gain > {cost}")
         .select("node", "destination")
     )

@@ -1,8 +1,8 @@
 """k-means whose result depends only on the rows, not on how they are partitioned.
 
 MLlib's version samples its start by partition and may leave clusters empty. Here the k-means++
-draws come from hashes of the ids, means are summed as decimals, and an emptied cluster is restarted.
-Several starts share each pass over the data; only the centres ever leave the cluster.
+draws come from hashes of the ids, means are summed as decimals, and an emptied cluster gets a new
+centre. Several starts share each pass over the data, and only the centres are ever collected.
 """
 
 from pyspark.sql import Column, DataFrame

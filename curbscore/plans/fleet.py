@@ -53,7 +53,8 @@ def flows(trips: DataFrame) -> DataFrame:
         "destination_id AS origin_id", "origin_id AS destination_id", "short_trips AS return_trips"
     )
     durations = histogram.where(F.col("seconds").isNotNull())
-    medians = weighted_median(durations, "seconds", "trips", _ROUTE, F.floor(F.col("seconds") / 600))
+    ten_minutes = F.floor(F.col("seconds") / 600)
+    medians = weighted_median(durations, "seconds", "trips", _ROUTE, chunk=ten_minutes)
     return (
         routes.where(F.col("short_trips") > 0)
         .join(back, _ROUTE, "left")

@@ -79,7 +79,7 @@ def hot_areas(arrests: DataFrame) -> DataFrame:
 
 
 def distinct_cells(arrests: DataFrame, relative_error: float = 0.02) -> DataFrame:
-    """HyperLogLog estimates of the cells with arrests, by offence class and year, with subtotals."""
+    """HyperLogLog estimates of the cells with arrests, by class and year, with subtotals."""
     cell = pack(*map(F.col, CELL))
     return (
         usable_arrests(arrests)
@@ -110,7 +110,9 @@ def busiest_cells(arrests: DataFrame, share: float = 0.001) -> DataFrame:
         .agg(F.expr(f"approx_top_k_accumulate(cell, {tracked}) AS sketch"), F.count("*").alias("n"))
         # Without a grouping key, an input with no rows would yield a sketch that cannot be read.
         .groupBy(F.lit("all"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("total"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("total")
+        )
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))", "total")
         .where(F.col("count") >= 0.75 * share * F.col("total"))
         .select(*_unpacked("item", CELL), F.col("count").alias("estimate"), "total")

@@ -8,7 +8,6 @@ other, and stored hours can be corrected without reading their trips again.
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from enum import Enum
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,15 +80,16 @@ def hourly_totals(trips: DataFrame, hour: Hour = Hour.NEAREST, by: Sequence[str]
     return per_hour(complete_trips(trips), {**_count_and_score(), **sums}, hour, by)
 
 
-def add_totals(*parts: DataFrame, counters: Sequence[str] = ()) -> DataFrame:
-    """Add totals key by key, dropping hours left without trips. ``counters`` are summed too."""
+def add_totals(stored: DataFrame, more: DataFrame, counters: Sequence[str] = ()) -> DataFrame:
+    """Add totals and ``counters`` key by key and renew the means; emptied hours are dropped."""
     counts = ["count", "score", *counters]
-    stacked = reduce(DataFrame.union, [p.select(*SCORE_KEY, *counts, *_TOTALS) for p in parts])
+    columns = [*SCORE_KEY, *counts, *_TOTALS]
+    stacked = stored.select(columns).union(more.select(columns))
     added = stacked.groupBy(*SCORE_KEY).agg(
         *[F.sum(name).alias(name) for name in counts],
         *[sum_of_totals(name).alias(name) for name in _TOTALS],
     )
-    return added.where(F.col("count") != 0)
+    return with_means(added.where(F.col("count") != 0))
 
 
 def negate_totals(totals: DataFrame, counters: Sequence[str] = ()) -> DataFrame:

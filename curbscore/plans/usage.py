@@ -143,7 +143,8 @@ def threshold_sensitivity(
     is_standard = (F.col("distance_limit") == STANDARD_RULE.distance_limit) & (
         F.col("amount_limit") == STANDARD_RULE.amount_limit
     )
-    standard_rank = F.max(F.when(is_standard, F.col("rank"))).over(Window.partitionBy("location_id"))
+    all_settings = Window.partitionBy("location_id")
+    standard_rank = F.max(F.when(is_standard, F.col("rank"))).over(all_settings)
     return (
         rank_descending(scored, "score", setting)
         .select(*setting, "location_id", "score", "rank")

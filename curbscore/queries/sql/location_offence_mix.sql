@@ -1,5 +1,6 @@
 SELECT location_id,
-    (row_number() OVER (PARTITION BY location_id ORDER BY arrests DESC, crime_ky_cd))::INT AS position,
+    (row_number() OVER (PARTITION BY location_id ORDER BY arrests DESC, crime_ky_cd))::INT
+        AS position,
     crime_ky_cd, arrests, share
 FROM (
     SELECT location_id, crime_ky_cd, count(*) AS arrests,

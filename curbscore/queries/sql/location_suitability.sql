@@ -3,7 +3,8 @@ WITH rated AS (
         count(*) - count(points) AS arrests,
         rank() OVER (ORDER BY usage_score) - rank() OVER (ORDER BY arrests) AS merit
     FROM (
-        SELECT location_id, points FROM complete_trips UNION ALL SELECT location_id, NULL FROM matches
+        SELECT location_id, points FROM complete_trips UNION ALL SELECT location_id,
+        NULL FROM matches
     ) GROUP BY 1
 )
 SELECT *, rank() OVER (ORDER BY merit DESC) AS rank FROM rated

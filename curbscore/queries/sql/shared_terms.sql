@@ -37,7 +37,8 @@ WITH complete_trips AS (
     FROM arrest_versions WHERE published_at IS NULL
 ), latest_updates AS (
     FROM arrest_versions WHERE published_at IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY arrest_key ORDER BY published_at DESC, update_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY arrest_key
+        ORDER BY published_at DESC, update_id DESC) = 1
 ), matches AS (
     SELECT location_id, event_time, crime_ky_cd, ofns_desc
     FROM history JOIN location_cells USING (lat_e4, lon_e4) WHERE event_time IS NOT NULL
@@ -78,7 +79,8 @@ WITH complete_trips AS (
         UNION SELECT latitude, longitude FROM location_cells) a
     JOIN usable_zones b ON abs(a.latitude - b.latitude) < 0.02
     WHERE abs(a.latitude) <= 90 AND abs(a.longitude) <= 180
-    QUALIFY row_number() OVER (PARTITION BY a.latitude, a.longitude ORDER BY distance_m, zone_id) = 1
+    QUALIFY row_number() OVER (PARTITION BY a.latitude, a.longitude
+        ORDER BY distance_m, zone_id) = 1
         AND distance_m <= 2000
 ), trip_fields AS (
     -- Each line of the right length, with a map from lower-case header name to field.
@@ -104,7 +106,8 @@ WITH complete_trips AS (
     SELECT file_name, line_no, TRY_CAST(f['arrest_key'] AS BIGINT) AS arrest_key,
         f['arrest_date'] AS arrest_date, TRY_CAST(f['pd_cd'] AS INT) AS pd_cd,
         f['pd_desc'] AS pd_desc, TRY_CAST(f['ky_cd'] AS INT) AS ky_cd, f['ofns_desc'] AS ofns_desc,
-        TRY_CAST(f['latitude'] AS DOUBLE) AS latitude, TRY_CAST(f['longitude'] AS DOUBLE) AS longitude
+        TRY_CAST(f['latitude'] AS DOUBLE) AS latitude,
+        TRY_CAST(f['longitude'] AS DOUBLE) AS longitude
     FROM arrest_fields
     WHERE list_bool_and([t IS NULL OR regexp_full_match(t, '-?\d+')
             FOR t IN [f['arrest_key'], f['pd_cd'], f['ky_cd']]])

@@ -1,6 +1,7 @@
 SELECT file_name, len(string_split(h.line, ','))::INT AS n_fields,
     count(*) FILTER (l.line_no > 1 AND l.line <> '') AS data_lines,
-    count(*) FILTER (l.line <> '' AND len(string_split(l.line, ',')) <> len(string_split(h.line, ',')))
+    count(*) FILTER (l.line <> ''
+        AND len(string_split(l.line, ',')) <> len(string_split(h.line, ',')))
         AS misshapen_lines
 FROM (
     SELECT file_name, line, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS line_no

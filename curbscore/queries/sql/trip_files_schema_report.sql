@@ -5,8 +5,10 @@ WITH fields AS (
 )
 SELECT h.file_name, h.position::INT AS position, h.text AS column_name,
     CASE WHEN bool_and(regexp_full_match(v.text, '-?\d+')) FILTER (v.text <> '') THEN 'integer'
-        WHEN bool_and(regexp_full_match(v.text, '-?\d+(\.\d+)?')) FILTER (v.text <> '') THEN 'double'
-        WHEN bool_and(length(v.text) = 19 AND (TRY_CAST(v.text AS TIMESTAMP)::VARCHAR = v.text) IS TRUE)
+        WHEN bool_and(regexp_full_match(v.text, '-?\d+(\.\d+)?')) FILTER (v.text <> '')
+            THEN 'double'
+        WHEN bool_and(length(v.text) = 19 AND (TRY_CAST(v.text
+            AS TIMESTAMP)::VARCHAR = v.text) IS TRUE)
             FILTER (v.text <> '') THEN 'timestamp'
         ELSE 'string' END AS inferred_type,
     count(*) FILTER (v.text = '') AS n_empty, count(*) FILTER (v.text <> '') AS n_values

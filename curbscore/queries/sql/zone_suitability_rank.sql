@@ -4,7 +4,8 @@ WITH totals AS (
             WHERE t.location_id = z.location_id) AS usage_score,
         (SELECT count(*) FROM arrests JOIN point_zones USING (latitude, longitude)
             WHERE zone_id = z.location_id) AS arrests,
-        (SELECT count(DISTINCT accident_id) FROM accidents JOIN point_zones USING (latitude, longitude)
+        (SELECT count(DISTINCT accident_id) FROM accidents JOIN point_zones USING (latitude,
+        longitude)
             WHERE zone_id = z.location_id) AS accidents
     FROM (SELECT DISTINCT location_id FROM usable_zones) z
 ), rated AS (

@@ -146,8 +146,11 @@ class Table:
 
     def upsert(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Put ``rows`` in place of the stored rows that have their keys."""
-        key = self.spec.key
-        return self.merge(rows, lambda old, new: without_keys(old, new, key).unionByName(new), marks)
+
+        def prefer_new(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return without_keys(stored, new, self.spec.key).unionByName(new)
+
+        return self.merge(rows, prefer_new, marks)
 
     def unused_folders(self) -> list[str]:
         """Data folders that were replaced or never published, for housekeeping to expire."""

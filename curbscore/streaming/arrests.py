@@ -96,7 +96,9 @@ def watch_unmapped_cells(
         sightings = materialize(
             mapped.attach(batch.rows, CELL, "left_anti")
             .groupBy(*UNMAPPED_ARRESTS.key)
-            .agg(F.min("published_at").alias("first_seen"), F.max("published_at").alias("last_seen"))
+            .agg(
+                F.min("published_at").alias("first_seen"), F.max("published_at").alias("last_seen")
+            )
         )
         new = materialize(seen.unstored(sightings))
         if batch.is_new_to(cells):

@@ -18,7 +18,6 @@ ACCIDENT_EXPOSURE = TableSpec(
     "accident_exposure",
     """accident_id bigint, location_id bigint, event_time timestamp_ntz, trips bigint,
        short_trips bigint""",
-    key=["accident_id"],
     partitioning=by_month("event_time"),
 )
 PICKUP_COUNTS = TableSpec(
@@ -53,7 +52,8 @@ def stream_accident_exposure(
             reached = _span_ends(batch.rows, "tpep_pickup_datetime", "event_time")
             touched = exposures.touched_by(reached.union(reports.select("event_time")))
             accidents = exposures.read(touched).select(reports.columns).union(reports).distinct()
-            pickups = history.read(history.touched_by(_span_ends(accidents, "event_time", "pickup")))
+            spans = _span_ends(accidents, "event_time", "pickup")
+            pickups = history.read(history.touched_by(spans))
             exposures.replace(plans.with_exposure(accidents, pickups), touched, batch.mark)
 
     # One query reads both streams, so that their offsets are committed together.

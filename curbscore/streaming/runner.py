@@ -25,7 +25,7 @@ CATCH_UP = Pace()
 
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch. After a stop Spark offers the last one again, with the same number and rows."""
+    """A micro-batch. After a stop Spark offers the last one again, with its number and rows."""
 
     rows: DataFrame
     number: int

@@ -28,7 +28,9 @@ SPELLS = TableSpec(
 
 
 @job
-def stream_spells(spark: SparkSession, trips_path: str, output: str, pace: Pace = CATCH_UP) -> Report:
+def stream_spells(
+    spark: SparkSession, trips_path: str, output: str, pace: Pace = CATCH_UP
+) -> Report:
     """Extend and join each location's stored spells with the trips that arrive."""
     table = SPELLS.open(spark, output)
 

@@ -56,7 +56,7 @@ def stream_trip_scores(
     def apply(batch: Batch) -> None:
         if batch.is_new_to(table):
             arrived = materialize(plans.hourly_totals(batch.rows))
-            table.merge(arrived, lambda *both: plans.with_means(plans.add_totals(*both)), batch.mark)
+            table.merge(arrived, plans.add_totals, batch.mark)
 
     trips = scorable_trips(spark, trips_path, pace)
     return run_batches(trips, apply, output, LIVE_TRIP_SCORES.name, pace)

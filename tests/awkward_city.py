@@ -45,7 +45,9 @@ BAD_DATES = [None, "", "02/30/2017", "2017-03-06", "3/6/2017", "03/06/17", "03/0
 BAD_DATES += [" 03/06/2017", "01/01/0000", "13/01/2017", "٠٣/٠٦/٢٠١٧", "02/29/1900"]
 GOOD_DATES = ["03/06/2017", "03/07/2017", "04/01/2017", "02/29/2016", "12/31/2018", "01/01/2019"]
 GOOD_DATES += ["01/01/0001", "10/10/1582", "06/15/1917", "11/15/2018"]
-TEXTS = [None, "", "LOITERING", "loitering ", "Écart", "x" * 200, "y" * 200 + " ", "🛴" * 201, "￿"]
+TEXTS = [
+    None, "", "LOITERING", "loitering ", "Écart", "x" * 200, "y" * 200 + " ", "🚧" * 201, "\uffff"
+]
 MOMENTS = ["2017-03-06 10:00", "2017-03-12 02:00", "2017-04-01 00:00", "2018-01-01 00:00"]
 
 
@@ -89,7 +91,9 @@ def _trips(draw: random.Random) -> list[dict]:
     incomplete += [trip(**{name: bad}) for name in required[2:] for bad in (nan, nan, inf, -inf)]
     april = {"file_month": date(2017, 4, 1)}
     half_hours = ["00:29:59.999999", "00:30:00", "23:30:00", "23:59:59"]
-    boundaries = [trip(f"{d} {t}", **april) for d in ("1969-12-31", "2041-05-31") for t in half_hours]
+    boundaries = [
+        trip(f"{d} {t}", **april) for d in ("1969-12-31", "2041-05-31") for t in half_hours
+    ]
     sums = [trip(pulocationid=20, trip_distance=d) for d in (0.1, 0.7, 2.2)]
     sums += [trip(pulocationid=21, total_amount=a) for a in (1e18, 12.5, 1e300, -1e300)]
     sums += [trip(pulocationid=22, total_amount=a, **april) for a in (1e18, 12.5, -1e18)]
@@ -111,14 +115,16 @@ def _random_arrest(draw: random.Random) -> dict:
 def _arrests(draw: random.Random) -> list[dict]:
     rows = [arrest(key, **_random_arrest(draw)) for key in range(400)]
     rows += [arrest(500 + code, CORNERS[1], ky_cd=100 + code) for code in range(70)]
-    rows += [arrest(HUGE_ID, ky_cd=3, ofns_desc="🛴" * 201), arrest(-1, pd_cd=99, ky_cd=None)]
+    rows += [arrest(HUGE_ID, ky_cd=3, ofns_desc="🚧" * 201), arrest(-1, pd_cd=99, ky_cd=None)]
     return rows + rows[:40]
 
 
 def _updates(draw: random.Random) -> list[dict]:
     weeks = ["2019-01-08 06:00", "2019-01-15 06:00", "2019-03-10 02:30"]
     keys = [*range(30), *range(900, 930), HUGE_ID]
-    return [update(i, draw.choice(weeks), draw.choice(keys), **_random_arrest(draw)) for i in range(200)]
+    return [
+        update(i, draw.choice(weeks), draw.choice(keys), **_random_arrest(draw)) for i in range(200)
+    ]
 
 
 def _accidents(draw: random.Random) -> list[dict]:
@@ -153,7 +159,8 @@ def _zones() -> list[dict]:
 
 
 def _locations() -> list[dict]:
-    points = CORNERS[::2] + [CORNER, CORNERS[1]] + FAR_POINTS[::2] + DRIFTING_POINTS[:2] + BAD_POINTS
+    points = CORNERS[::2] + [CORNER, CORNERS[1]]
+    points += FAR_POINTS[::2] + DRIFTING_POINTS[:2] + BAD_POINTS
     return [
         location(1, (41.35, -62.2), "Harbour"),
         location(2, (41.35, -62.2), "Elsewhere"),
@@ -166,21 +173,34 @@ def _locations() -> list[dict]:
 
 def _trip_lines() -> list[dict]:
     names = [column.split()[0] for column in schemas.TRIP_FIELDS.split(",")][:17]
-    good = "2,2018-12-31 23:45:00,2019-03-10 02:30:00,2,1.25,1,N,7,8,1,6,0,0.5,0,0,0.3,7.80".split(",")
+    good = "2,2018-12-31 23:45:00,2019-03-10 02:30:00,2,1.25,1,N,7,8,1,6,0,0.5,0,0,0.3,7.80"
 
     def line(**changes: str) -> str:
-        return ",".join((dict(zip(names, good)) | changes).values())
+        return ",".join((dict(zip(names, good.split(","))) | changes).values())
 
-    numbers = ["", " 1", "1 ", "+1", "1e3", "NaN", "1.", ".5", "-0.5", "1.99", "007", "-", "٣", "1d"]
-    numbers += ["2147483648", "-2147483648", "9223372036854775807", "9223372036854775808", "9" * 400]
-    moments = ["", "2019-02-30 10:00:00", "2019-01-01T10:00:00", "2019-01-01 24:00:00", "2019-01-01"]
+    numbers = [
+        "", " 1", "1 ", "+1", "1e3", "NaN", "1.", ".5", "-0.5", "1.99", "007", "-", "٣", "1d"
+    ]
+    numbers += [
+        "2147483648", "-2147483648", "9223372036854775807", "9223372036854775808", "9" * 400
+    ]
+    moments = [
+        "", "2019-02-30 10:00:00", "2019-01-01T10:00:00", "2019-01-01 24:00:00", "2019-01-01"
+    ]
     moments += ["2019-01-01 10:00:60", "0000-01-01 00:00:00", "2019-03-10 02:15:00"]
-    varied = ["vendorid", "passenger_count", "trip_distance", "pulocationid", "extra", "total_amount"]
-    body = [line(), line(), "", ",".join(names), line()[:40], line() + line(), "," * 16, line() + ","]
+    varied = [
+        "vendorid", "passenger_count", "trip_distance", "pulocationid", "extra", "total_amount"
+    ]
+    body = [
+        line(), line(), "", ",".join(names), line()[:40], line() + line(), "," * 16, line() + ","
+    ]
     body += [line(**{name: number}) for name in varied for number in numbers]
     body += [line(tpep_pickup_datetime=moment) for moment in moments]
     body += [line(store_and_fwd_flag='"Y' + "z" * 50_000)]
-    reordered = [",".join(names[::-1]).upper() + ",VendorID,,tip", ",".join(good[::-1]) + ",x,y,z"]
+    reordered = [
+        ",".join(reversed(names)).upper() + ",VendorID,,tip",
+        ",".join(reversed(good.split(","))) + ",x,y,z",
+    ]
     return [
         *file_lines("trips_2018-12_001.csv", [",".join(names), *body]),
         *file_lines("trips_2019-01 (a+b).csv", reordered),
@@ -197,11 +217,15 @@ def _arrest_lines() -> list[dict]:
     texts = ["A", '"A, ""B"""', '""', '""""', '" "', "", 'A"B', '"A"B', '"A', ' "A"', "back\\slash"]
     texts += ['"' + 'long, ""quoted"" ' * 5000 + '"']
     body = [f"{i},03/06/2017,10,,{i},{text},41.35005,-62.20005" for i, text in enumerate(texts)]
-    body += ["", header, '"20","03/06/2017","","","1",B,"41.35005","-62.20005"', body[0], body[0][:20]]
+    body += [
+        "", header, '"20","03/06/2017","","","1",B,"41.35005","-62.20005"', body[0], body[0][:20]
+    ]
     body += [",03/06/2017,,,,,41.35005,-62.20005", "21,2017-03-06,1,,1,A,41.35005,-62.20005"]
     body += ["22,03/06/2017,1,,1,A,,", "23,03/06/2017,1,,1,A,95,0", "24,03/06/2017,1,,x,A,1,1"]
     body += ["25,03/06/2017,1,,1,A,NaN,1", "26,03/06/2017,1,,1,A,1,1"]
-    later = ['longitude,"latitude",desk,arrest_date,ky_cd,KY_CD', "-62.20005,41.35005,D1,03/07/2017,2,x"]
+    later = [
+        'longitude,"latitude",desk,arrest_date,ky_cd,KY_CD', "-62.20005,41.35005,D1,03/07/2017,2,x"
+    ]
     return [
         *file_lines("arrests_2019-q1_001.csv", [header, *body]),
         *file_lines("arrests_2019-q2_001.csv", later),

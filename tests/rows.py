@@ -61,10 +61,8 @@ def accident(accident_id: int, time="2017-03-06 10:00", point=CORNER, **changes)
 
 
 def zone(row_id: int, location_id: int | None, point=CORNER, borough="Harbour") -> dict:
-    latitude, longitude = point
-    return dict(
-        row_id=row_id, longitude=longitude, latitude=latitude, location_id=location_id, borough=borough
-    )
+    position = {"latitude": point[0], "longitude": point[1]}
+    return {"row_id": row_id, "location_id": location_id, "borough": borough} | position
 
 
 def location(location_id: int, point=CORNER, detail="location name") -> dict:

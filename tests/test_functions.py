@@ -30,7 +30,9 @@ def test_nearest_hour_goes_up_at_half_past(spark):
 
 
 def test_an_hour_that_daylight_saving_skips_is_kept(spark):
-    check(spark, times.clock_hour, "timestamp_ntz", {at("2017-03-12 02:40"): at("2017-03-12 02:00")})
+    check(
+        spark, times.clock_hour, "timestamp_ntz", {at("2017-03-12 02:40"): at("2017-03-12 02:00")}
+    )
 
 
 def test_cells_truncate_toward_zero(spark):
@@ -47,8 +49,8 @@ def test_packed_pairs_keep_their_order_and_unpack(spark):
     halves = [-(2**31), -1, 0, 1, 2**31 - 1]
     pairs = [(high, low) for high in halves for low in halves]
     packed = geo.pack(F.col("high"), F.col("low"))
-    rows = frame(spark, "high int, low int", pairs[::-1]).orderBy(packed).select(*geo.unpack(packed))
-    assert [tuple(row) for row in rows.collect()] == pairs
+    rows = frame(spark, "high int, low int", pairs[::-1]).orderBy(packed)
+    assert [tuple(row) for row in rows.select(*geo.unpack(packed)).collect()] == pairs
 
 
 def test_a_degree_on_the_equator(spark):
@@ -67,7 +69,8 @@ def test_dates_are_read_strictly(spark):
 def test_numbers_are_read_strictly(spark):
     refused = dict.fromkeys(["", " 1", "+1", "1e3", "NaN", "1.", ".5", "1\n", "9" * 400])
     check(spark, parsing.parse_double, "string", {"-1.50": -1.5, "007": 7.0} | refused)
-    check(spark, parsing.parse_integer, "string", {"-12": -12, "1.0": None, str(2**63): None} | refused)
+    integers = {"-12": -12, "1.0": None, str(2**63): None}
+    check(spark, parsing.parse_integer, "string", integers | refused)
     check(spark, parsing.parse_whole_part, "string", {"-1.9": -1, "1." + "9" * 30: 1} | refused)
 
 

@@ -46,7 +46,9 @@ def test_cliques_on_a_thread_and_a_star_are_found(spark):
 
 def test_communities_of_a_random_graph_are_settled_and_repeatable(spark):
     draw = random.Random(4)
-    edges = [(a, b, draw.choice([1, 1, 9])) for a, b in draw.sample([*combinations(range(30), 2)], 70)]
+    edges = [
+        (a, b, draw.choice([1, 1, 9])) for a, b in draw.sample([*combinations(range(30), 2)], 70)
+    ]
     labels = communities_of(spark, edges)
     brute_force.assert_good_communities(edges, labels, 0.001)
     assert communities_of(spark, edges[::-1], partitions=5) == labels

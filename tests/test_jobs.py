@@ -53,18 +53,22 @@ def test_location_load_accounts_for_every_row_and_replaces(spark, data, output,
 
 
 def test_merging_the_same_zone_file_again_changes_nothing(spark, data, output):
-    first, second = (
-        locations.upsert_zones(spark, data.zones_path, output, data.locations_path) for _ in range(2)
-    )
+    arguments = spark, data.zones_path, output, data.locations_path
+    first, second = (locations.upsert_zones(*arguments) for _ in range(2))
     assert first["insert"] and first["update"] and first["zones_rejected"] == 5
     assert (second["insert"], second["update"]) == (0, 0)
 
 
-def test_extension_survives_a_stop_and_then_adds_nothing(spark, data, output, stored, stopping_at_commit):
-    extend = partial(locations.extend_locations, spark, data.arrests_path, output, data.locations_path)
+def test_extension_survives_a_stop_and_then_adds_nothing(
+    spark, data, output, stored, stopping_at_commit
+):
+    extend = partial(
+        locations.extend_locations, spark, data.arrests_path, output, data.locations_path
+    )
     with stopping_at_commit(1):
         extend()
-    assert extend()["locations_added"] == unmapped_cells(data.arrests(), data.locations()).count() > 0
+    missing = unmapped_cells(data.arrests(), data.locations()).count()
+    assert extend()["locations_added"] == missing > 0
     assert extend() == {"locations_added": 0}
     assert unmapped_cells(data.arrests(), stored(tables.LOCATIONS)).isEmpty()
 
@@ -79,13 +83,16 @@ def test_exported_cells_can_be_loaded_as_locations(spark, data, output, stored):
     assert len(rows) == report["cells"] and all(row.endswith(",,") for row in rows)
     assert report["arrests_without_cell"] > 0
     locations.load_locations(spark, data.zones_path, str(export), output)
-    assert unmapped_cells(data.arrests(), data.locations().union(stored(tables.LOCATIONS))).isEmpty()
+    all_locations = data.locations().union(stored(tables.LOCATIONS))
+    assert unmapped_cells(data.arrests(), all_locations).isEmpty()
 
 
 def test_trip_load_reports_drops_and_appends_only_new_hours(spark, output, stored, tmp_path):
     march = [trip(), trip(passenger_count=4), trip(vendorid=None)]
     first = write_parquet(tmp_path / "first.parquet", schemas.TRIPS, march)
-    both = write_parquet(tmp_path / "both.parquet", schemas.TRIPS, [*march, trip("2017-04-01 08:00")])
+    both = write_parquet(
+        tmp_path / "both.parquet", schemas.TRIPS, [*march, trip("2017-04-01 08:00")]
+    )
     assert trips.load_trip_scores(spark, first, output)["trips_dropped"] == 1
     report = trips.load_trip_scores(spark, both, output)
     assert (report["rows_added"], report["rows_already_stored"]) == (1, 1)
@@ -95,7 +102,9 @@ def test_trip_load_reports_drops_and_appends_only_new_hours(spark, output, store
     ]
 
 
-def test_arrest_load_quarantines_reports_and_restarts(spark, output, stored, tmp_path, stopping_at_commit):
+def test_arrest_load_quarantines_reports_and_restarts(
+    spark, output, stored, tmp_path, stopping_at_commit
+):
     arrests = [arrest(1), arrest(2, ofns_desc="A"), arrest(3, ky_cd=None), arrest(4, (1.0, 1.0))]
     arrests += [arrest(5, arrest_date="2017-03-06"), arrest(6, (None, 1.0)), arrest(7, (95.0, 1.0))]
     load = partial(
@@ -110,7 +119,9 @@ def test_arrest_load_quarantines_reports_and_restarts(spark, output, stored, tmp
     assert load() == {"rows_added": 2, "arrests_unmapped": 1, "arrests_quarantined": 3}
     assert load()["rows_added"] == 0
     day = at("2017-03-06")
-    assert rows_of(stored(tables.ARREST_SCORES)) == [(501, day, None, None, 1), (501, day, 1, "A", 2)]
+    assert rows_of(stored(tables.ARREST_SCORES)) == [
+        (501, day, None, None, 1), (501, day, 1, "A", 2)
+    ]
     assert reasons(spark, output, "arrests") == {"bad_date": 1, "no_point": 1, "bad_point": 1}
 
 
@@ -124,7 +135,9 @@ def test_accident_load_keeps_repeats_but_not_reruns(spark, output, stored, tmp_p
     assert reasons(spark, output, "accidents") == {"no_time": 1, "unmapped": 1}
 
 
-def test_deliveries_merge_once_and_can_be_withdrawn(spark, data, output, stored, stopping_at_commit):
+def test_deliveries_merge_once_and_can_be_withdrawn(
+    spark, data, output, stored, stopping_at_commit
+):
     def assert_scores_of(expected_trips):
         merged = stored(tables.MERGED_TRIP_SCORES).select(*SCORE_COLUMNS)
         assert rows_of(merged) == rows_of(hourly_scores(expected_trips))
@@ -142,19 +155,25 @@ def test_deliveries_merge_once_and_can_be_withdrawn(spark, data, output, stored,
 
 
 def test_a_delivery_that_has_changed_cannot_be_withdrawn(spark, output, tmp_path):
-    trips.merge_deliveries(spark, write_parquet(tmp_path / "a.parquet", schemas.TRIPS, [trip()]), output)
+    trips.merge_deliveries(
+        spark, write_parquet(tmp_path / "a.parquet", schemas.TRIPS, [trip()]), output
+    )
     other = write_parquet(tmp_path / "b.parquet", schemas.TRIPS, [trip(), trip()])
     with pytest.raises(ValueError, match="merged with 1 rows, not 2"):
         trips.withdraw_delivery(spark, other, output, date(2017, 3, 1))
 
 
-def test_appending_survives_a_stop_between_its_two_tables(spark, output, stored, tmp_path, stopping_at_commit):
+def test_appending_survives_a_stop_between_its_two_tables(
+    spark, output, stored, tmp_path, stopping_at_commit
+):
     late = trip(file_month=date(2017, 4, 1))
     rows = [trip(), late, late, trip("2017-04-02 10:00")]
     path = write_parquet(tmp_path / "trips.parquet", schemas.TRIPS, rows)
     with stopping_at_commit(4):
         trips.append_deliveries(spark, path, output)
-    appended = [trips.append_deliveries(spark, path, output)["deliveries_appended"] for _ in range(2)]
+    appended = [
+        trips.append_deliveries(spark, path, output)["deliveries_appended"] for _ in range(2)
+    ]
     assert appended == [1, 0]
     assert rows_of(stored(tables.FIRST_TRIP_SCORES).select("count")) == [(1,), (1,)]
     assert rows_of(stored(tables.REFUSED_TRIP_SCORES).select("count")) == [(2,)]
@@ -165,14 +184,17 @@ def test_refresh_equals_rescoring_also_as_the_updates_grow(spark, data, output,
     early_path = write_parquet(tmp_path / "early.parquet", schemas.ARREST_UPDATES, early)
     incidents.load_arrest_scores(spark, data.arrests_path, output, data.locations_path)
     reports = [
-        incidents.refresh_arrest_scores(spark, data.arrests_path, updates, output, data.locations_path)
+        incidents.refresh_arrest_scores(
+            spark, data.arrests_path, updates, output, data.locations_path
+        )
         for updates in (early_path, data.updates_path, data.updates_path)
     ]
     assert all(reports[1].values()) and not any(reports[2].values())
     current = corrected_arrests(data.arrests(), data.updates())
     rescored = arrest_scores.daily_scores(arrest_scores.place_arrests(current, data.locations()))
     refreshed = stored(tables.ARREST_SCORES)
-    assert rows_of(refreshed.drop("crime_description")) == rows_of(rescored.drop("crime_description"))
+    counts = [*arrest_scores.SCORE_KEY, "score"]
+    assert rows_of(refreshed.select(counts)) == rows_of(rescored.select(counts))
     described = rows_of(refreshed.select("crime_ky_cd", "crime_description").distinct())
     assert len(described) == len(dict(described))
 
@@ -231,10 +253,14 @@ def test_real_files_score_like_their_archive(spark, data, awkward_dir, output, s
     raw_files.restore_files(spark, data.arrest_lines_path, f"{tmp_path}/arrests")
     for _ in range(2):
         raw_files.score_trip_files(spark, f"{tmp_path}/trips", output)
-        raw_files.score_arrest_files(spark, f"{tmp_path}/arrests/*.csv", output, data.locations_path)
+        raw_files.score_arrest_files(
+            spark, f"{tmp_path}/arrests/*.csv", output, data.locations_path
+        )
     connection, statements = connect(awkward_dir), sql_statements()
     assert_matches_sql(stored(tables.TRIP_SCORES), connection, statements["trip_files_to_scores"])
-    assert_matches_sql(stored(tables.ARREST_SCORES), connection, statements["arrest_files_to_scores"])
+    assert_matches_sql(
+        stored(tables.ARREST_SCORES), connection, statements["arrest_files_to_scores"]
+    )
     # On disk, the file archived without a line 1 begins with a record, which names no date field.
     assert reasons(spark, output, "arrest_lines") == {
         "broken_quoting": 4,
@@ -255,7 +281,8 @@ def test_loading_a_file_again_replaces_its_rows(spark, output, stored, tmp_path)
 
     report = ingest("a.csv", "1,2019-01-05 10:00:00", "", "x,", "2,2019-02-05 10:00:00", "3,")
     assert report == {"lines_accepted": 3, "lines_rejected": 1, "lines_skipped": 2}
-    assert rows_of(read_quarantine(spark, output, "typed_trips")) == [("a.csv", 4, "x,", "bad_vendorid")]
+    quarantined = read_quarantine(spark, output, "typed_trips")
+    assert rows_of(quarantined) == [("a.csv", 4, "x,", "bad_vendorid")]
     ingest("b.csv", "4,2019-01-06 10:00:00")
     ingest("a.csv", "5,2019-02-05 10:00:00")
     assert rows_of(stored(tables.TYPED_TRIPS).select("vendorid")) == [(4,), (5,)]

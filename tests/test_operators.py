@@ -88,11 +88,12 @@ def test_greedy_cover_equals_picking_one_at_a_time(spark, most):
         expected.append(max(gains.items(), key=lambda pick: pick[1]))
         left -= sets[expected[-1][0]]
     covers = [(c, item, weights[item]) for c, items in sets.items() for item in items]
-    assert greedy_cover(frame(spark, "candidate int, item int, weight int", covers), most) == expected
+    picks = greedy_cover(frame(spark, "candidate int, item int, weight int", covers), most)
+    assert picks == expected
 
 
 def test_constraints(spark):
-    rows = frame(spark, "a int, b int, text string", [(1, None, "🛴🛴"), (1, None, None)])
+    rows = frame(spark, "a int, b int, text string", [(1, None, "🚧🚧"), (1, None, None)])
     enforce(rows, [not_null("a"), unique("a", "b"), max_length("text", 2)], "things")
     for broken in (not_null("b"), unique("a"), max_length("text", 1)):
         with pytest.raises(ConstraintError, match="things breaks"):

@@ -29,7 +29,8 @@ def scatter(seed: int, count: int) -> list[tuple[float, float]]:
 SITES = [(*point, i, i % 3) for i, point in enumerate(scatter(1, 900))]
 POINTS = scatter(2, 250) + [(10.0, 10.0)]
 IN_RANGE = {
-    point: [(d, site) for site in SITES if (d := metres(point, site)) <= RADIUS_M] for point in POINTS
+    point: [(d, site) for site in SITES if (d := metres(point, site)) <= RADIUS_M]
+    for point in POINTS
 }
 
 
@@ -51,7 +52,9 @@ def test_nearest(index, points):
     nearest = index.nearest(points, "site").select("site", "latitude", "longitude", "distance_m")
     found = sorted(map(tuple, nearest.collect()))
     assert [row[:3] for row in found] == [row[:3] for row in sorted(expected)]
-    assert [row[3] for row in found] == pytest.approx([row[3] for row in sorted(expected)], abs=1e-6)
+    assert [row[3] for row in found] == pytest.approx(
+        [row[3] for row in sorted(expected)], abs=1e-6
+    )
 
 
 def test_totals(index, points):

@@ -34,7 +34,9 @@ def reopened(table: Table) -> list[tuple]:
 
 
 def test_append_new_keeps_stored_rows_also_under_null_keys(spark, things):
-    added = things.append_new(frame(spark, THINGS.schema, [(1, "a/b=c", 9), (2, None, 9), (4, "", 4)]))
+    added = things.append_new(
+        frame(spark, THINGS.schema, [(1, "a/b=c", 9), (2, None, 9), (4, "", 4)])
+    )
     assert rows_of(added) == [(4, "", 4)]
     assert reopened(things) == [(1, "a/b=c", 1), (2, None, 2), (3, "z", 3), (4, "", 4)]
 
@@ -70,7 +72,9 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, things, tmp_path):
 
 
 def test_text_files_come_back_exactly_even_in_pieces_and_blocks(spark, tmp_path):
-    long = file_lines("long one+%41.csv", ["" if i % 7 == 0 else f'é,"{i},' for i in range(1, 2500)])
+    long = file_lines(
+        "long one+%41.csv", ["" if i % 7 == 0 else f'é,"{i},' for i in range(1, 2500)]
+    )
     lines = frame(spark, schemas.LINES, long + file_lines("short.csv", ["a", ""])).repartition(4)
     assert write_text_files(lines, str(tmp_path / "files"), lines_per_piece=1000) == 2
     assert (tmp_path / "files" / "short.csv").read_text() == "a\n\n"
@@ -98,7 +102,8 @@ def test_two_files_of_one_name_are_refused(spark, tmp_path):
 def test_csv_columns_are_found_by_name(spark, tmp_path):
     path = tmp_path / "accidents.csv"
     header = "Longitude,Latitude,desk,ACCIDENT_ID,event_time,reported_at,accident_type"
-    path.write_text(f'{header},accident_description\n-62.2,41.3,D,7,2017-03-12 02:30:00,,x,"a, ""b"""\n')
+    record = '-62.2,41.3,D,7,2017-03-12 02:30:00,,x,"a, ""b"""'
+    path.write_text(f"{header},accident_description\n{record}\n")
     expected = (7, at("2017-03-12 02:30"), None, None, 'a, "b"', 41.3, -62.2)
     assert rows_of(inputs.read_accidents(spark, str(path))) == [expected]
     with pytest.raises(ValueError, match="arrest_date"):

@@ -37,7 +37,9 @@ def arriving(spark, tmp_path):
         rows = awkward_city.tables()[table]
         random.Random(11).shuffle(rows)
         for i in range(3):
-            write_parquet(tmp_path / table / f"{i}.parquet", awkward_city.SCHEMAS[table], rows[i::3])
+            write_parquet(
+                tmp_path / table / f"{i}.parquet", awkward_city.SCHEMAS[table], rows[i::3]
+            )
         return str(tmp_path / table)
 
     return spread
@@ -70,7 +72,8 @@ def test_a_batch_that_was_applied_but_not_acknowledged_is_not_doubled(spark, tmp
     for acknowledgement in Path(output, "_checkpoints/live_trip_scores/commits").glob("*0*"):
         acknowledgement.unlink()
     trip_scores.stream_trip_scores(spark, f"{tmp_path}/in", output)
-    assert rows_of(trip_scores.LIVE_TRIP_SCORES.open(spark, output).read().select("count")) == [(1,)]
+    scores = trip_scores.LIVE_TRIP_SCORES.open(spark, output).read()
+    assert rows_of(scores.select("count")) == [(1,)]
 
 
 def test_a_table_and_a_checkpoint_that_do_not_belong_together(spark, output):
@@ -89,7 +92,9 @@ def test_spells(spark, arriving, output, with_a_stop, assert_result):
 
 
 def test_a_late_trip_joins_spells_across_the_end_of_a_month(spark, tmp_path, output):
-    arrivals = [["2017-03-31 23:35", "2017-04-01 00:05", "2017-04-01 00:20:01"], ["2017-03-31 23:50"]]
+    arrivals = [
+        ["2017-03-31 23:35", "2017-04-01 00:05", "2017-04-01 00:20:01"], ["2017-03-31 23:50"]
+    ]
     for i, pickups in enumerate(arrivals):
         write_parquet(tmp_path / "in" / f"{i}.parquet", schemas.TRIPS, [trip(p) for p in pickups])
         spells.stream_spells(spark, f"{tmp_path}/in", output)
@@ -126,13 +131,17 @@ def test_closed_hours_of_files_in_month_order(spark, tmp_path, output, assert_re
 
 def test_arrest_scores(spark, data, arriving, output, with_a_stop, assert_result):
     updates = arriving("arrest_updates")
-    with_a_stop(partial(arrests.stream_arrest_scores, spark, updates, output, data.locations_path), 4)
+    with_a_stop(
+        partial(arrests.stream_arrest_scores, spark, updates, output, data.locations_path), 4
+    )
     assert_result(arrests.LIVE_ARREST_SCORES.open(spark, output).read(), "stream_arrest_score")
 
 
 def test_unmapped_cells(spark, data, arriving, output, with_a_stop, assert_result):
     updates = arriving("arrest_updates")
-    with_a_stop(partial(arrests.watch_unmapped_cells, spark, updates, output, data.locations_path), 4)
+    with_a_stop(
+        partial(arrests.watch_unmapped_cells, spark, updates, output, data.locations_path), 4
+    )
     assert_result(arrests.LIVE_UNMAPPED_CELLS.open(spark, output).read(), "stream_unmapped_cells")
 
 
