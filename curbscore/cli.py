@@ -53,7 +53,8 @@ COMMANDS = (
     raw_files.restore_files,
     raw_files.list_trip_files,
     publish.publish_locations,
-    publish.publish_scores,
+    publish.publish_arrest_scores,
+    publish.publish_trip_scores,
     publish.publish_accidents,
     trip_intake.route_trips,
     trip_intake.deduplicate_trips,

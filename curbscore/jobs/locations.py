@@ -15,7 +15,9 @@ from curbscore.sources import inputs
 from curbscore.sources.text_files import write_csv
 
 
-def stored_locations(spark: SparkSession, output: str, locations_path: str | None) -> DataFrame:
+def stored_locations(
+    spark: SparkSession, output: str, locations_path: str | None = None
+) -> DataFrame:
     """The locations at ``locations_path``, by default those of the output folder's own table."""
     if locations_path:
         return inputs.read_locations(spark, locations_path)

@@ -1,4 +1,8 @@
-"""Numbering, ranks, running totals and medians, without sorting a whole group in one task."""
+"""Numbering, ranks, running totals and medians, without sorting a whole group in one task.
+
+Rows are cut into consecutive *chunks* of about equal size, wherever the groups begin and end. Each
+chunk is worked through by its own task, starting from the totals of the chunks before it.
+"""
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
@@ -14,40 +18,23 @@ _VALUES_PER_CHUNK_BITS = 16
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, start: int = 1) -> DataFrame:
-    """Add gapless numbers from ``start`` in the order of a unique key.
-
-    Rows are cut into sorted ranges, each numbered by its own task from the size of those before.
-    """
-    # Range borders are sampled, so they are fixed before they are used twice.
-    ranged = materialize(
-        rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())
-    )
-    sizes = dict(ranged.groupBy("_range").count().collect())
+    """Add gapless numbers from ``start`` in the order of a unique key."""
+    chunked = _in_chunks(rows, order_by)
+    sizes = dict(chunked.groupBy("_chunk").count().collect())
     before = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start - 1)
-    offset = array_literal(list(before), "bigint")[F.col("_range")]
-    position = F.row_number().over(Window.partitionBy("_range").orderBy(*order_by))
-    return ranged.withColumn(name, offset + position).drop("_range")
+    offset = array_literal(list(before), "bigint")[F.col("_chunk")]
+    position = F.row_number().over(Window.partitionBy("_chunk").orderBy(*order_by))
+    return chunked.withColumn(name, offset + position).drop("_chunk")
 
 
-def total_before(
-    rows: DataFrame, weight: str, name: str, within: Sequence[str], order_by: str, chunk: Column
+def running_totals(
+    rows: DataFrame, sums: Mapping[str, str], within: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
-    """Add the summed ``weight`` of the rows that come earlier in the same group.
+    """Add, under each name in ``sums``, the total of a column over the group up to this row.
 
-    ``order_by`` must be unique within a group and the group's columns filled. ``chunk`` is a
-    coarser form of ``order_by``: chunks are summed apart, and only their totals meet in one task.
+    ``order_by`` must be unique within a group, and the group's columns must be filled.
     """
-    chunked = rows.withColumn("_chunk", chunk)
-    key = [*within, "_chunk"]
-    earlier_chunks = F.sum("_weight").over(Window.partitionBy(*within).orderBy("_chunk"))
-    offsets = (
-        chunked.groupBy(*key)
-        .agg(F.sum(weight).alias("_weight"))
-        .select(*key, (earlier_chunks - F.col("_weight")).alias("_offset"))
-    )
-    in_chunk = F.sum(weight).over(Window.partitionBy(*key).orderBy(order_by)) - F.col(weight)
-    totalled = chunked.join(offsets, key).withColumn(name, F.col("_offset") + in_chunk)
-    return totalled.drop("_chunk", "_offset")
+    return _totals_over_chunks(_in_chunks(rows, [*within, *order_by]), sums, within, order_by)
 
 
 def count_below(
@@ -64,9 +51,10 @@ def count_below(
         .groupBy(*key)
         .agg(F.count("*").alias("_rows"))
     )
-    chunk = F.shiftright("_value", _VALUES_PER_CHUNK_BITS)
-    counted = total_before(histogram, "_rows", "_below", key[:-1], "_value", chunk)
-    below = Lookup.of(counted.drop("_rows"))
+    # Distinct whole numbers need no sampling: a span of them can only hold so many.
+    chunked = histogram.withColumn("_chunk", F.shiftright("_value", _VALUES_PER_CHUNK_BITS))
+    counted = _totals_over_chunks(chunked, {"_up_to": "_rows"}, key[:-1], ["_value"])
+    below = Lookup.of(counted.select(*key, (F.col("_up_to") - F.col("_rows")).alias("_below")))
     for index, (name, value) in enumerate(zip(measures, values)):
         keyed = rows.withColumns({"_measure": F.lit(index), "_value": value})
         rows = below.renamed(_below=name).attach(keyed, key).drop("_measure", "_value")
@@ -80,13 +68,12 @@ def rank_descending(rows: DataFrame, column: str, within: Sequence[str] = ()) ->
 
 
 def weighted_median(
-    histogram: DataFrame, value: str, weight: str, within: Sequence[str], chunk: Column
+    histogram: DataFrame, value: str, weight: str, within: Sequence[str]
 ) -> DataFrame:
     """Each group's exact ``median``, given its distinct values and how often each occurs."""
     sizes = histogram.groupBy(*within).agg(F.sum(weight).alias("_size"))
-    placed = total_before(histogram, weight, "_before", within, value, chunk)
-    before, size = F.col("_before"), F.col("_size")
-    touches_middle = (2 * before <= size) & (2 * (before + F.col(weight)) >= size)
+    placed = running_totals(histogram, {"_up_to": weight}, within, [value])
+    touches_middle = f"_size BETWEEN 2 * (_up_to - {weight}) AND 2 * _up_to"
     middle = Lookup.of(sizes).attach(placed, within).where(touches_middle)
     return middle.groupBy(*within).agg(F.avg(value).alias("median"))
 
@@ -103,3 +90,32 @@ def first_per_group(
     rows: DataFrame, within: Sequence[str], order_by: Sequence[Column]
 ) -> DataFrame:
     return top_per_group(rows, within, order_by, 1).drop("position")
+
+
+def _in_chunks(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    # The borders come from a sample, so they are fixed before anything relies on them twice.
+    ranged = rows.repartitionByRange(*order_by)
+    return materialize(ranged.withColumn("_chunk", F.spark_partition_id()))
+
+
+def _totals_over_chunks(
+    chunked: DataFrame, sums: Mapping[str, str], within: Sequence[str], order_by: Sequence[str]
+) -> DataFrame:
+    key, start = [*within, "_chunk"], Window.unboundedPreceding
+    carried = {f"_carried_{name}": column for name, column in sums.items()}
+    earlier_chunks = Window.partitionBy(*within).orderBy("_chunk").rowsBetween(start, -1)
+    # Only a group that runs on from an earlier chunk has anything to carry over.
+    carry_over = (
+        chunked.groupBy(*key)
+        .agg(*[F.sum(column).alias(name) for name, column in carried.items()])
+        .select(*key, *[F.sum(name).over(earlier_chunks).alias(name) for name in carried])
+        .dropna("all", subset=list(carried))
+    )
+    so_far = Window.partitionBy(*key).orderBy(*order_by).rowsBetween(start, Window.currentRow)
+    totals = {name: F.zeroifnull(name) + F.zeroifnull(f"_carried_{name}") for name in sums}
+    return (
+        chunked.withColumns({name: F.sum(column).over(so_far) for name, column in sums.items()})
+        .join(carry_over, key, "left")
+        .withColumns(totals)
+        .drop("_chunk", *carried)
+    )

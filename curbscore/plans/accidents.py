@@ -1,16 +1,17 @@
 """Road accidents: placed on locations, and set against the trips around them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbscore.functions import times
 from curbscore.functions.geo import CELL, POINT, cell_columns
 from curbscore.functions.usage import is_short_trip
 from curbscore.operators.joins import lookup_join
+from curbscore.operators.ordering import running_totals
 from curbscore.operators.proximity import SiteIndex
 from curbscore.operators.tallies import side_by_side
 from curbscore.plans.arrest_scores import DESCRIPTION_LIMIT
-from curbscore.plans.locations import location_cells, point_problem, with_cell
+from curbscore.plans.locations import location_cells, mapped_cells, point_problem, with_cell
 from curbscore.plans.zones import count_by_zone, zone_index
 
 EXPOSURE_MINUTES = 30
@@ -32,14 +33,13 @@ def place_accidents(accidents: DataFrame, locations: DataFrame) -> DataFrame:
 
 def unplaced_accidents(accidents: DataFrame, locations: DataFrame) -> DataFrame:
     """The reports that ``place_accidents`` leaves out, with the ``reason``."""
-    mapped = location_cells(locations).select(*CELL, F.lit(True).alias("mapped")).distinct()
     reason = F.coalesce(
         F.when(F.col("event_time").isNull(), "no_time"),
         point_problem(),
         F.when(F.col("mapped").isNull(), "unmapped"),
     )
     return (
-        lookup_join(accidents.withColumns(cell_columns()), mapped, CELL, "left")
+        lookup_join(accidents.withColumns(cell_columns()), mapped_cells(locations), CELL, "left")
         .select(*accidents.columns, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
@@ -81,32 +81,32 @@ def pickup_counts(trips: DataFrame) -> DataFrame:
 def exposure(accidents: DataFrame, pickups: DataFrame) -> DataFrame:
     """The ``pickup_counts`` within half an hour, inclusive, of each accident location and time.
 
-    Accidents are never paired with trips. Time is cut into slots as long as an accident's span, so
-    the span is the tail of one slot and the head of the next, and both are running totals.
+    Accidents are never paired with trips. Both go on one timeline per location, and a span's
+    pickups are the running total where it closes less the one where it opens.
     """
     reach = times.minutes(EXPOSURE_MINUTES)
-    # At the same instant a span opens (0) before the pickups (1) and closes (2) after them.
+    # At the same instant, a span opens (-1) before the pickups (0) and closes (1) after them.
     edges = [
-        F.struct((F.col("event_time") - reach).alias("time"), F.lit(0).alias("turn")),
-        F.struct((F.col("event_time") + reach).alias("time"), F.lit(2).alias("turn")),
+        F.struct((F.col("event_time") + reach * side).alias("time"), F.lit(side).alias("side"))
+        for side in (-1, 1)
     ]
     spans = accidents.select(*EXPOSURE_KEY).distinct().select("*", F.inline(F.array(*edges)))
-    slot = times.slot_start(F.col("time"), 2 * EXPOSURE_MINUTES)
-    spans = spans.withColumn("slot", slot)
-    near_spans = (
-        pickups.withColumnRenamed("pickup", "time")
-        .withColumns({"turn": F.lit(1), "slot": slot})
-        .join(spans.select("location_id", "slot").distinct(), ["location_id", "slot"], "left_semi")
+    # A span lies within the two slots of its edges, so pickups in other slots do not matter.
+    slot = times.slot_start(F.col("time"), 2 * EXPOSURE_MINUTES).alias("slot")
+    near_spans = lookup_join(
+        pickups.withColumnRenamed("pickup", "time").select("*", slot, F.lit(0).alias("side")),
+        spans.select("location_id", slot).distinct(),
+        ["location_id", "slot"],
+        "left_semi",
     )
-    whole_slot = Window.partitionBy("location_id", "slot")
-    so_far = whole_slot.orderBy("time", "turn")
-    parts = {}
-    for name in EXPOSURE_COUNTS:
-        head, whole = F.sum(name).over(so_far), F.sum(name).over(whole_slot)
-        parts[name] = F.when(F.col("turn") == 0, whole - head).otherwise(head)
-    timeline = spans.unionByName(near_spans, allowMissingColumns=True).fillna(0, EXPOSURE_COUNTS)
-    halves = timeline.withColumns(parts).where(F.col("turn") != 1)
-    return side_by_side(EXPOSURE_KEY, halves.select(*EXPOSURE_KEY, *EXPOSURE_COUNTS))
+    timeline = running_totals(
+        spans.unionByName(near_spans.drop("slot"), allowMissingColumns=True),
+        {f"{name}_so_far": name for name in EXPOSURE_COUNTS},
+        ["location_id"],
+        ["time", "side"],
+    )
+    differences = [F.expr(f"sum(side * {name}_so_far) AS {name}") for name in EXPOSURE_COUNTS]
+    return timeline.where(F.col("side") != 0).groupBy(*EXPOSURE_KEY).agg(*differences)
 
 
 def with_exposure(accidents: DataFrame, pickups: DataFrame) -> DataFrame:

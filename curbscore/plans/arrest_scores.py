@@ -1,7 +1,8 @@
 """Arrests counted per location, day and offence class.
 
-An arrest belongs to every location in its cell. Arrests are counted per cell before they meet the
-locations, so a station house with a third of all rows enters the join with a row per day and code.
+An arrest belongs to every location in its cell. All counting is done per cell, and locations are
+joined last. A station house with a third of all arrests thus enters the join with a row per day and
+code, and a cell crowded with locations multiplies nothing but the finished rows.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +13,8 @@ from curbscore.functions.geo import CELL
 from curbscore.functions.parsing import parse_month_day_year
 from curbscore.operators.joins import Lookup, lookup_join, without_keys
 from curbscore.operators.tallies import side_by_side
-from curbscore.plans.arrest_history import updated_keys
-from curbscore.plans.locations import location_cells, point_problem, with_cell
+from curbscore.plans.arrest_history import Corrections
+from curbscore.plans.locations import mapped_cells, on_locations, point_problem, with_cell
 from curbscore.scratch import materialize
 
 SCORE_KEY = ["location_id", "event_time", "crime_ky_cd"]
@@ -49,41 +50,36 @@ def usable_arrests(arrests: DataFrame) -> DataFrame:
     )
 
 
-def arrests_by(arrests: DataFrame, locations: DataFrame, **keys: Column) -> DataFrame:
-    """Matched ``arrests`` per location and named expressions over ``usable_arrests``."""
-    per_cell = (
-        usable_arrests(arrests)
-        .groupBy(*CELL, *[key.alias(name) for name, key in keys.items()])
-        .agg(F.count("*").alias("arrests"))
-    )
-    return per_cell.join(location_cells(locations), CELL).select("location_id", *keys, "arrests")
+def count_per_cell(arrests: DataFrame, *keys: str | Column) -> DataFrame:
+    """Usable ``arrests`` per cell and further columns or expressions of ``usable_arrests``."""
+    return usable_arrests(arrests).groupBy(*CELL, *keys).agg(F.count("*").alias("arrests"))
 
 
-def place_arrests(arrests: DataFrame, locations: DataFrame) -> DataFrame:
-    """Usable ``arrests`` per score key and description; the location is null where unmapped.
+def tally_arrests(arrests: DataFrame, locations: DataFrame) -> DataFrame:
+    """Usable ``arrests`` per cell, day, code and description, and whether the cell is ``mapped``.
 
-    The result is computed once, as scores, descriptions and reports all start from it.
+    The tally is computed once, as scores, descriptions and reports all start from it.
     """
     # Cutting a text keeps its place in code point order, so it can be done before the shuffle.
     description = F.substring("ofns_desc", 1, DESCRIPTION_LIMIT).alias("crime_description")
-    per_cell = (
-        usable_arrests(arrests).groupBy(*_CELL_KEY, description).agg(F.count("*").alias("arrests"))
-    )
-    return materialize(per_cell.join(location_cells(locations), CELL, "left").drop(*CELL))
+    counts = count_per_cell(arrests, "event_time", "crime_ky_cd", description)
+    return materialize(counts.join(mapped_cells(locations), CELL, "left").fillna(False, "mapped"))
 
 
-def daily_scores(placed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The rows of the arrest score table, from ``place_arrests``; see ``describe``."""
-    scores = _matched(placed).groupBy(*SCORE_KEY).agg(F.sum("arrests").alias("score"))
-    return describe(scores, placed, stored).select(*SCORE_COLUMNS)
+def daily_scores(
+    tally: DataFrame, locations: DataFrame, stored: DataFrame | None = None
+) -> DataFrame:
+    """The rows of the arrest score table; for ``stored`` see ``describe``."""
+    scores = tally.where("mapped").groupBy(*_CELL_KEY).agg(F.sum("arrests").alias("score"))
+    return on_locations(describe(scores, tally, stored), locations).select(*SCORE_COLUMNS)
 
 
-def describe(scores: DataFrame, placed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Add one description per code: the one it has in ``stored``, else one from ``placed``.
+def describe(scores: DataFrame, tally: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Add one description per code: the one it has in ``stored``, else one of its mapped arrests.
 
     Of several spellings the smallest is taken, so that the order of the rows does not matter.
     """
-    texts = _descriptions(_matched(placed))
+    texts = _descriptions(tally.where("mapped"))
     if stored is not None:
         known = _descriptions(stored)
         texts = known.union(texts.join(known, "crime_ky_cd", "left_anti"))
@@ -96,8 +92,12 @@ def score_changes(added: DataFrame, removed: DataFrame, locations: DataFrame) ->
         usable_arrests(arrests).select(*_CELL_KEY, F.lit(sign).alias("score"))
         for arrests, sign in [(added, 1), (removed, -1)]
     ]
-    changed = side_by_side(_CELL_KEY, *signed).where(F.col("score") != 0)
-    return changed.join(location_cells(locations), CELL).select(*SCORE_KEY, "score")
+    return on_locations(side_by_side(_CELL_KEY, *signed).where(F.col("score") != 0), locations)
+
+
+def affected_cell_days(corrections: Corrections) -> Lookup:
+    """The cells and days in which any version of an updated arrest has been."""
+    return Lookup.of(usable_arrests(corrections.all_versions()).select(*_CELL_DAY).distinct())
 
 
 def recount(
@@ -108,40 +108,27 @@ def recount(
     Returns the keys that differ, with ``old_score``, ``new_score`` and ``action``. New scores are
     counted afresh rather than added on, so changes that were already applied are not found again.
     """
-    cells = location_cells(locations)
     new = (
         cell_days.attach(usable_arrests(current), _CELL_DAY, "left_semi")
         .groupBy(*_CELL_KEY)
         .agg(F.count("*").alias("new_score"))
-        .join(cells, CELL)
     )
-    location_days = cell_days.table.join(cells, CELL)
+    location_days = on_locations(cell_days.table, locations)
     old = stored.join(location_days, ["location_id", "event_time"], "left_semi")
     both = side_by_side(
         SCORE_KEY,
         old.select(*SCORE_KEY, F.col("score").alias("old_score")),
-        new.select(*SCORE_KEY, "new_score"),
+        on_locations(new, locations),
     )
     old_score, new_score = F.col("old_score"), F.col("new_score")
     action = F.when(old_score == 0, "insert").when(new_score == 0, "delete").otherwise("update")
     return both.where(old_score != new_score).withColumn("action", action)
 
 
-def affected_cell_days(arrests: DataFrame, updates: DataFrame) -> Lookup:
-    """The cells and days in which any version of an updated arrest has been."""
-    replaced = updated_keys(updates).attach(arrests, ["arrest_key"], "left_semi")
-    versions = replaced.unionByName(updates.select(*arrests.columns))
-    return Lookup.of(usable_arrests(versions).select(*_CELL_DAY).distinct())
-
-
 def apply_recount(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Stored scores after the inserts, updates and deletes of described ``changes``."""
     kept = changes.where(F.col("new_score") > 0).withColumnRenamed("new_score", "score")
-    return without_keys(stored, changes, SCORE_KEY).unionByName(kept.select(SCORE_COLUMNS))
-
-
-def _matched(placed: DataFrame) -> DataFrame:
-    return placed.where(F.col("location_id").isNotNull())
+    return without_keys(stored, changes, SCORE_KEY).unionByName(kept.select(*SCORE_COLUMNS))
 
 
 def _descriptions(described: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from curbscore.functions import times
 from curbscore.functions.usage import is_short_trip
 from curbscore.operators.communities import find_communities
 from curbscore.operators.graph import pagerank
-from curbscore.operators.ordering import weighted_median
+from curbscore.operators.ordering import running_totals, weighted_median
 from curbscore.operators.tallies import side_by_side
 from curbscore.scratch import materialize
 
@@ -52,9 +52,8 @@ def flows(trips: DataFrame) -> DataFrame:
     back = routes.selectExpr(
         "destination_id AS origin_id", "origin_id AS destination_id", "short_trips AS return_trips"
     )
-    durations = histogram.where(F.col("seconds").isNotNull())
-    ten_minutes = F.floor(F.col("seconds") / 600)
-    medians = weighted_median(durations, "seconds", "trips", _ROUTE, chunk=ten_minutes)
+    durations = histogram.where(F.col("seconds").isNotNull()).select(*_ROUTE, "seconds", "trips")
+    medians = weighted_median(durations, "seconds", "trips", _ROUTE)
     return (
         routes.where(F.col("short_trips") > 0)
         .join(back, _ROUTE, "left")
@@ -79,30 +78,24 @@ def hourly_net_flow(trips: DataFrame) -> DataFrame:
 def peak_concurrency(trips: DataFrame) -> DataFrame:
     """The most short trips from each zone under way at once, and when that first happened.
 
-    Rides are cut at every full hour. An hour can then be swept without knowing the one before, so
-    the busiest zone is spread over as many tasks as it has hours.
+    Starts and ends are netted per instant, so one ride can end as the next begins, and summed up
+    in time order.
     """
-    hour, next_hour = F.col("hour"), F.col("hour") + times.hours(1)
-    changes = [
-        F.struct(F.greatest("pickup", hour).alias("time"), F.lit(1).alias("change")),
-        F.struct(F.least("dropoff", next_hour).alias("time"), F.lit(-1).alias("change")),
-    ]
-    sweep = Window.partitionBy("location_id", "hour").orderBy("time")
-    return (
+    changes = (
         plausible_short_rides(trips)
-        .withColumn("first_hour", times.slot_start(F.col("pickup"), 60))
-        .withColumn("hour", F.explode(F.sequence("first_hour", "dropoff", times.hours(1))))
-        .select("origin_id", "pickup", "hour", F.inline(F.array(*changes)))
-        .groupBy(F.col("origin_id").alias("location_id"), "hour", "time")
-        .agg(F.sum("change").alias("change"), F.expr("count_if(time = pickup) AS trips"))
-        .withColumn("under_way", F.sum("change").over(sweep))
-        .groupBy("location_id", "under_way")
-        .agg(F.sum("trips").alias("trips"), F.min("time").alias("time"))
+        .selectExpr(
+            "origin_id AS location_id", "stack(2, pickup, 1, dropoff, -1) AS (time, change)"
+        )
+        .groupBy("location_id", "time")
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("trips"))
+    )
+    return (
+        running_totals(changes, {"under_way": "change"}, ["location_id"], ["time"])
         .groupBy("location_id")
         .agg(
             F.sum("trips").alias("trips"),
             F.max("under_way").alias("peak"),
-            F.max_by("time", "under_way").alias("peak_time"),
+            F.min_by("time", F.struct(-F.col("under_way"), "time")).alias("peak_time"),
         )
     )
 

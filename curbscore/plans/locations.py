@@ -28,6 +28,16 @@ def location_cells(locations: DataFrame) -> DataFrame:
     return with_cell(location_points(locations)).select("location_id", *CELL)
 
 
+def mapped_cells(locations: DataFrame) -> DataFrame:
+    """Each cell that has a location, once, with a ``mapped`` flag to show in a left join."""
+    return location_cells(locations).select(*CELL).distinct().withColumn("mapped", F.lit(True))
+
+
+def on_locations(per_cell: DataFrame, locations: DataFrame) -> DataFrame:
+    """Aggregated rows with each ``location_id`` of their cell in place of the cell."""
+    return location_cells(locations).join(per_cell, CELL).drop(*CELL)
+
+
 def as_locations(points: DataFrame) -> DataFrame:
     """Rows with an id, a detail and coordinates, in the layout of the location table."""
     geometry = make_point(F.col("longitude"), F.col("latitude"))
@@ -78,7 +88,7 @@ def unmapped_cells(arrests: DataFrame, locations: DataFrame) -> DataFrame:
         with_cell(arrests)
         .groupBy(*CELL)
         .agg(*[F.min(axis).alias(axis) for axis in POINT], F.count("*").alias("arrests"))
-        .join(location_cells(locations).select(*CELL).distinct(), CELL, "left_anti")
+        .join(mapped_cells(locations), CELL, "left_anti")
     )
 
 

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbscore.functions.geo import CELL
 from curbscore.operators.joins import lookup_join
 from curbscore.operators.ordering import top_per_group
 from curbscore.operators.tallies import with_share
-from curbscore.plans.arrest_scores import arrests_by
+from curbscore.plans.arrest_scores import count_per_cell
+from curbscore.plans.locations import on_locations
 
 
 def code_lookup(arrests: DataFrame) -> DataFrame:
@@ -48,7 +50,7 @@ def propose_classes(arrests: DataFrame) -> DataFrame:
 
 def offence_mix(arrests: DataFrame, locations: DataFrame, classes: int = 3) -> DataFrame:
     """Each location's most frequent offence classes and their share of all its arrests."""
-    counts = arrests_by(arrests, locations, crime_ky_cd=F.col("ky_cd"))
-    coded = with_share(counts, "arrests", ["location_id"]).where(F.col("crime_ky_cd").isNotNull())
-    top = top_per_group(coded, ["location_id"], [F.desc("arrests"), F.col("crime_ky_cd")], classes)
-    return top.select("location_id", "position", "crime_ky_cd", "arrests", "share")
+    shares = with_share(count_per_cell(arrests, "crime_ky_cd"), "arrests", CELL)
+    coded = shares.where(F.col("crime_ky_cd").isNotNull())
+    top = top_per_group(coded, CELL, [F.desc("arrests"), F.col("crime_ky_cd")], classes)
+    return on_locations(top.select(*CELL, "position", "crime_ky_cd", "arrests", "share"), locations)

@@ -5,13 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbscore.functions import times
-from curbscore.functions.geo import CELL, POINT, on_earth
+from curbscore.functions.geo import CELL, POINT, cell_columns, on_earth
 from curbscore.operators.joins import lookup_join
 from curbscore.operators.ordering import number_rows
 from curbscore.operators.proximity import SiteIndex
-from curbscore.plans.arrest_scores import arrests_by
-from curbscore.plans.locations import location_cells, location_points, with_cell
+from curbscore.plans.arrest_scores import count_per_cell
+from curbscore.plans.locations import (
+    location_cells,
+    location_points,
+    mapped_cells,
+    on_locations,
+    with_cell,
+)
 from curbscore.scratch import materialize
 
 
@@ -40,9 +45,8 @@ def arrests_nearby(locations: DataFrame, arrests: DataFrame, radius_m: float = 1
 
 def snap_unmapped(arrests: DataFrame, locations: DataFrame, radius_m: float = 50) -> DataFrame:
     """Each arrest in a cell without a location, with the nearest location in range, if any."""
-    mapped_cells = location_cells(locations).select(*CELL).distinct()
     unmapped = materialize(
-        lookup_join(with_cell(arrests), mapped_cells, CELL, "left_anti")
+        lookup_join(with_cell(arrests), mapped_cells(locations), CELL, "left_anti")
         .select("arrest_key", *POINT)
         .distinct()
     )
@@ -61,9 +65,9 @@ def recent_risk(
     """
     age = F.datediff(F.lit(scoring_date.isoformat()).cast("date"), "day")
     history = (
-        arrests_by(arrests, locations, age=age)
+        count_per_cell(arrests, age.alias("age"))
         .where(F.col("age") >= 1)
-        .groupBy("location_id")
+        .groupBy(*CELL)
         .agg(
             F.sum("arrests").alias("arrests"),
             F.sum(F.col("arrests") * F.pow(0.5, F.col("age") / half_life_days)).alias("risk"),
@@ -71,26 +75,27 @@ def recent_risk(
         )
     )
     known = [F.when(on_earth(), F.zeroifnull(name)).alias(name) for name in ["arrests", "risk"]]
-    scored = location_points(locations).join(history, "location_id", "left")
-    return scored.select("location_id", *known, "quiet_days")
+    places = location_points(locations).withColumns(cell_columns())
+    return lookup_join(places, history, CELL, "left").select("location_id", *known, "quiet_days")
 
 
 def arrest_trend(arrests: DataFrame, locations: DataFrame) -> DataFrame:
     """Per location and year: arrests, their change on the year before and the longest lull."""
-    of_location = Window.partitionBy("location_id")
-    year_before = F.sum("arrests").over(of_location.orderBy("year").rangeBetween(-1, -1))
-    return (
-        arrests_by(arrests, locations, day=F.col("day"))
-        .withColumn("gap", F.datediff("day", F.lag("day").over(of_location.orderBy("day"))))
-        .groupBy("location_id", F.year("day").alias("year"))
+    of_cell = Window.partitionBy(*CELL)
+    year_before = F.sum("arrests").over(of_cell.orderBy("year").rangeBetween(-1, -1))
+    years = (
+        count_per_cell(arrests, "day")
+        .withColumn("gap", F.datediff("day", F.lag("day").over(of_cell.orderBy("day"))))
+        .groupBy(*CELL, F.year("day").alias("year"))
         .agg(
             F.sum("arrests").alias("arrests"),
             F.count("*").cast("int").alias("arrest_days"),
             F.max("gap").alias("longest_gap"),
         )
         .withColumn("change", F.col("arrests") - F.coalesce(year_before, F.lit(0)))
-        .select("location_id", "year", "arrests", "change", "arrest_days", "longest_gap")
+        .select(*CELL, "year", "arrests", "change", "arrest_days", "longest_gap")
     )
+    return on_locations(years, locations)
 
 
 def arrest_odds(
@@ -102,19 +107,18 @@ def arrest_odds(
     how those vary over the city is learned from all locations, and pulls thin histories toward the
     average. Everything is learned from whole-number sums, so it repeats exactly.
     """
-    target = times.month_start(F.lit(month.isoformat()))
-    months_ago = F.months_between(target, times.month_start(F.col("day"))).cast("int")
+    months_ago = (month.year - F.year("day")) * 12 + month.month - F.month("day")
     active = materialize(
-        arrests_by(arrests, locations, months_ago=months_ago)
+        count_per_cell(arrests, months_ago.alias("months_ago"))
         .where(F.col("months_ago").between(0, look_back_months))
         .drop("arrests")
     )
     past = F.col("months_ago") > 0
-    history = materialize(
-        location_cells(locations)
-        .join(active, "location_id", "left")
-        .groupBy("location_id")
-        .agg((F.count_if(~past) > 0).alias("had_arrest"), F.count_if(past).alias("hits"))
+    per_cell = active.groupBy(*CELL).agg(
+        F.bool_or(~past).alias("had_arrest"), F.count_if(past).alias("hits")
+    )
+    history = lookup_join(location_cells(locations), per_cell, CELL, "left").fillna(
+        {"had_arrest": False, "hits": 0}
     )
     months = active.where(past).select("months_ago").distinct().count()
     prior_hits, prior_months = _beta_prior(history, months)

@@ -142,12 +142,13 @@ def full_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_database_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals read back after publishing both score tables to an embedded database.
 
-    Only a local session can reach that database. On a cluster, run ``publish_scores`` instead.
+    Only a local session can reach that database. On a cluster, run the ``publish`` jobs instead.
     """
     data = DataFolder(spark, data_dir)
     with embedded_database(spark) as database:
         publish.publish_locations(spark, data.locations_path, database)
-        publish.publish_scores(spark, data.arrests_path, data.trips_path, database)
+        publish.publish_arrest_scores(spark, data.arrests_path, database)
+        publish.publish_trip_scores(spark, data.trips_path, database)
         return materialize(publish.reconcile(spark, database))
 
 

@@ -15,7 +15,7 @@ from curbscore.operators.joins import Lookup
 from curbscore.operators.tallies import side_by_side
 from curbscore.plans.arrest_history import latest_versions
 from curbscore.plans.arrest_scores import SCORE_KEY, score_changes
-from curbscore.plans.locations import location_cells, with_cell
+from curbscore.plans.locations import mapped_cells, with_cell
 from curbscore.scratch import materialize
 from curbscore.sources import schemas
 from curbscore.sources.table import TableSpec
@@ -87,7 +87,7 @@ def watch_unmapped_cells(
 ) -> Report:
     """Keep a row for each cell without a location that any version of an arrest has named."""
     locations = stored_locations(spark, output, locations_path)
-    mapped = Lookup.of(location_cells(locations).select(*CELL).distinct())
+    mapped = Lookup.of(mapped_cells(locations))
     cells, seen = LIVE_UNMAPPED_CELLS.open(spark, output), UNMAPPED_ARRESTS.open(spark, output)
 
     def apply(batch: Batch) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from curbscore.jobs import full_run, incidents, locations, raw_files, tables, trips
 from curbscore.jobs.accounting import read_quarantine
 from curbscore.plans import arrest_scores
-from curbscore.plans.arrest_history import corrected_arrests
+from curbscore.plans.arrest_history import Corrections
 from curbscore.plans.locations import unmapped_cells
 from curbscore.plans.trip_scores import SCORE_COLUMNS, hourly_scores
 from curbscore.queries import sql_statements
@@ -190,8 +190,9 @@ def test_refresh_equals_rescoring_also_as_the_updates_grow(spark, data, output,
         for updates in (early_path, data.updates_path, data.updates_path)
     ]
     assert all(reports[1].values()) and not any(reports[2].values())
-    current = corrected_arrests(data.arrests(), data.updates())
-    rescored = arrest_scores.daily_scores(arrest_scores.place_arrests(current, data.locations()))
+    current = Corrections(data.arrests(), data.updates()).current()
+    tally = arrest_scores.tally_arrests(current, data.locations())
+    rescored = arrest_scores.daily_scores(tally, data.locations())
     refreshed = stored(tables.ARREST_SCORES)
     counts = [*arrest_scores.SCORE_KEY, "score"]
     assert rows_of(refreshed.select(counts)) == rows_of(rescored.select(counts))

@@ -44,11 +44,17 @@ def test_null_keys_match_when_asked(spark):
     assert rows_of(without_keys(rows, stored, ["a", "b"])) == [(1, 0)]
 
 
-def test_numbering_has_no_gaps_across_ranges(spark):
-    keys = random.Random(1).sample(range(-(10**6), 10**6), 3000)
+@pytest.fixture
+def many_chunks(spark):
+    """Keep Spark from gathering a small input into a single partition."""
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        rows = frame(spark, "key int", [(key,) for key in keys])
-        numbered = ordering.number_rows(rows, ["key"], "n", start=2**40)
+        yield
+
+
+def test_numbering_has_no_gaps_across_chunks(spark, many_chunks):
+    keys = random.Random(1).sample(range(-(10**6), 10**6), 3000)
+    rows = frame(spark, "key int", [(key,) for key in keys])
+    numbered = ordering.number_rows(rows, ["key"], "n", start=2**40)
     assert rows_of(numbered) == [(key, n) for n, key in enumerate(sorted(keys), 2**40)]
 
 
@@ -60,12 +66,22 @@ def test_ranks_share_ties_and_span_chunks(spark):
     assert rows_of(ranked) == sorted(expected)
 
 
-def test_weighted_median_is_exact(spark):
+def test_running_totals_carry_over_between_chunks(spark, many_chunks):
+    draw = random.Random(7)
+    rows = [(draw.choice([0, 0, 0, 1, 2]), i, draw.choice([None, -1, 5])) for i in range(400)]
+    totals = ordering.running_totals(
+        frame(spark, "g int, i int, n int", rows), {"so_far": "n"}, ["g"], ["i"]
+    )
+    expected = [(g, i, sum(n or 0 for h, j, n in rows if h == g and j <= i)) for g, i, _ in rows]
+    assert rows_of(totals.select("g", "i", "so_far")) == sorted(expected)
+
+
+def test_weighted_median_is_exact(spark, many_chunks):
     draw = random.Random(3)
     groups = {g: [float(draw.randint(0, 50)) for _ in range(g)] for g in range(1, 30)}
     counts = [(g, v, n) for g, values in groups.items() for v, n in Counter(values).items()]
     histogram = frame(spark, "g int, value double, n bigint", counts)
-    medians = ordering.weighted_median(histogram, "value", "n", ["g"], F.floor(F.col("value") / 8))
+    medians = ordering.weighted_median(histogram, "value", "n", ["g"])
     assert rows_of(medians) == [(g, statistics.median(values)) for g, values in groups.items()]
 
 

@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from curbscore.plans import arrest_history, arrest_scores, trip_scores
+from curbscore.plans.locations import on_locations
 from curbscore.queries.data_folder import DataFolder
 from tests.support import settings
 
@@ -39,7 +40,7 @@ def test_trip_scores_read_six_columns_and_push_the_cutoff_down(data, plan_of):
 
 
 def test_arrests_are_counted_before_the_join_and_dates_parsed_once(data, plan_of):
-    plan = plan_of(arrest_scores.arrests_by(data.arrests(), data.locations()))
+    plan = plan_of(on_locations(arrest_scores.count_per_cell(data.arrests()), data.locations()))
     assert plan.index("Join") < plan.index("HashAggregate")
     assert plan.count("RLIKE") == 1
 
