@@ -24,11 +24,11 @@ def run_all(
     trips_path: str,
     output: str,
     stage: str | None = None,
-    run_id: str = "initial",
 ) -> Report:
     """Load locations, arrest_scores and trip_scores in turn, or only the named ``stage``.
 
-    A finished stage leaves its report under ``run_id`` and is skipped when that run is restarted.
+    A finished stage leaves its report in ``output`` and is skipped on a restart. Other inputs need
+    another output folder, since they would give the same location ids to other points.
     """
     stages = {
         "locations": partial(load_locations, spark, zones_path, points_path, output),
@@ -38,9 +38,10 @@ def run_all(
     if stage is not None and stage not in stages:
         raise ValueError(f"unknown stage {stage!r}; choose from {list(stages)}")
     files = FileSystem(spark, output)
-    receipts = {name: f"{output}/_runs/{run_id}/{name}.json" for name in stages}
+    _claim(files, f"{output}/_run/inputs.json", [zones_path, points_path, arrests_path, trips_path])
+    receipts = {name: f"{output}/_run/{name}.json" for name in stages}
     if stage == "arrest_scores" and not files.exists(receipts["locations"]):
-        raise RuntimeError(f"run {run_id!r} must finish its locations before it scores arrests")
+        raise RuntimeError("the locations stage must finish before arrests are scored")
     chosen = [stage] if stage else list(stages)
     unfinished = [name for name in chosen if not files.exists(receipts[name])]
     for name in unfinished:
@@ -48,6 +49,14 @@ def run_all(
     return {"stages_run": len(unfinished), "stages_skipped": len(chosen) - len(unfinished)}
 
 
+def _claim(files: FileSystem, record: str, inputs: list[str]) -> None:
+    """Record a run's inputs when it first starts, and refuse to resume it with any others."""
+    if not files.exists(record):
+        files.create_text(record, json.dumps(inputs))
+    elif (recorded := json.loads(files.read_text(record))) != inputs:
+        raise ValueError(f"this output folder belongs to a run over {recorded}; choose a new one")
+
+
 def reconcile(spark: SparkSession, output: str) -> DataFrame:
     """What each location id amounts to in the three tables of a run."""
     locations, arrests, trips = (

@@ -1,4 +1,8 @@
-"""The tables that batch jobs write under their output folder."""
+"""The tables that batch jobs write under their output folder.
+
+Scores that are mostly appended to are partitioned by year. Tables that every delivery rewrites, or
+that are read a month at a time, are partitioned by month.
+"""
 
 from curbscore.functions.numbers import TOTAL_TYPE
 from curbscore.operators.constraints import max_length, not_null, unique
@@ -8,6 +12,10 @@ from curbscore.sources import schemas
 from curbscore.sources.table import TableSpec
 
 
+def by_year(column: str) -> dict[str, str]:
+    return {"year": f"year(date({column}))"}
+
+
 def by_month(column: str) -> dict[str, str]:
     return {"month": f"trunc(date({column}), 'month')"}
 
@@ -48,7 +56,7 @@ TRIP_SCORES = TableSpec(
     "trip_scores",
     TRIP_SCORE_SCHEMA,
     key=trip_scores.SCORE_KEY,
-    partitioning=by_month("event_time"),
+    partitioning=by_year("event_time"),
     rules=[unique(*trip_scores.SCORE_KEY)],
 )
 
@@ -62,7 +70,7 @@ FIRST_TRIP_SCORES = TableSpec(
     "first_trip_scores",
     f"{TRIP_SCORE_SCHEMA}, file_month date",
     key=trip_scores.SCORE_KEY,
-    partitioning=by_month("event_time"),
+    partitioning=by_year("event_time"),
 )
 REFUSED_TRIP_SCORES = TableSpec("refused_trip_scores", FIRST_TRIP_SCORES.schema)
 
@@ -70,7 +78,7 @@ ARREST_SCORES = TableSpec(
     "arrest_scores",
     f"{ARREST_KEY_SCHEMA}, crime_description string, score bigint",
     key=arrest_scores.SCORE_KEY,
-    partitioning={"year": "year(date(event_time))"},
+    partitioning=by_year("event_time"),
     rules=[unique(*arrest_scores.SCORE_KEY), max_length("crime_description", DESCRIPTION_LIMIT)],
 )
 

@@ -17,16 +17,16 @@ _TRAIL = [f"visits_{step}" for step in range(_STEPS_PER_JOB + 1)]
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component`` to rows with a ``node``: the id of some node, the same for all it reaches.
 
-    Each pass contracts every node into its neighbour of lowest hash. The graph shrinks by a
+    Each pass merges every node into its neighbour of lowest hash. The graph shrinks by a
     constant factor on average, so even a long chain takes only logarithmically many passes.
     """
     labelled = nodes.withColumn("component", F.col("node"))
     links, seed = materialize(_undirected(edges)), 0
     while not links.isEmpty():
         leaders = Lookup.of(_lowest_neighbours(links, seed))
-        contracted = _follow(_follow(links, leaders, "source"), leaders, "target")
+        merged = _follow(_follow(links, leaders, "source"), leaders, "target")
         labelled = _follow(labelled, leaders, "component")
-        links, seed = materialize(_undirected(contracted)), seed + 1
+        links, seed = materialize(_undirected(merged)), seed + 1
     return labelled
 
 

@@ -77,7 +77,8 @@ def _read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
     A file with another header fails the read: such files are for the raw-line jobs.
     """
-    text = spark.read.csv(path, header=True, enforceSchema=False, escape='"')
+    matches = FileSystem(spark, path).glob(path)
+    text = spark.read.csv(matches or path, header=True, enforceSchema=False, escape='"')
     declared = StructType.fromDDL(schema)
     absent = set(declared.names) - {name.lower() for name in text.columns}
     if missing := absent - _OPTIONAL_CSV_COLUMNS:

@@ -20,7 +20,7 @@ CLEAN_TRIPS = TableSpec("clean_trips", schemas.TRIPS, partitioning=by_month("tpe
 
 
 def route() -> Column:
-    """incomplete, late, future or on_time; judged by the file's month, which no clock can skew."""
+    """A trip's route, decided by its file's month, which no wrong clock can move."""
     pickup, month = F.col("tpep_pickup_datetime"), F.col("file_month")
     return (
         F.when(~is_complete(), "incomplete")

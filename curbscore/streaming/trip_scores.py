@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from curbscore.functions import times
 from curbscore.functions.usage import is_complete, required_fields
 from curbscore.jobs.accounting import Report, job
-from curbscore.jobs.tables import TRIP_TOTAL_SCHEMA, by_month
+from curbscore.jobs.tables import TRIP_TOTAL_SCHEMA, by_month, by_year
 from curbscore.operators.ordering import top_per_group
 from curbscore.operators.tallies import side_by_side
 from curbscore.plans import trip_scores as plans
@@ -32,7 +32,7 @@ LEADERBOARD = TableSpec(
     "leaderboard",
     "window_end timestamp_ntz, position int, location_id bigint, score bigint",
     key=["window_end"],
-    partitioning={"year": "year(date(window_end))"},
+    partitioning=by_year("window_end"),
 )
 CLOSED_HOURS = "closed_hours"
 

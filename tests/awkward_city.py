@@ -57,8 +57,8 @@ def write(folder: Path, rows_by_table: dict[str, list]) -> str:
     return str(folder)
 
 
-def tables() -> dict[str, list]:
-    draw = random.Random(7)
+def tables(seed: int = 7) -> dict[str, list]:
+    draw = random.Random(seed)
     return {
         "taxi_trips": _trips(draw),
         "trip_lines": _trip_lines(),

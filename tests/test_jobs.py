@@ -245,6 +245,8 @@ def test_full_run_skips_finished_stages(spark, data, awkward_dir, output, stoppi
         run()
     assert run() == {"stages_run": 2, "stages_skipped": 1}
     assert run() == {"stages_run": 0, "stages_skipped": 3}
+    with pytest.raises(ValueError, match="belongs to a run"):
+        full_run.run_all(spark, *reversed(paths), output)
     expected = sql_statements()["full_scoring_run"]
     assert_matches_sql(full_run.reconcile(spark, output), connect(awkward_dir), expected)
 
