@@ -16,6 +16,10 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def epoch() -> Column:
+    return wall_clock(datetime(1970, 1, 1))
+
+
 def minutes(count: int | Column) -> Column:
     """An interval to add to a time or to compare with a difference of times."""
     return F.lit(count).cast("interval minute")

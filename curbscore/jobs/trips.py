@@ -9,6 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbscore.functions.times import wall_clock
 from curbscore.jobs import tables
 from curbscore.jobs.accounting import Report, job
 from curbscore.plans import trip_scores as plans
@@ -24,17 +25,26 @@ def load_trip_scores(
     spark: SparkSession, trips_path: str, output: str, cutoff: datetime | None = None
 ) -> Report:
     """Append the hourly scores of all trips, or of the hours before ``cutoff``, to the table."""
-    trips = inputs.read_trips(spark, trips_path)
-    report = append_trip_scores(plans.hourly_scores(trips, cutoff=cutoff), output)
-    return report | {"trips_dropped": trips.count() - report["trips_scored"]}
-
-
-def append_trip_scores(scores: DataFrame, output: str) -> Report:
-    """Append the hours that the trip score table does not have yet."""
-    scores = materialize(scores)
-    added = tables.TRIP_SCORES.open(scores.sparkSession, output).append_new(scores).count()
-    hours, trips = scores.agg(F.count("*"), F.sum("count")).first()
-    return {"trips_scored": trips or 0, "rows_added": added, "rows_already_stored": hours - added}
+    return append_trip_scores(inputs.read_trips(spark, trips_path), output, cutoff)
+
+
+def append_trip_scores(trips: DataFrame, output: str, cutoff: datetime | None = None) -> Report:
+    """Score ``trips`` in one pass, and append the hours that the table does not have yet."""
+    tally = materialize(plans.hourly_scores_and_drops(trips))
+    wanted = F.col("location_id").isNotNull()
+    if cutoff is not None:
+        wanted &= F.col("event_time") < wall_clock(cutoff)
+    table = tables.TRIP_SCORES.open(trips.sparkSession, output)
+    added = table.append_new(tally.where(wanted)).count()
+    hours, scored, dropped = tally.agg(
+        F.count_if(wanted), *[F.sum(F.when(side, F.col("count"))) for side in (wanted, ~wanted)]
+    ).first()
+    return {
+        "trips_scored": scored or 0,
+        "trips_dropped": dropped or 0,
+        "rows_added": added,
+        "rows_already_stored": hours - added,
+    }
 
 
 @job

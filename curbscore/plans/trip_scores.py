@@ -34,13 +34,7 @@ class Hour(Enum):
 
 def complete_trips(trips: DataFrame, rule: UsageRule = STANDARD_RULE) -> DataFrame:
     """The trips that can be scored, with their ``location_id``, ``pickup`` and ``points``."""
-    return trips.where(is_complete()).withColumns(
-        {
-            "location_id": F.col("pulocationid"),
-            "pickup": F.col("tpep_pickup_datetime"),
-            "points": rule.points(),
-        }
-    )
+    return _with_points(trips.where(is_complete()), rule)
 
 
 def usage_by(trips: DataFrame, **periods: Column) -> DataFrame:
@@ -76,8 +70,7 @@ def hourly_points(trips: DataFrame, hour: Hour = Hour.NEAREST) -> DataFrame:
 
 def hourly_totals(trips: DataFrame, hour: Hour = Hour.NEAREST, by: Sequence[str] = ()) -> DataFrame:
     """Totals per location and hour, kept apart by the trip columns in ``by``."""
-    sums = {f"{stem}_total": total_of(column) for stem, column in _MEASURES.items()}
-    return per_hour(complete_trips(trips), {**_count_and_score(), **sums}, hour, by)
+    return per_hour(complete_trips(trips), _all_totals(), hour, by)
 
 
 def add_totals(stored: DataFrame, more: DataFrame, counters: Sequence[str] = ()) -> DataFrame:
@@ -115,6 +108,20 @@ def hourly_scores(
     return hourly_scores(early, hour).where(F.col("event_time") < limit)
 
 
+def hourly_scores_and_drops(trips: DataFrame) -> DataFrame:
+    """``hourly_scores``, plus a row with no location whose ``count`` is the incomplete trips.
+
+    This lets a job account for every trip while reading each only once.
+    """
+    blank = dict.fromkeys(_MEASURES.values(), 0) | {"tpep_pickup_datetime": times.epoch()}
+    fields = [
+        F.when(F.col("complete"), F.col(name)).otherwise(blank.get(name)).alias(name)
+        for name in required_fields()
+    ]
+    scored = _with_points(trips.withColumn("complete", is_complete()).select(*fields))
+    return with_means(per_hour(scored, _all_totals())).select(*SCORE_COLUMNS)
+
+
 def zero_distance_scores(trips: DataFrame) -> DataFrame:
     """Hourly scores if a distance of zero counts as short, and how many trips that concerns."""
     scored = complete_trips(trips, UsageRule(zero_is_short=True))
@@ -153,5 +160,20 @@ def preview(trips: DataFrame, rows: int = 20) -> DataFrame:
     return trips.select(*required_fields(), event_time.alias("event_time")).limit(rows)
 
 
+def _with_points(trips: DataFrame, rule: UsageRule = STANDARD_RULE) -> DataFrame:
+    return trips.withColumns(
+        {
+            "location_id": F.col("pulocationid"),
+            "pickup": F.col("tpep_pickup_datetime"),
+            "points": rule.points(),
+        }
+    )
+
+
+def _all_totals() -> dict[str, Column]:
+    sums = {f"{stem}_total": total_of(column) for stem, column in _MEASURES.items()}
+    return _count_and_score() | sums
+
+
 def _count_and_score() -> dict[str, Column]:
     return {"count": F.count("*"), "score": F.sum("points")}

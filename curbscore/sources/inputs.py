@@ -17,8 +17,11 @@ from curbscore.sources.filesystem import FileSystem
 from curbscore.sources.table import Table
 from curbscore.sources.text_files import read_text_lines
 
-# Columns that a publisher's CSV file may lack; they are then null.
-_OPTIONAL_CSV_COLUMNS = {"congestion_surcharge", "file_month"}
+# Columns that a publisher's CSV file may lack, and what stands in for them.
+_CSV_STAND_INS = {
+    "congestion_surcharge": "NULL",
+    "file_month": "regexp_substr(_metadata.file_name, '[0-9]{4}-[0-9]{2}')",
+}
 
 
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
@@ -81,7 +84,7 @@ def _read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     text = spark.read.csv(matches or path, header=True, enforceSchema=False, escape='"')
     declared = StructType.fromDDL(schema)
     absent = set(declared.names) - {name.lower() for name in text.columns}
-    if missing := absent - _OPTIONAL_CSV_COLUMNS:
+    if missing := absent - set(_CSV_STAND_INS):
         raise ValueError(f"{path} lacks the columns {sorted(missing)}")
-    padded = text.select("*", *[F.lit(None).alias(name) for name in absent])
+    padded = text.select("*", *[F.expr(_CSV_STAND_INS[name]).alias(name) for name in absent])
     return padded.select(*[F.col(c.name).try_cast(c.dataType).alias(c.name) for c in declared])

@@ -7,7 +7,7 @@ from curbscore.functions import times
 from curbscore.functions.usage import is_complete
 from curbscore.jobs.accounting import Report, job
 from curbscore.jobs.tables import by_month
-from curbscore.operators.joins import without_keys
+from curbscore.operators.joins import Lookup
 from curbscore.sources import schemas
 from curbscore.sources.table import TableSpec
 from curbscore.streaming.runner import CATCH_UP, Batch, Pace, read_stream, run, run_batches
@@ -52,13 +52,38 @@ def deduplicate_trips(
     Copies share their pickup time, so only the months that a batch touches are searched for them.
     """
     table = CLEAN_TRIPS.open(spark, output)
-    trips = read_stream(spark, trips_path, schemas.TRIPS, pace)
-    identity = [name for name in trips.columns if name != "file_month"]
 
     def apply(batch: Batch) -> None:
         if batch.is_new_to(table):
-            distinct = batch.rows.groupBy(*identity).agg(F.min("file_month").alias("file_month"))
             seen = table.read(table.touched_by(batch.rows))
-            table.append(without_keys(distinct, seen, identity), batch.mark)
+            if table.exists:
+                seen = _possible_copies(seen, batch.rows)
+            table.append(unseen_trips(batch.rows, seen), batch.mark)
 
+    trips = read_stream(spark, trips_path, schemas.TRIPS, pace)
     return run_batches(trips, apply, output, CLEAN_TRIPS.name, pace)
+
+
+def unseen_trips(arrived: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each distinct arrived trip that has not been seen, under the earliest file to bring it."""
+    both = arrived.withColumn("seen", F.lit(False)).union(seen.withColumn("seen", F.lit(True)))
+    return (
+        both.groupBy(*_identity(arrived))
+        .agg(F.min("file_month").alias("file_month"), F.bool_or("seen").alias("seen"))
+        .where(~F.col("seen"))
+        .drop("seen")
+    )
+
+
+def _possible_copies(seen: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Narrow ``seen`` down by fingerprint if few trips arrived, to spare shuffling whole months."""
+    fingerprint = F.xxhash64(*_identity(arrived)).alias("fingerprint")
+    wanted = Lookup.of(arrived.select(fingerprint))
+    if not wanted.is_small:
+        return seen
+    matching = wanted.attach(seen.select("*", fingerprint), ["fingerprint"], "left_semi")
+    return matching.select(seen.columns)
+
+
+def _identity(trips: DataFrame) -> list[str]:
+    return [name for name in trips.columns if name != "file_month"]

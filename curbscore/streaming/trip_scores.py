@@ -1,6 +1,5 @@
 """Streams that keep hourly scores and leaderboards current."""
 
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -107,7 +106,7 @@ def stream_closed_hours(
     arrive in the order of their months; a trip whose hour has been written is not counted.
     """
     # A watermark needs an instant, so wall-clock times pass through as if they were UTC.
-    epoch = times.wall_clock(datetime(1970, 1, 1))
+    epoch = times.epoch()
     instant = F.timestamp_seconds((F.col("pickup") - epoch).cast("decimal(18, 6)"))
     hour = F.window("instant", "1 hour", startTime=f"{Hour.NEAREST.value} minutes")
     event_time = epoch + F.unix_seconds("window.start").cast("interval second")

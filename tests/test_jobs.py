@@ -5,6 +5,7 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 
+import pyarrow.csv
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from curbscore.queries import sql_statements
 from curbscore.queries.data_folder import DataFolder
 from curbscore.sources import schemas
 from tests import awkward_city
-from tests.rows import accident, arrest, at, location, trip, write_parquet
+from tests.rows import accident, arrest, arrow_table, at, location, trip, write_parquet
 from tests.support import assert_matches_sql, assert_same_rows, connect, rows_of
 
 
@@ -154,6 +155,15 @@ def test_deliveries_merge_once_and_can_be_withdrawn(
     assert_scores_of(data.trips())
 
 
+def test_monthly_csv_files_are_deliveries_by_their_names(spark, output, stored, tmp_path):
+    for month in ("2017-03", "2017-04"):
+        rows = arrow_table(schemas.TRIP_FIELDS, [trip(), trip(vendorid=None)])
+        pyarrow.csv.write_csv(rows, tmp_path / f"trips {month}.csv")
+    report = trips.merge_deliveries(spark, f"{tmp_path}/trips*.csv", output)
+    assert report["deliveries_merged"] == 2
+    assert rows_of(stored(tables.MERGED_TRIP_SCORES).select("count", "files")) == [(2, 2)]
+
+
 def test_a_delivery_that_has_changed_cannot_be_withdrawn(spark, output, tmp_path):
     trips.merge_deliveries(
         spark, write_parquet(tmp_path / "a.parquet", schemas.TRIPS, [trip()]), output
