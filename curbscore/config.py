@@ -14,7 +14,13 @@ from pyspark.sql import SparkSession
 
 from curbscore.sources.database import DatabaseSettings
 
-_SESSION_DEFAULTS = {"spark.ui.enabled": "false"}
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Deliveries, micro-batches and iterations repeat the same plans; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 @dataclass(frozen=True)

@@ -3,8 +3,8 @@ from contextlib import contextmanager
 from itertools import count
 
 import pytest
-from pyspark.sql import SparkSession
 
+from curbscore.config import Config
 from curbscore.operators.joins import BROADCAST_LIMIT_SETTING, ROWS_PER_TASK_SETTING
 from curbscore.sources.filesystem import FileSystem
 from tests import awkward_city
@@ -13,18 +13,18 @@ from tests.support import settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+    local = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
+        # Tests run thousands of tiny jobs, which the JVM's quick compiler serves best.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Half an hour off UTC, with daylight saving: any use of the session's zone would show.
-        .config("spark.sql.session.timeZone", "America/St_Johns")
-        .getOrCreate()
-    )
+        "spark.sql.session.timeZone": "America/St_Johns",
+    }
+    session = Config(spark=local).session("tests")
     session.sparkContext.setLogLevel("OFF")
     return session
 
