@@ -14,7 +14,6 @@ from curbscore.jobs import tables
 from curbscore.jobs.accounting import Report, job
 from curbscore.plans import trip_scores as plans
 from curbscore.plans.suitability import daily_usage_and_arrests
-from curbscore.plans.trip_scores import SCORE_COLUMNS, SCORE_KEY
 from curbscore.scratch import materialize
 from curbscore.sources import inputs
 from curbscore.sources.table import Table
@@ -89,15 +88,14 @@ def append_deliveries(spark: SparkSession, trips_path: str, output: str) -> Repo
     table = tables.FIRST_TRIP_SCORES.open(spark, output)
     refused = tables.REFUSED_TRIP_SCORES.open(spark, output)
     pending = _pending_deliveries(trips, table)
-    scored = plans.with_means(_delivery_totals(trips, pending))
-    scores = materialize(scored.select(*SCORE_COLUMNS, "file_month"), "file_month")
+    offered = plans.with_means(_delivery_totals(trips, pending))
+    decided = materialize(plans.mark_refusals(offered, table.read()), "file_month")
     for month, size in pending.items():
-        offered = _of_deliveries(scores, [month])
-        stored = table.read(table.touched_by(offered))
-        # Refusals are committed first: afterwards they could not be told from the new rows.
+        rows = _of_deliveries(decided, [month])
+        # Refusals are committed first, as the second commit is what ends a delivery's turn.
         if month not in refused.marks:
-            refused.append(offered.join(stored, SCORE_KEY, "left_semi"), {month: size})
-        table.append(offered.join(stored, SCORE_KEY, "left_anti"), {month: size})
+            refused.append(rows.where(F.col("refused")), {month: size})
+        table.append(rows.where(~F.col("refused")), {month: size})
     return {"deliveries_appended": len(pending), "rows_refused_in_all": refused.read().count()}
 
 

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbscore.functions import times
@@ -147,6 +147,15 @@ def value_lists(trips: DataFrame) -> DataFrame:
     return gathered.withColumn("score", STANDARD_RULE.score_lists(*map(F.col, lists)))
 
 
+def mark_refusals(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Scores per ``file_month``, ``refused`` if their hour is stored or in an earlier file."""
+    earliest = F.min("file_month").over(Window.partitionBy(*SCORE_KEY))
+    taken = stored.select(*SCORE_KEY, F.lit(True).alias("taken"))
+    refused = F.col("taken").isNotNull() | (F.col("file_month") > earliest)
+    marked = offered.join(taken, SCORE_KEY, "left")
+    return marked.select(*SCORE_COLUMNS, "file_month", refused.alias("refused"))
+
+
 def withdrawal_outcome(scores: DataFrame, withdrawn_trips: DataFrame) -> DataFrame:
     """What ``scores`` now hold for each hour that the withdrawn trips had been part of."""
     left = hourly_points(withdrawn_trips).select(*SCORE_KEY).join(scores, SCORE_KEY, "left")

@@ -5,10 +5,9 @@ from itertools import count
 import pytest
 
 from curbscore.config import Config
-from curbscore.operators.joins import BROADCAST_LIMIT_SETTING, ROWS_PER_TASK_SETTING
 from curbscore.sources.filesystem import FileSystem
 from tests import awkward_city
-from tests.support import settings
+from tests.support import NOTHING_IS_SMALL, settings
 
 
 @pytest.fixture(scope="session")
@@ -51,13 +50,7 @@ def empty_dir(spark, tmp_path_factory):
 
 @pytest.fixture
 def nothing_is_small(spark):
-    """Make joins take the paths meant for large data: no broadcasts, and salt on repeated keys."""
-    limits = {
-        BROADCAST_LIMIT_SETTING: "-1",
-        ROWS_PER_TASK_SETTING: "5",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, limits):
+    with settings(spark, NOTHING_IS_SMALL):
         yield
 
 

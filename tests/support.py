@@ -7,6 +7,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from curbscore.operators.joins import BROADCAST_LIMIT_SETTING, ROWS_PER_TASK_SETTING
+
+# Makes joins take the paths meant for large data: no broadcasts, and salt on repeated keys.
+NOTHING_IS_SMALL = {
+    BROADCAST_LIMIT_SETTING: "-1",
+    ROWS_PER_TASK_SETTING: "5",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 INPUT_TABLES = (
     "taxi_trips",
     "trip_lines",

@@ -1,42 +1,57 @@
 """Every query that SQL can state is held to its statement, run by DuckDB on the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from curbscore.queries import catalog, sql_statements
-from tests.support import assert_matches_sql, connect
+from tests.support import NOTHING_IS_SMALL, assert_matches_sql, connect, settings
 
 QUERIES, STATEMENTS = catalog(), sql_statements()
 
 
+def assert_matches_statement(spark, folder, name):
+    assert_matches_sql(QUERIES[name](spark, folder), connect(folder), STATEMENTS[name])
+
+
+def assert_finds_nothing(spark, folder, name):
+    expected_rows = 19 if name == "trip_column_profile" else 0
+    assert len(QUERIES[name](spark, folder).collect()) == expected_rows
+
+
+@pytest.fixture(scope="class")
+def outcomes(request, spark):
+    """Run the class's ``check`` on its selected queries, a few at once: each barely uses a core."""
+    names = [i.callspec.params["name"] for i in request.session.items if i.cls is request.cls]
+    folder = request.getfixturevalue(request.cls.data)
+    with settings(spark, getattr(request.cls, "settings", {})), ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(request.cls.check, spark, folder, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 def test_every_statement_belongs_to_a_query():
     assert set(STATEMENTS) <= set(QUERIES)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("data", ["awkward_dir", "tiny_dir"])
-def test_query_matches_its_statement(spark, request, data, name):
-    folder = request.getfixturevalue(data)
-    assert_matches_sql(QUERIES[name](spark, folder), connect(folder), STATEMENTS[name])
+class TestOnAwkwardTables:
+    data, check = "awkward_dir", assert_matches_statement
 
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_query_matches_its_statement(self, outcomes, name):
+        outcomes[name].result()
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "accident_location_load",
-        "arrest_code_repair",
-        "arrest_files_to_scores",
-        "arrest_hot_areas",
-        "location_arrests_nearby",
-        "location_suitability",
-        "unmapped_arrest_snap",
-        "zone_key_violations",
-    ],
-)
-def test_query_is_the_same_without_broadcasts(spark, awkward_dir, nothing_is_small, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), connect(awkward_dir), STATEMENTS[name])
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    expected_rows = 19 if name == "trip_column_profile" else 0
-    assert len(QUERIES[name](spark, empty_dir).collect()) == expected_rows
+
+class TestOnGeneratedTables(TestOnAwkwardTables):
+    data = "tiny_dir"
+
+
+class TestWithoutBroadcasts(TestOnAwkwardTables):
+    settings = NOTHING_IS_SMALL
+
+
+class TestOnEmptyTables:
+    data, check = "empty_dir", assert_finds_nothing
+
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query_finds_nothing(self, outcomes, name):
+        outcomes[name].result()
