@@ -17,10 +17,9 @@ BLOCKS_PER_DEGREE = 1_000.0
 
 def on_earth() -> Column:
     """Whether both coordinates are filled and in range, which NaN is not. Never null."""
-    return F.expr(
-        """latitude IS NOT NULL AND latitude >= -90 AND latitude <= 90
-           AND longitude IS NOT NULL AND longitude >= -180 AND longitude <= 180"""
-    )
+    # Parquet statistics leave NaN out, so without isnan the negated test could skip such rows.
+    usable = "{0} IS NOT NULL AND NOT isnan({0}) AND {0} >= -{1} AND {0} <= {1}"
+    return F.expr(f"{usable.format('latitude', 90)} AND {usable.format('longitude', 180)}")
 
 
 def cell_index(degrees: Column) -> Column:

@@ -21,10 +21,7 @@ def stored_locations(
     """The locations at ``locations_path``, by default those of the output folder's own table."""
     if locations_path:
         return inputs.read_locations(spark, locations_path)
-    table = tables.LOCATIONS.open(spark, output)
-    if not table.exists:
-        raise FileNotFoundError(f"load the locations first: {table.path} is not published yet")
-    return table.read()
+    return tables.LOCATIONS.open(spark, output).published().read()
 
 
 @job

@@ -36,11 +36,13 @@ _FAR = "sqrt({})".format(
 class SiteIndex:
     """Sites prepared for searches up to ``radius_m`` away, inclusive.
 
-    Sites and points have ``latitude`` and ``longitude``; those not on earth are ignored. Callers
-    aggregate sites that share a position, and points that do are searched for only once.
+    Sites and points have ``latitude`` and ``longitude``; those not on earth are ignored. Sites
+    that share a position should be aggregated first. A position is searched for only once.
     """
 
     def __init__(self, sites: DataFrame, radius_m: float, sites_per_patch: int = SITES_PER_PATCH):
+        if radius_m <= 0:
+            raise ValueError("the search radius must be positive")
         self.radius_m = radius_m
         self._angle = radius_m / EARTH_RADIUS_M
         self._chord_m = 2 * EARTH_RADIUS_M * math.sin(self._angle / 2)
@@ -53,8 +55,10 @@ class SiteIndex:
         self._levels = self._levels_needed(sites_per_patch)
 
     def pairs(self, points: DataFrame) -> DataFrame:
-        """Each point with each site in range: ``site_latitude``, ``site_longitude``, the site's
-        other columns and ``distance_m``. For callers that need the pairs themselves."""
+        """Each point with each site in range, for callers that need the pairs themselves.
+
+        Adds ``site_latitude``, ``site_longitude``, the site's other columns and ``distance_m``.
+        """
         pairs = self._sites_in_range(self._reach(points), 0)
         return pairs.select(*[name for name in pairs.columns if not name.startswith("_")])
 

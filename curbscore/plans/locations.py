@@ -34,10 +34,15 @@ def mapped_cells(locations: DataFrame) -> DataFrame:
 
 
 def on_locations(per_cell: DataFrame, locations: DataFrame) -> DataFrame:
-    """Aggregated rows with each ``location_id`` of their cell in place of the cell."""
+    """Counts per cell and day, with each ``location_id`` of the cell in place of the cell."""
     return location_cells(locations).join(per_cell, CELL).drop(*CELL)
 
 
+def per_location(summary: DataFrame, locations: DataFrame, how: str = "inner") -> DataFrame:
+    """Like ``on_locations``, for a few rows per cell; here it is the locations that may crowd."""
+    return lookup_join(location_cells(locations), summary, CELL, how).drop(*CELL)
+
+
 def as_locations(points: DataFrame) -> DataFrame:
     """Rows with an id, a detail and coordinates, in the layout of the location table."""
     geometry = make_point(F.col("longitude"), F.col("latitude"))

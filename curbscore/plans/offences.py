@@ -8,7 +8,7 @@ from curbscore.operators.joins import lookup_join
 from curbscore.operators.ordering import top_per_group
 from curbscore.operators.tallies import with_share
 from curbscore.plans.arrest_scores import count_per_cell
-from curbscore.plans.locations import on_locations
+from curbscore.plans.locations import per_location
 
 
 def code_lookup(arrests: DataFrame) -> DataFrame:
@@ -53,4 +53,4 @@ def offence_mix(arrests: DataFrame, locations: DataFrame, classes: int = 3) -> D
     shares = with_share(count_per_cell(arrests, "crime_ky_cd"), "arrests", CELL)
     coded = shares.where(F.col("crime_ky_cd").isNotNull())
     top = top_per_group(coded, CELL, [F.desc("arrests"), F.col("crime_ky_cd")], classes)
-    return on_locations(top.select(*CELL, "position", "crime_ky_cd", "arrests", "share"), locations)
+    return per_location(top.select(*CELL, "position", "crime_ky_cd", "arrests", "share"), locations)

@@ -10,13 +10,7 @@ from curbscore.operators.joins import lookup_join
 from curbscore.operators.ordering import number_rows
 from curbscore.operators.proximity import SiteIndex
 from curbscore.plans.arrest_scores import count_per_cell
-from curbscore.plans.locations import (
-    location_cells,
-    location_points,
-    mapped_cells,
-    on_locations,
-    with_cell,
-)
+from curbscore.plans.locations import location_points, mapped_cells, per_location, with_cell
 from curbscore.scratch import materialize
 
 
@@ -95,7 +89,7 @@ def arrest_trend(arrests: DataFrame, locations: DataFrame) -> DataFrame:
         .withColumn("change", F.col("arrests") - F.coalesce(year_before, F.lit(0)))
         .select(*CELL, "year", "arrests", "change", "arrest_days", "longest_gap")
     )
-    return on_locations(years, locations)
+    return per_location(years, locations)
 
 
 def arrest_odds(
@@ -117,9 +111,7 @@ def arrest_odds(
     per_cell = active.groupBy(*CELL).agg(
         F.bool_or(~past).alias("had_arrest"), F.count_if(past).alias("hits")
     )
-    history = lookup_join(location_cells(locations), per_cell, CELL, "left").fillna(
-        {"had_arrest": False, "hits": 0}
-    )
+    history = per_location(per_cell, locations, "left").fillna({"had_arrest": False, "hits": 0})
     months = active.where(past).select("months_ago").distinct().count()
     prior_hits, prior_months = _beta_prior(history, months)
     probability = (F.col("hits") + prior_hits) / (months + prior_months)

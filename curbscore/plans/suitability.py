@@ -18,7 +18,7 @@ from curbscore.operators.ordering import count_below, rank_descending
 from curbscore.operators.proximity import SiteIndex
 from curbscore.operators.tallies import side_by_side
 from curbscore.plans.arrest_scores import arrest_day, count_per_cell
-from curbscore.plans.locations import on_locations
+from curbscore.plans.locations import per_location
 from curbscore.plans.trip_scores import usage_by
 from curbscore.plans.usage import monthly_usage
 from curbscore.plans.zones import count_by_zone, first_rows, usable_zones, zone_index
@@ -27,7 +27,7 @@ from curbscore.scratch import materialize
 
 def rank_locations(trips: DataFrame, arrests: DataFrame, locations: DataFrame) -> DataFrame:
     """Locations ranked by usage and by the arrests in their own cell, weighted equally."""
-    matched = on_locations(count_per_cell(arrests), locations)
+    matched = per_location(count_per_cell(arrests), locations)
     totals = side_by_side(["location_id"], _usage_scores(trips), matched)
     return _rank_by_merit(totals, {"usage_score": 1, "arrests": -1})
 

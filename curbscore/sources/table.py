@@ -83,10 +83,16 @@ class Table:
     def marks(self) -> Marks:
         return self._commit["marks"]
 
+    def published(self) -> "Table":
+        """This table, which a job must have written by now."""
+        if not self.exists:
+            raise FileNotFoundError(f"no table has been published at {self.path} yet")
+        return self
+
     def read(self, where: PartitionFilter = _everything) -> DataFrame:
         """The rows of the chosen partitions; the others are neither listed nor opened."""
-        if self._commit["schema"] is None:
-            raise FileNotFoundError(f"no table has been published at {self.path}")
+        if self.spec is None:
+            self.published()
         return self._scan([f for f in self._commit["folders"] if where(_partition_of(f))])
 
     def touched_by(self, rows: DataFrame, *levels: str) -> PartitionFilter:
@@ -154,7 +160,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Data folders that were replaced or never published, for housekeeping to expire."""
-        live = set(self._commit["folders"])
+        live = set(self.published()._commit["folders"])
         depth = max((folder.count("/") for folder in live), default=1)
         return [f"{self.path}/{f}" for f in self._list("data" + "/[!_.]*" * depth) if f not in live]
 

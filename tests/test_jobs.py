@@ -19,7 +19,7 @@ from curbscore.queries import sql_statements
 from curbscore.queries.data_folder import DataFolder
 from curbscore.sources import schemas
 from tests import awkward_city
-from tests.rows import accident, arrest, arrow_table, at, location, trip, write_parquet
+from tests.rows import accident, arrest, arrow_table, at, location, trip, write_parquet, zone
 from tests.support import assert_matches_sql, assert_same_rows, connect, rows_of
 
 
@@ -53,6 +53,13 @@ def test_location_load_accounts_for_every_row_and_replaces(spark, data, output,
     assert reasons(spark, output, "points") == {"bad_point": 4, "no_point": 2}
 
 
+def test_a_nan_that_file_statistics_do_not_show_is_still_quarantined(spark, output, tmp_path):
+    rows = [zone(1, 1), zone(2, 2, (float("nan"), -62.2))]
+    path = write_parquet(tmp_path / "points.parquet", schemas.POINTS, rows)
+    report = locations.load_locations(spark, path, path, output)
+    assert report == {"zones_rejected": 1, "points_rejected": 1, "locations": 2}
+
+
 def test_merging_the_same_zone_file_again_changes_nothing(spark, data, output):
     arguments = spark, data.zones_path, output, data.locations_path
     first, second = (locations.upsert_zones(*arguments) for _ in range(2))

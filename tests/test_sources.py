@@ -50,6 +50,12 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, things):
     assert len(things.unused_folders()) == 1
 
 
+def test_a_folder_that_is_no_table_has_nothing_to_expire(spark, tmp_path):
+    (tmp_path / "data" / "precious").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError):
+        Table(spark, str(tmp_path)).unused_folders()
+
+
 def test_a_partition_can_be_read_alone(things):
     shelf = things.read(lambda partition: partition["shelf"] == "a/b=c")
     assert rows_of(shelf) == [(1, "a/b=c", 1)] and len(shelf.inputFiles()) == 1
