@@ -21,7 +21,7 @@ _SHORTEST, _LONGEST = 3, 5
 _SLOT_BITS = 22
 _GOLDEN_RATIO_32 = np.uint32(0x9E3779B1)
 # A ratio must lie this many standard errors from zero for its n-gram to become a feature.
-_STANDARD_ERRORS = 2
+_STANDARD_ERRORS = 3
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    examples: DataFrame, sample_size: int = 30_000, max_features: int = 4096, penalty: float = 10.0
+    examples: DataFrame, sample_size: int = 30_000, max_features: int = 4096, penalty: float = 1.0
 ) -> ToxicityModel:
     """Learn from rows of ``text`` and ``label``: 1 for toxic, 0 for clean.
 
