@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -32,9 +32,11 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
-        """Materialize ``table`` and measure it."""
-        stored = materialize(table)
-        rows, size = stored.selectExpr("count(*)", f"sum({_row_bytes(stored)})").first()
+        """Materialize ``table``, measuring it in the same pass."""
+        seen = Observation()
+        measures = F.expr("count(*) AS rows"), F.expr(f"sum({_row_bytes(table)}) AS size")
+        stored = materialize(table.observe(seen, *measures))
+        rows, size = seen.get.values()
         limit = _setting(table, BROADCAST_LIMIT_SETTING, _DEFAULT_BROADCAST_BYTES)
         return cls(stored, rows, (size or 0) <= limit)
 
