@@ -1,12 +1,17 @@
 """Score toxicity with a linear classifier over character n-grams scaled by naive Bayes.
 
-A feature is the presence of a hashed run of 3 to 5 characters, times the log of how much more often
-toxic texts have it than others (Wang and Manning, 2012). The scaling lets a regularised logistic
+A feature is the presence of a run of 4 to 8 characters, times the log of how much more often toxic
+texts have it than others (Wang and Manning, 2012). The scaling lets a regularised logistic
 regression trust a telling n-gram after a few examples and ignore the rest.
+
+There are too many n-grams to count one by one, so they are first counted in a fixed number of hash
+*slots*. Only those in telling slots are then counted by their full 64-bit hash. Features are full
+hashes too, or a long text would run into toxic ones by chance.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,20 +20,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbscore.llm.training import bounded_sample, distinct_examples, fit_logistic, sigmoid
-from curbscore.llm.word_arrays import as_bytes, sorted_set
+from curbscore.llm.word_arrays import GOLDEN_RATIO, as_bytes, sorted_set
 
-_SHORTEST, _LONGEST = 3, 5
+_SHORTEST, _LONGEST = 4, 8
 _SLOT_BITS = 22
-_GOLDEN_RATIO_32 = np.uint32(0x9E3779B1)
-# A ratio must lie this many standard errors from zero for its n-gram to become a feature.
+_SLOTS_PER_BLOCK = 2**16
+_SLOTS_PER_FEATURE = 2
+# A ratio must lie this many standard errors from zero to be telling.
 _STANDARD_ERRORS = 3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each of some n-gram hash ``slots``, with the log-count ratio multiplied in."""
+    """The ascending hashes of some ``ngrams``, and their weights with the ratios multiplied in."""
 
-    slots: np.ndarray
+    ngrams: np.ndarray
     weights: np.ndarray
     intercept: float
 
@@ -42,7 +48,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def margin(texts: pa.Array) -> pa.Array:
-            sums = [self.weights[present].sum() for present in _features(texts, self.slots)]
+            sums = [self.weights[present].sum() for present in _features(texts, self.ngrams)]
             return pa.array(sums, pa.float64())
 
         scored = docs.withColumn("score", sigmoid(margin("text") + self.intercept))
@@ -60,69 +66,108 @@ def train_toxicity_model(
     scores 0.5; with one class only, every text gets that class.
     """
     examples = distinct_examples(examples)
-    telling = _log_count_ratios(examples).orderBy(F.desc("sureness"), "slot").limit(max_features)
-    chosen = telling.toArrow()
-    slots, ratios = chosen["slot"].to_numpy(), chosen["ratio"].to_numpy()
+    ngrams, ratios = _telling_ngrams(examples, max_features)
 
     @F.arrow_udf("array<int>")
     def features(texts: pa.Array) -> pa.Array:
-        return pa.array(_features(texts, slots), pa.list_(pa.int32()))
+        return pa.array(_features(texts, ngrams), pa.list_(pa.int32()))
 
     sample = bounded_sample(examples, features("text"), sample_size).toArrow()
     rows = pc.list_parent_indices(sample["features"]).to_numpy()
     columns = pc.list_flatten(sample["features"]).to_numpy()
     weights, intercept = fit_logistic(
         lambda weights: np.bincount(rows, (weights * ratios)[columns], len(sample)),
-        lambda residuals: np.bincount(columns, residuals[rows], len(slots)) * ratios,
+        lambda residuals: np.bincount(columns, residuals[rows], len(ngrams)) * ratios,
         sample["label"].to_numpy(),
         penalty,
     )
-    return ToxicityModel(slots, weights * ratios, intercept)
+    return ToxicityModel(ngrams, weights * ratios, intercept)
+
+
+def _telling_ngrams(examples: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending hashes of the n-grams with the surest log-count ratios, and those ratios."""
+    share = examples.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()[0]
+
+    def surest(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+        # Smoothing in proportion to the classes gives an unseen n-gram a ratio of zero.
+        toxic, clean = F.col("toxic") + 2 * share, F.col("clean") + 2 * (1 - share)
+        ratio = F.log(toxic / share) - F.log(clean / (1 - share))
+        sureness = F.abs(ratio) - _STANDARD_ERRORS * F.sqrt(1 / toxic + 1 / clean)
+        best = counts.where(sureness > 0).orderBy(sureness.desc(), "key").limit(most)
+        table = best.select("key", ratio.alias("ratio")).toArrow().sort_by("key")
+        return table["key"].to_numpy(), table["ratio"].to_numpy()
+
+    per_slot = (
+        examples.mapInArrow(_count_slots, "first_slot long, counts binary")
+        .groupBy("first_slot")
+        .applyInArrow(_add_blocks, "key long, clean long, toxic long")
+    )
+    slots, _ = surest(per_slot, _SLOTS_PER_FEATURE * count)
+    per_ngram = (
+        examples.mapInArrow(partial(_list_ngrams, slots), "label int, ngrams array<long>")
+        .select("label", F.explode("ngrams").alias("key"))
+        .groupBy("key")
+        .agg(F.sum(1 - F.col("label")).alias("clean"), F.sum("label").alias("toxic"))
+    )
+    return surest(per_ngram, count)
 
 
-def _ngram_slots(text: bytes) -> np.ndarray:
-    """The hash slot of every n-gram of the lower-cased text, which starts and ends at a space."""
+def _ngram_hashes(text: bytes) -> np.ndarray:
+    """A hash of every n-gram of the lower-cased text, which starts and ends at a space."""
     padded = f" {text.decode(errors='replace').lower()} ".replace("\n", " ")
-    characters = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
-    hashes, slots = characters * _GOLDEN_RATIO_32, []
-    for length in range(2, _LONGEST + 1):
-        hashes = (hashes[:-1] ^ characters[length - 1 :]) * _GOLDEN_RATIO_32
-        if length >= _SHORTEST:
-            slots.append(hashes >> (32 - _SLOT_BITS))
-    return np.concatenate(slots, dtype=np.intp)
-
-
-def _features(texts: pa.Array, slots: np.ndarray) -> Iterator[np.ndarray]:
-    """For each text, the indices into ``slots`` of the n-grams that it has."""
-    index = np.full(2**_SLOT_BITS, -1, np.int32)
-    index[slots] = np.arange(len(slots))
-    for text in as_bytes(texts):
-        found = index[_ngram_slots(text)]
-        yield sorted_set(found[found >= 0])
-
-
-def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many clean and toxic texts of a partition have each slot."""
+    characters = np.frombuffer(padded.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    by_length = [characters * GOLDEN_RATIO]
+    for last in range(1, _LONGEST):
+        by_length.append((by_length[-1][:-1] ^ characters[last:]) * GOLDEN_RATIO)
+    return np.concatenate(by_length[_SHORTEST - 1 :]).view(np.int64)
+
+
+def _slots_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes.view(np.uint64) >> (64 - _SLOT_BITS)).view(np.int64)
+
+
+def _ngrams_in(texts: pa.Array, slots: np.ndarray) -> Iterator[np.ndarray]:
+    """For each text, the distinct hashes of its n-grams that fall in the slots."""
+    is_wanted = np.zeros(2**_SLOT_BITS, bool)
+    is_wanted[slots] = True
+    for hashes in map(_ngram_hashes, as_bytes(texts)):
+        yield sorted_set(hashes[is_wanted.take(_slots_of(hashes))])
+
+
+def _features(texts: pa.Array, ngrams: np.ndarray) -> Iterator[np.ndarray]:
+    """For each text, the indices of the ``ngrams`` that it has."""
+    for found in _ngrams_in(texts, _slots_of(ngrams)):
+        places = ngrams.searchsorted(found)
+        yield places[ngrams.take(places, mode="clip") == found]
+
+
+def _list_ngrams(slots: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = pa.array(_ngrams_in(batch["text"], slots), pa.list_(pa.int64()))
+        yield pa.record_batch({"label": batch["label"], "ngrams": found})
+
+
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many clean and toxic texts of a partition have each slot, in compressed blocks."""
     counts = np.zeros((2, 2**_SLOT_BITS), np.int32)
     for batch in batches:
         for text, label in zip(as_bytes(batch["text"]), batch["label"].to_pylist()):
             # Indexed addition counts a slot once, however often the text has it.
-            counts[label][_ngram_slots(text)] += 1
-    seen = np.flatnonzero(counts[0] | counts[1])
-    yield pa.record_batch({"slot": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
-
-
-def _log_count_ratios(examples: DataFrame) -> DataFrame:
-    """Each ``slot`` whose smoothed ``ratio`` is clear of zero, and by how much: ``sureness``."""
-    n_clean, n_toxic = examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
-    toxic_share = (n_toxic + 1) / (n_clean + n_toxic + 2)
-    # Smoothing in proportion to the classes gives an unseen n-gram a ratio of zero.
-    toxic, clean = F.sum("toxic") + 2 * toxic_share, F.sum("clean") + 2 * (1 - toxic_share)
-    ratio = F.log(toxic / toxic_share) - F.log(clean / (1 - toxic_share))
-    sureness = F.abs(ratio) - _STANDARD_ERRORS * F.sqrt(1 / toxic + 1 / clean)
-    return (
-        examples.mapInArrow(_count_texts, "slot long, clean int, toxic int")
-        .groupBy("slot")
-        .agg(ratio.alias("ratio"), sureness.alias("sureness"))
-        .where("sureness > 0")
-    )
+            counts[label][_slots_of(_ngram_hashes(text))] += 1
+    firsts = np.arange(0, 2**_SLOT_BITS, _SLOTS_PER_BLOCK)
+    blocks = np.hsplit(counts, len(firsts))
+    packed = [pa.compress(block.tobytes(), "zstd", asbytes=True) for block in blocks]
+    yield pa.record_batch({"first_slot": firsts, "counts": packed})
+
+
+def _add_blocks(
+    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Add up one block's counts as they stream in from all partitions."""
+    total = np.zeros((2, _SLOTS_PER_BLOCK), np.int64)
+    for batch in batches:
+        for packed in batch["counts"].to_pylist():
+            block = np.frombuffer(pa.decompress(packed, 4 * total.size, "zstd"), np.int32)
+            total += block.reshape(total.shape)
+    seen = np.flatnonzero(total.any(axis=0))
+    yield pa.record_batch([key[0].as_py() + seen, *total[:, seen]], ["key", "clean", "toxic"])

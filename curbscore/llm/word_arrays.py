@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 import xxhash
 
 _PIECE_BYTES = 2 * 2**20
-_GOLDEN_RATIO_64 = np.uint64(0x9E3779B97F4A7C15)
+# Two to the 64th over the golden ratio: multiplying by it spreads bits upward evenly.
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class Words:
         result = np.full(len(starts), seed, np.uint64)
         for offset in range(length):
             result += self.hashes[offset:][starts]
-            result *= _GOLDEN_RATIO_64
+            result *= GOLDEN_RATIO
             result ^= result >> 32
         return result
 
