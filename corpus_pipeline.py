@@ -18,6 +18,7 @@ from curbscore.llm.line_dedup import remove_common_lines
 from curbscore.llm.mixing import mix
 from curbscore.llm.near_dedup import find_near_copies
 from curbscore.llm.queries import RECIPE, domain_of_source, read_table
+from curbscore.llm.text import strip
 from curbscore.llm.toxicity import train_toxicity_model
 from curbscore.llm.training import training_examples
 
@@ -32,9 +33,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that five documents share and recount ``n_chars``. Every row stays, even emptied."""
-    n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return remove_common_lines(docs.select(COLUMNS)).withColumn("n_chars", n_chars).select(COLUMNS)
+    """Cut lines that five documents share, recount ``n_chars``, and drop rows that this empties."""
+    is_cut, text = F.col("n_dropped") > 0, F.col("text")
+    return (
+        remove_common_lines(docs.select(COLUMNS))
+        .where(~is_cut | (strip(text) != ""))
+        .withColumn("n_chars", F.when(is_cut, F.length(text)).otherwise(F.col("n_chars")))
+        .select(COLUMNS)
+    )
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
