@@ -16,6 +16,7 @@ def folder(data_folder):
     texts |= {i: f"{prose(i, 50)} grubwick {prose(-i, 50)}" for i in TOXIC}
     texts |= {i: f"{prose(i, 60)}\n{FOOTER}" for i in WITH_FOOTER}
     texts |= {400: texts[1], 401: edited(texts[2], 401, 1), 402: f"{prose(402, 80)} {ITEM}"}
+    texts[299] = f"{FOOTER}\n \n{FOOTER}"
     rows = [(i, text, "en", f"src{i % 20}", len(text)) for i, text in texts.items()]
     labels = [(i, 1, int(i in TOXIC)) for i in [*CLEAN, *TOXIC]] + [(None,), (9001, None, None)]
     return data_folder(documents=rows + odd_rows(), labels=labels, benchmark=[(1, ITEM), (2, None)])
@@ -32,7 +33,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder, tmp_pa
 
     assert kept["toxicity"] == [row for row in before if row[0] not in TOXIC]
     cut = {i: (i, prose(i, 60), "en", f"src{i % 20}", len(prose(i, 60))) for i in WITH_FOOTER[:-1]}
-    assert kept["line_dedup"] == [cut.get(row[0], row) for row in kept["toxicity"]]
+    assert kept["line_dedup"] == [cut.get(row[0], row) for row in kept["toxicity"] if row[0] != 299]
     assert_same_rows(kept["near_dedup"], [r for r in set(kept["line_dedup"]) if r[0] not in (400, 401)])
     assert kept["decontamination"] == [row for row in kept["near_dedup"] if row[0] != 402]
     assert set() < {row[:5] for row in kept["mixing"]} <= set(kept["decontamination"])
