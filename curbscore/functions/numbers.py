@@ -3,7 +3,9 @@
 Means are stored truncated, so a floating-point sum that ends at 2.9999999 instead of 3 would change
 the result. Values are therefore added up as whole hundredths. One bigint could be overflowed by an
 absurd value, and wide decimals are slow to sum, so a *total* is a struct of three bigints that each
-collect 32 bits of every value. Totals can be added and subtracted.
+collect 32 bits of every value, and a double for the ``excess`` above those. That double holds whole
+numbers, and adds them exactly as long as the values add up to less than 7e42. Totals can be added
+and subtracted.
 """
 
 import math
@@ -14,11 +16,12 @@ from pyspark.sql import functions as F
 
 _BASE = 2**32
 _PLACES = {"low": 1, "middle": _BASE, "high": _BASE**2}
+_FIELDS = [*_PLACES, "excess"]
 
-TOTAL_TYPE = "struct<low: bigint, middle: bigint, high: bigint>"
+TOTAL_TYPE = "struct<low: bigint, middle: bigint, high: bigint, excess: double>"
 
-# Values below the first bound fit the low place alone; those beyond the second are clipped to it.
-_ORDINARY, _LARGEST = 1e7, 1e26
+# Values below this fit the low place alone.
+_ORDINARY = 1e7
 
 
 def is_finite(number: Column) -> Column:
@@ -29,30 +32,43 @@ def is_finite(number: Column) -> Column:
 def total_of(column: str) -> Column:
     """Aggregate finite values into a total, each rounded to hundredths (halves away from zero)."""
     value = f"double({column})"
-    outsized = f"rint(greatest(least({value}, {_LARGEST}D), -{_LARGEST}D) * 100)"
-    ordinary = {"low": f"bigint({value} * 100 + signum({value}) * 0.5D)", "middle": 0, "high": 0}
+    # A large value is split before it is multiplied, which would round it.
+    low = f"bigint(rint({value} % {_BASE}D * 100))"
+    middle, high = (f"bigint({value} / {_BASE**power}D % {_BASE}D) * 100" for power in (1, 2))
+    excess = f"({value} - {value} % {_BASE**3}D) / {_BASE**3}D * 100"
+    outsized = [
+        f"{low} % {_BASE}",
+        f"{middle} % {_BASE} + {low} DIV {_BASE}",
+        f"{high} % {_BASE} + {middle} DIV {_BASE}",
+        f"{excess} + {high} DIV {_BASE}",
+    ]
+    ordinary = [f"bigint({value} * 100 + signum({value}) * 0.5D)", 0, 0, 0]
     return _total(
-        f"sum(if(abs({value}) < {_ORDINARY}D, {ordinary[place]}, "
-        f"bigint({outsized} / {worth}D % {_BASE}D)))"
-        for place, worth in _PLACES.items()
+        f"sum(if(abs({value}) < {_ORDINARY}D, {small}, {large}))"
+        for small, large in zip(ordinary, outsized)
     )
 
 
 def sum_of_totals(column: str) -> Column:
     """Aggregate totals into one."""
-    return _total(f"sum({column}.{place})" for place in _PLACES)
+    return _total(f"sum({column}.{field})" for field in _FIELDS)
 
 
 def negated_total(column: str) -> Column:
-    return _total(f"-{column}.{place}" for place in _PLACES)
+    return _total(f"-{column}.{field}" for field in _FIELDS)
 
 
 def truncated_mean(column: str, count: str) -> Column:
     """A total over a count, truncated toward zero; null without rows or beyond an int's range."""
-    parts = [f"{column}.{place} * {worth}D" for place, worth in reversed(_PLACES.items())]
-    return F.expr(f"try_cast(try_divide({' + '.join(parts)}, {count} * 100) AS int)")
+    low, middle, divisor = f"{column}.low", f"{column}.middle", f"nullif({count} * 100L, 0)"
+    upper = f"({column}.high + coalesce({column}.excess, 0) * {_BASE}D)"
+    wide = f"((cast({upper} AS decimal(13)) * {_BASE} + {middle}) * {_BASE} + {low})"
+    return F.expr(
+        f"""try_cast(CASE WHEN {upper} = 0 AND {middle} = 0 THEN {low} DIV {divisor}
+                          WHEN abs({upper}) <= {count} THEN {wide} DIV {divisor} END AS int)"""
+    )
 
 
 def _total(expressions: Iterable[str]) -> Column:
-    fields = ", ".join(f"{sql} AS {place}" for sql, place in zip(expressions, _PLACES))
+    fields = ", ".join(f"{sql} AS {field}" for sql, field in zip(expressions, _FIELDS))
     return F.expr(f"struct({fields})")

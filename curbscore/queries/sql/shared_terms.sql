@@ -4,6 +4,7 @@ WITH complete_trips AS (
         date_trunc('hour', tpep_pickup_datetime + INTERVAL 30 MINUTE) AS event_time,
         (trip_distance <> 0 AND trip_distance < 2)::INT + (passenger_count > 1)::INT
             + (total_amount > 5)::INT AS points,
+        -- Kept within a HUGEINT. Means of larger values are tested with hand-worked cases.
         round(least(greatest(trip_distance, -1e28), 1e28) * 100)::HUGEINT AS distance_100,
         passenger_count::HUGEINT * 100 AS passengers_100,
         round(least(greatest(total_amount, -1e28), 1e28) * 100)::HUGEINT AS amount_100

@@ -101,6 +101,12 @@ def test_quoted_fields(spark):
         ([2147483647.99], 2147483647),
         ([2147483648.0], None),
         ([1.7e308, 1.7e308], None),
+        ([5e26, -1e26], None),
+        ([1e300, -1e299], None),
+        ([2.0**89, 2.0**89, -(2.0**90), 9.0], 2),
+        ([1.7e308, 7.5, -1.7e308], 2),
+        ([2.0**58, 64 - 2.0**58], 32),
+        ([2e9] * 99_999 + [2e9 - 0.01], 1_999_999_999),
     ],
 )
 def test_means_are_exact_and_truncated(spark, values, mean):
