@@ -8,6 +8,7 @@ with a patch's bounding box first. Only patches that the box cannot decide are o
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -110,10 +111,15 @@ class SiteIndex:
         return reduce(DataFrame.union, parts).groupBy(*POINT, *by).agg(*totals)
 
     def _levels_needed(self, sites_per_patch: int) -> int:
-        if self._sites.rows <= sites_per_patch:
-            return 0
-        fullest = self._sites.table.groupBy("_tile").count().agg(F.max("count")).first()[0]
-        return max(0, math.ceil(math.log(fullest / sites_per_patch, _REFINEMENT**2)))
+        """Go deeper until the fullest patch measures small enough or is finer than the margin."""
+        deepest = math.ceil(math.log(self.radius_m / _MARGIN_M, _REFINEMENT))
+        level, fullest = 0, self._sites.rows
+        while fullest > sites_per_patch and level < deepest:
+            patches = self._sites.table.groupBy(self._patch(level)).count()
+            fullest = patches.agg(F.max("count")).first()[0]
+            # Even if those sites were spread evenly, they would need this many more levels.
+            level += max(0, math.ceil(math.log(fullest / sites_per_patch, _REFINEMENT**2)))
+        return level
 
     def _band(self) -> Column:
         return F.expr(f"floor(radians(latitude) / {self._angle}D)")
@@ -167,7 +173,7 @@ class SiteIndex:
             self._patch(level).alias("_patch"), self._patch(level + 1).alias("_child"), *by
         ).agg(*low, *high, *totals)
         return (
-            candidates.join(children, _join_key(level, by))
+            lookup_join(candidates, children, _join_key(level, by))
             .withColumns({"_near": F.expr(_NEAR), "_far": F.expr(_FAR)})
             .where(F.col("_near") <= self._chord_m + _MARGIN_M)
         )
@@ -175,10 +181,11 @@ class SiteIndex:
     def _sites_in_range(
         self, candidates: DataFrame, level: int, by: Sequence[str] = ()
     ) -> DataFrame:
-        sites = self._sites.hinted.withColumn("_patch", self._patch(level))
+        patched = self._sites.table.withColumn("_patch", self._patch(level))
         distance = great_circle_m(*POINT, "site_latitude", "site_longitude")
         return (
-            candidates.join(sites, _join_key(level, by))
+            replace(self._sites, table=patched)
+            .attach(candidates, _join_key(level, by))
             .where(F.expr(_CHORD) <= self._chord_m + _MARGIN_M)
             .where((F.expr(_CHORD) <= self._chord_m - _MARGIN_M) | (distance <= self.radius_m))
             .withColumn("distance_m", distance)

@@ -3,8 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from curbscore.operators.joins import Lookup
 from curbscore.operators.proximity import SiteIndex
 from tests.brute_force import metres
 from tests.rows import frame
@@ -76,3 +78,31 @@ def test_equally_near_sites_go_to_the_smaller_id(spark):
     sites = frame(spark, f"{POINT_SCHEMA}, site bigint", [(0.0, 0.0005, 2), (0.0, -0.0005, 1)])
     nearest = SiteIndex(sites, RADIUS_M).nearest(frame(spark, POINT_SCHEMA, [(0.0, 0.0)]), "site")
     assert_same_rows(rows_of(nearest), [(0.0, 0.0, 1, metres((0, 0), (0, 0.0005)))])
+
+
+def test_a_tight_cluster_is_split_until_few_pairs_are_examined(spark, monkeypatch):
+    attach, joins, examined = Lookup.attach, [], []
+
+    def recording(lookup, rows, on, how="inner"):
+        joined = attach(lookup, rows, on, how)
+        if "_patch" in on:
+            joins.append(Observation())
+            return joined.observe(joins[-1], F.count("*").alias("pairs"))
+        return joined
+
+    def cluster(seed: int, count: int, latitude: float) -> list[tuple[float, float]]:
+        draw = random.Random(seed)
+        return [(draw.gauss(latitude, 3e-6), draw.gauss(-62.2, 3e-6)) for _ in range(count)]
+
+    monkeypatch.setattr(Lookup, "attach", recording)
+    for count in (4000, 16_000):
+        sites, points = cluster(1, count, 41.35), cluster(2, count, 41.3502)
+        numbered = [(*site, i) for i, site in enumerate(sites)]
+        index = SiteIndex(frame(spark, f"{POINT_SCHEMA}, site bigint", numbered), 50)
+        nearest = rows_of(index.nearest(frame(spark, POINT_SCHEMA, points), "site"))
+        assert len(nearest) == count
+        for *point, site, _ in nearest[:: count // 20]:
+            assert site == min(numbered, key=lambda other: metres(point, other))[2]
+        examined.append(sum(join.get["pairs"] for join in joins))
+        joins.clear()
+    assert examined[1] < 8 * examined[0] and examined[1] < 16_000**2 / 50
