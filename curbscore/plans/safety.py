@@ -92,19 +92,20 @@ def arrest_trend(arrests: DataFrame, locations: DataFrame) -> DataFrame:
     return per_location(years, locations)
 
 
-def arrest_odds(
-    arrests: DataFrame, locations: DataFrame, month: date, look_back_months: int = 48
-) -> DataFrame:
+def arrest_odds(arrests: DataFrame, locations: DataFrame, month: date) -> DataFrame:
     """The ``probability`` of an arrest at each location in ``month``, next to what happened.
 
-    This is a beta-binomial model of the months before. Each location has its own monthly odds;
+    This is a beta-binomial model of all months before. Each location has its own monthly odds;
     how those vary over the city is learned from all locations, and pulls thin histories toward the
     average. Everything is learned from whole-number sums, so it repeats exactly.
+
+    Months weigh by how many cells had arrests in them, so a few stray dates a century back add
+    their arrests without adding months in which the rest of the city would seem quiet.
     """
     months_ago = (month.year - F.year("day")) * 12 + month.month - F.month("day")
     active = materialize(
         count_per_cell(arrests, months_ago.alias("months_ago"))
-        .where(F.col("months_ago").between(0, look_back_months))
+        .where(F.col("months_ago") >= 0)
         .drop("arrests")
     )
     past = F.col("months_ago") > 0
@@ -112,20 +113,22 @@ def arrest_odds(
         F.bool_or(~past).alias("had_arrest"), F.count_if(past).alias("hits")
     )
     history = per_location(per_cell, locations, "left").fillna({"had_arrest": False, "hits": 0})
-    months = active.where(past).select("months_ago").distinct().count()
+    per_month = active.where(past).groupBy("months_ago").agg(F.count("*").alias("cells"))
+    cells, squares = per_month.selectExpr("sum(cells)", "sum(cells * decimal(cells))").first()
+    months = cells**2 / int(squares) if cells else 0
     prior_hits, prior_months = _beta_prior(history, months)
-    probability = (F.col("hits") + prior_hits) / (months + prior_months)
+    probability = F.least((F.col("hits") + prior_hits) / (months + prior_months), F.lit(1.0))
     return history.select("location_id", "had_arrest", probability.alias("probability"))
 
 
-def _beta_prior(history: DataFrame, months: int) -> tuple[float, float]:
+def _beta_prior(history: DataFrame, months: float) -> tuple[float, float]:
     """The city's prior as imaginary months with an arrest, and in all, by the method of moments."""
     hits = F.col("hits")
     places, total, squares = history.agg(F.count("*"), F.sum(hits), F.sum(hits * hits)).first()
     if not total:
         return 0.0, 1.0
     rate = total / (places * months)
-    if months == 1 or rate == 1:
+    if months == 1 or rate >= 1:
         return rate, 1.0
     variance = (places * squares - total * total) / places**2
     correlation = (variance / (months * rate * (1 - rate)) - 1) / (months - 1)
