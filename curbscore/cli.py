@@ -16,7 +16,7 @@ from types import NoneType
 from pyspark.sql import SparkSession
 
 from curbscore.config import Config
-from curbscore.jobs import full_run, incidents, locations, publish, raw_files, trips
+from curbscore.jobs import full_run, incidents, locations, publish, raw_files, tables, trips
 from curbscore.queries import catalog
 from curbscore.sources.table import Table
 from curbscore.streaming import arrests, exposure, spells, trip_intake, trip_scores
@@ -28,11 +28,18 @@ def unused_folders(spark: SparkSession, table_path: str) -> list[str]:
     return Table(spark, table_path).unused_folders()
 
 
+def export_table(spark: SparkSession, table_path: str, folder: str) -> str:
+    """Write a table's current rows to a new folder as plain Parquet, which any tool can read."""
+    tables.read_stored(spark, table_path).write.parquet(folder)
+    return folder
+
+
 COMMANDS = (
     full_run.run_all,
     locations.load_locations,
     locations.upsert_zones,
     locations.extend_locations,
+    locations.retire_duplicate_locations,
     locations.export_unmapped_cells,
     locations.map_locations_to_zones,
     trips.load_trip_scores,
@@ -45,6 +52,7 @@ COMMANDS = (
     incidents.refresh_arrest_scores,
     incidents.merge_arrest_updates,
     incidents.load_accidents,
+    incidents.load_accident_scores,
     raw_files.ingest_trip_files,
     raw_files.ingest_trip_files_by_position,
     raw_files.ingest_arrest_files,
@@ -52,19 +60,23 @@ COMMANDS = (
     raw_files.score_arrest_files,
     raw_files.restore_files,
     raw_files.list_trip_files,
+    raw_files.report_csv_schemas,
     publish.publish_locations,
     publish.publish_arrest_scores,
     publish.publish_trip_scores,
     publish.publish_accidents,
+    publish.publish_stored_table,
     trip_intake.route_trips,
     trip_intake.deduplicate_trips,
     trip_scores.stream_trip_scores,
     trip_scores.stream_closed_hours,
+    trip_scores.close_hours,
     trip_scores.stream_leaderboard,
     spells.stream_spells,
     arrests.stream_arrest_scores,
     arrests.watch_unmapped_cells,
     exposure.stream_accident_exposure,
+    export_table,
     unused_folders,
 )
 

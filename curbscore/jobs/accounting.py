@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from curbscore import scratch
 from curbscore.jobs.tables import BY_FILE
+from curbscore.operators.joins import without_keys
+from curbscore.sources.csv_files import SetAside
 from curbscore.sources.table import Table, TableSpec
 
 Report = dict[str, int | str]
@@ -53,6 +55,33 @@ def quarantine_lines(refused: DataFrame, output: str, name: str, lines: DataFram
     return table.replace(refused, table.touched_by(lines)).count()
 
 
+def misshapen_to_quarantine(report: Report, output: str, kind: str, source: str) -> SetAside:
+    """For a reader: quarantine the CSV records that do not fit, and count them in ``report``."""
+
+    def set_aside(records: DataFrame) -> None:
+        name = f"{kind}_records"
+        report[f"{name}_misshapen"] = quarantine(records, output, name, source)
+
+    return set_aside
+
+
+def append_or_refuse(
+    table: Table, rows: DataFrame, output: str, source: str, weight: str
+) -> tuple[int, int, int]:
+    """Append the rows with new keys, and quarantine those whose key is stored with other values.
+
+    Returns how many rows were added and refused, and the refused rows' total of ``weight``.
+    """
+    if not table.exists:
+        return table.append(rows).count(), 0, 0
+    offered = scratch.materialize(rows.select(table.read().columns))
+    added = table.append_new(offered).count()
+    stored = table.read(table.touched_by(offered))
+    refused = scratch.materialize(without_keys(offered, stored, offered.columns))
+    reasoned = refused.withColumn("reason", F.lit("key_stored_with_other_values"))
+    return added, quarantine(reasoned, output, table.spec.name, source), total(refused, weight)
+
+
 def read_quarantine(spark: SparkSession, output: str, name: str) -> DataFrame:
     return Table(spark, f"{output}/quarantine/{name}").read()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from curbscore.jobs import tables
 from curbscore.jobs.accounting import Report, job
-from curbscore.jobs.incidents import load_arrest_scores
+from curbscore.jobs.incidents import load_accidents, load_arrest_scores
 from curbscore.jobs.locations import load_locations
 from curbscore.jobs.trips import load_trip_scores
 from curbscore.operators.tallies import side_by_side
@@ -24,9 +24,11 @@ def run_all(
     trips_path: str,
     output: str,
     stage: str | None = None,
+    accidents_path: str | None = None,
 ) -> Report:
     """Load locations, arrest_scores and trip_scores in turn, or only the named ``stage``.
 
+    Each input is a file, folder or pattern. With ``accidents_path``, the last stage is accidents.
     A finished stage leaves its report in ``output`` and is skipped on a restart. Other inputs need
     another output folder, since they would give the same location ids to other points.
     """
@@ -35,13 +37,17 @@ def run_all(
         "arrest_scores": partial(load_arrest_scores, spark, arrests_path, output),
         "trip_scores": partial(load_trip_scores, spark, trips_path, output),
     }
+    if accidents_path:
+        stages["accidents"] = partial(load_accidents, spark, accidents_path, output)
     if stage is not None and stage not in stages:
         raise ValueError(f"unknown stage {stage!r}; choose from {list(stages)}")
     files = FileSystem(spark, output)
     _claim(files, f"{output}/_run/inputs.json", [zones_path, points_path, arrests_path, trips_path])
+    if accidents_path:
+        _claim(files, f"{output}/_run/accident_inputs.json", [accidents_path])
     receipts = {name: f"{output}/_run/{name}.json" for name in stages}
-    if stage == "arrest_scores" and not files.exists(receipts["locations"]):
-        raise RuntimeError("the locations stage must finish before arrests are scored")
+    if stage in ("arrest_scores", "accidents") and not files.exists(receipts["locations"]):
+        raise RuntimeError("the locations stage must finish before incidents are placed")
     chosen = [stage] if stage else list(stages)
     unfinished = [name for name in chosen if not files.exists(receipts[name])]
     for name in unfinished:
@@ -58,16 +64,19 @@ def _claim(files: FileSystem, record: str, inputs: list[str]) -> None:
 
 
 def reconcile(spark: SparkSession, output: str) -> DataFrame:
-    """What each location id amounts to in the three tables of a run."""
+    """What each location id amounts to in the tables of a run; in the accidents if it has those."""
     locations, arrests, trips = (
         spec.open(spark, output).read()
         for spec in (tables.LOCATIONS, tables.ARREST_SCORES, tables.TRIP_SCORES)
     )
-    sums = side_by_side(
-        ["location_id"],
+    tallies = [
         locations.select("location_id"),
         arrests.selectExpr("location_id", "1 AS arrest_rows", "score AS arrest_score"),
         trips.selectExpr("location_id", "1 AS trip_rows", "count AS trips", "score AS usage_score"),
-    )
+    ]
+    if (accidents := tables.ACCIDENTS.open(spark, output)).exists:
+        counts = "1 AS accident_rows", "length(accident_description) AS accident_chars"
+        tallies.append(accidents.read().selectExpr("location_id", *counts))
     known = locations.select("location_id", F.lit(True).alias("known"), "detail")
+    sums = side_by_side(["location_id"], *tallies)
     return known.join(sums, "location_id", "right").fillna(False, "known")

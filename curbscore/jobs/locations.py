@@ -1,13 +1,12 @@
 """Jobs that build, extend and correct the location table."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbscore.functions.geo import CELL, on_earth
 from curbscore.jobs import tables
-from curbscore.jobs.accounting import Report, count_by, job, quarantine
+from curbscore.jobs.accounting import Report, count_by, job, misshapen_to_quarantine, quarantine
+from curbscore.operators.joins import Lookup
 from curbscore.plans import locations as plans
 from curbscore.plans.zones import nearest_zones
 from curbscore.scratch import materialize
@@ -27,12 +26,16 @@ def stored_locations(
 @job
 def load_locations(spark: SparkSession, zones_path: str, points_path: str, output: str) -> Report:
     """Replace the location table with the zone file and the file of arrest points."""
-    screened = plans.screen_zones(inputs.read_points(spark, zones_path))
+    report: Report = {}
+    zone_rows, points = (
+        inputs.read_points(spark, path, misshapen_to_quarantine(report, output, kind, path))
+        for kind, path in [("zone", zones_path), ("point", points_path)]
+    )
+    screened = plans.screen_zones(zone_rows)
     zones = plans.zone_locations(screened)
-    points = inputs.read_points(spark, points_path)
     bad_points = points.where(~on_earth()).withColumn("reason", plans.point_problem())
     numbered = plans.point_locations(points, ["row_id"], plans.next_point_id(zones))
-    return {
+    return report | {
         "zones_rejected": _quarantine_zones(screened, output, zones_path),
         "points_rejected": quarantine(bad_points, output, "points", points_path),
         "locations": tables.LOCATIONS.open(spark, output).replace(zones.union(numbered)).count(),
@@ -70,40 +73,59 @@ def extend_locations(
     table = tables.LOCATIONS.open(spark, output)
     stored = stored_locations(spark, output, None if table.exists else locations_path)
     cells = plans.unmapped_cells(inputs.read_arrests(spark, arrests_path), stored)
-    new = plans.point_locations(cells, CELL, plans.next_point_id(stored))
+    retired = tables.RETIRED_LOCATIONS.open(spark, output).read()
+    ever_used = stored.unionByName(retired, allowMissingColumns=True)
+    new = plans.point_locations(cells, CELL, plans.next_point_id(ever_used))
     added = new.count()
     if added or not table.exists:
         table.replace(stored.unionByName(new))
     return {"locations_added": added}
 
 
+@job
+def retire_duplicate_locations(
+    spark: SparkSession, output: str, locations_path: str | None = None
+) -> Report:
+    """Retire arrest points that share a cell with a smaller id, with their scores and accidents.
+
+    The kept location has the same incidents already. Locations go last, so a stop leaves no
+    incident without one, and a restart finds the same duplicates. Retired ids are not used again.
+    """
+    table = tables.LOCATIONS.open(spark, output)
+    stored = stored_locations(spark, output, None if table.exists else locations_path)
+    retired = Lookup.of(plans.duplicate_points(stored))
+    if retired.rows:
+        tables.RETIRED_LOCATIONS.open(spark, output).append_new(retired.table)
+        for spec in (tables.ARREST_SCORES, tables.ACCIDENTS, tables.ACCIDENT_SCORES):
+            if (incidents := spec.open(spark, output)).exists:
+                incidents.replace(retired.attach(incidents.read(), ["location_id"], "left_anti"))
+    if retired.rows or not table.exists:
+        table.replace(retired.attach(stored, ["location_id"], "left_anti"))
+    return {"locations_retired": retired.rows}
+
+
 @job
 def export_unmapped_cells(
     spark: SparkSession,
     arrests_path: str,
     output: str,
     locations_path: str | None = None,
-    cells_per_file: int = 20_000_000,
+    files: int = 1,
 ) -> Report:
     """Export the cells that have arrests but no location, as CSV for ``load_locations``.
 
-    Each run writes one new file with a header and reports its path. Beyond ``cells_per_file`` it
-    is a folder of such files instead, which the loader reads just as well.
+    Each run writes one new file with a header and reports its path. Ask for more ``files`` to
+    get a folder of them, written side by side, which the loader reads just as well.
     """
     arrests = inputs.read_arrests(spark, arrests_path)
     locations = stored_locations(spark, output, locations_path)
     table = tables.UNMAPPED_CELLS.open(spark, output)
     cells = table.replace(plans.unmapped_cells(arrests, locations))
-    count, blank = cells.count(), F.lit(None).cast("string")
-    points = (
-        cells.repartitionByRange(max(1, math.ceil(count / cells_per_file)), *CELL)
-        .sortWithinPartitions(*CELL)
-        .select("longitude", "latitude", blank.alias("location_id"), blank.alias("borough"))
-    )
+    blanks = [F.lit(None).cast("string").alias(name) for name in ("location_id", "borough")]
     export = f"{output}/exports/unmapped_cells_{table.version:06d}.csv"
-    write_csv(points, export)
+    write_csv(cells, ["longitude", "latitude", *blanks], export, CELL, files)
     without_cell = arrests.where(~on_earth()).count()
-    return {"export": export, "cells": count, "arrests_without_cell": without_cell}
+    return {"export": export, "cells": cells.count(), "arrests_without_cell": without_cell}
 
 
 @job

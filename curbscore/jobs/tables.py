@@ -1,15 +1,22 @@
-"""The tables that batch jobs write under their output folder.
+"""The tables that jobs write under their output folder.
 
-Scores that are mostly appended to are partitioned by year. Tables that every delivery rewrites, or
+Scores that are mostly appended to are partitioned by year. Tables that every delivery changes, or
 that are read a month at a time, are partitioned by month.
 """
 
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
 from curbscore.functions.numbers import TOTAL_TYPE
 from curbscore.operators.constraints import max_length, not_null, unique
+from curbscore.operators.tallies import side_by_side
 from curbscore.plans import arrest_scores, trip_scores
+from curbscore.plans.arrest_history import latest_versions
 from curbscore.plans.arrest_scores import DESCRIPTION_LIMIT
 from curbscore.sources import schemas
-from curbscore.sources.table import TableSpec
+from curbscore.sources.ledger import LedgerSpec
+from curbscore.sources.table import Table, TableSpec
 
 
 def by_year(column: str) -> dict[str, str]:
@@ -44,6 +51,10 @@ LOCATIONS = TableSpec(
 # The inserts and updates of the last zone file that changed anything.
 ZONE_CHANGES = TableSpec("zone_changes", f"{schemas.LOCATIONS}, action string")
 
+RETIRED_LOCATIONS = TableSpec(
+    "retired_locations", "location_id bigint, kept_id bigint", key=["location_id"]
+)
+
 UNMAPPED_CELLS = TableSpec(
     "unmapped_cells", "lat_e4 int, lon_e4 int, latitude double, longitude double, arrests bigint"
 )
@@ -61,8 +72,12 @@ TRIP_SCORES = TableSpec(
 )
 
 # Scores with the sums behind their means. Its marks are the merged deliveries and their sizes.
-MERGED_TRIP_SCORES = TableSpec(
-    "merged_trip_scores", f"{TRIP_TOTAL_SCHEMA}, files int", partitioning=by_month("event_time")
+MERGED_TRIP_SCORES = LedgerSpec(
+    "merged_trip_scores",
+    f"{TRIP_TOTAL_SCHEMA}, files int",
+    partitioning=by_month("event_time"),
+    fold=partial(trip_scores.add_totals, counters=["files"]),
+    live="count != 0",
 )
 
 # Each hour as the first delivery to mention it scored it, and the rows of later deliveries.
@@ -100,6 +115,13 @@ ACCIDENTS = TableSpec(
     rules=[max_length("accident_description", DESCRIPTION_LIMIT)],
 )
 
+ACCIDENT_SCORES = TableSpec(
+    "accident_scores",
+    "location_id bigint, event_time timestamp_ntz, accident_type int, score bigint",
+    partitioning=by_year("event_time"),
+    rules=[unique("location_id", "event_time", "accident_type")],
+)
+
 ZONE_DAYS = TableSpec(
     "zone_days",
     "location_id bigint, day date, trips bigint, usage_score bigint, arrests bigint",
@@ -130,3 +152,58 @@ WHOLE_NUMBER_TRIPS = TableSpec(
 TRIP_FILES = TableSpec(
     "trip_files", "file_name string, n_fields int, data_lines bigint, misshapen_lines bigint"
 )
+
+CSV_SCHEMAS = TableSpec(
+    "csv_schemas",
+    """file_name string, position int, column_name string, inferred_type string, n_empty bigint,
+       n_values bigint, bad_lines bigint""",
+)
+
+LIVE_TRIP_SCORES = LedgerSpec(
+    "live_trip_scores",
+    TRIP_TOTAL_SCHEMA,
+    partitioning=by_month("event_time"),
+    fold=trip_scores.add_totals,
+)
+
+LIVE_ARREST_SCORES = LedgerSpec(
+    "live_arrest_scores",
+    f"{ARREST_KEY_SCHEMA}, score bigint",
+    partitioning=by_month("event_time"),
+    fold=partial(side_by_side, arrest_scores.SCORE_KEY),
+    live="score != 0",
+)
+
+# The version by which each arrest is counted in the live scores.
+COUNTED_VERSIONS = LedgerSpec(
+    "counted_versions",
+    """update_id bigint, published_at timestamp_ntz, arrest_key bigint, arrest_date string,
+       ky_cd int, latitude double, longitude double""",
+    partitioning=BY_ARREST_KEY,
+    fold=latest_versions,
+)
+
+ACCIDENT_EXPOSURE = LedgerSpec(
+    "accident_exposure",
+    """accident_id bigint, location_id bigint, event_time timestamp_ntz, trips bigint,
+       short_trips bigint""",
+    partitioning=by_month("event_time"),
+    fold=partial(side_by_side, ["accident_id", "location_id", "event_time"]),
+)
+
+_LEDGERS = (
+    MERGED_TRIP_SCORES,
+    LIVE_TRIP_SCORES,
+    LIVE_ARREST_SCORES,
+    COUNTED_VERSIONS,
+    ACCIDENT_EXPOSURE,
+)
+
+
+def read_stored(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current rows of any table that a job has published."""
+    output, _, name = table_path.rstrip("/").rpartition("/")
+    for spec in _LEDGERS:
+        if spec.name == name:
+            return spec.open(spark, output or ".").published().read()
+    return Table(spark, table_path).read()

@@ -6,12 +6,11 @@ A *delivery* is one monthly file, named by its ``file_month``.
 from collections.abc import Iterable
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbscore.functions.times import wall_clock
 from curbscore.jobs import tables
-from curbscore.jobs.accounting import Report, job
+from curbscore.jobs.accounting import Report, append_or_refuse, job, misshapen_to_quarantine
 from curbscore.plans import trip_scores as plans
 from curbscore.plans.suitability import daily_usage_and_arrests
 from curbscore.scratch import materialize
@@ -24,25 +23,32 @@ def load_trip_scores(
     spark: SparkSession, trips_path: str, output: str, cutoff: datetime | None = None
 ) -> Report:
     """Append the hourly scores of all trips, or of the hours before ``cutoff``, to the table."""
-    return append_trip_scores(inputs.read_trips(spark, trips_path), output, cutoff)
+    report: Report = {}
+    set_aside = misshapen_to_quarantine(report, output, "trip", trips_path)
+    trips = inputs.read_trips(spark, trips_path, set_aside)
+    wanted = trips if cutoff is None else plans.not_after(trips, cutoff)
+    return report | append_trip_scores(wanted, output, trips_path)
 
 
-def append_trip_scores(trips: DataFrame, output: str, cutoff: datetime | None = None) -> Report:
-    """Score ``trips`` in one pass, and append the hours that the table does not have yet."""
+def append_trip_scores(trips: DataFrame, output: str, source: str) -> Report:
+    """Score ``trips`` in one pass, and append the hours that the table does not have yet.
+
+    Each trip is reported once: as scored, as dropped for being incomplete, or as refused because
+    its hour is stored with other values. Refused hours go to quarantine.
+    """
     tally = materialize(plans.hourly_scores_and_drops(trips))
-    wanted = F.col("location_id").isNotNull()
-    if cutoff is not None:
-        wanted &= F.col("event_time") < wall_clock(cutoff)
+    complete = F.col("location_id").isNotNull()
     table = tables.TRIP_SCORES.open(trips.sparkSession, output)
-    added = table.append_new(tally.where(wanted)).count()
-    hours, scored, dropped = tally.agg(
-        F.count_if(wanted), *[F.sum(F.when(side, F.col("count"))) for side in (wanted, ~wanted)]
-    ).first()
+    added, refused, lost = append_or_refuse(table, tally.where(complete), output, source, "count")
+    sizes = [F.zeroifnull(F.sum(F.when(side, F.col("count")))) for side in (complete, ~complete)]
+    hours, offered, dropped = tally.agg(F.count_if(complete), *sizes).first()
     return {
-        "trips_scored": scored or 0,
-        "trips_dropped": dropped or 0,
+        "trips_scored": offered - lost,
+        "trips_dropped": dropped,
+        "trips_refused": lost,
         "rows_added": added,
-        "rows_already_stored": hours - added,
+        "rows_already_stored": hours - added - refused,
+        "rows_refused": refused,
     }
 
 
@@ -59,9 +65,9 @@ def merge_deliveries(
     table = tables.MERGED_TRIP_SCORES.open(spark, output)
     pending = _pending_deliveries(trips, table)
     if pending:
-        totals = materialize(_delivery_totals(trips, pending), "file_month")
+        totals = materialize(plans.with_means(_delivery_totals(trips, pending)), "file_month")
         for commit in [pending] if together else [{m: size} for m, size in pending.items()]:
-            table.merge(_of_deliveries(totals, commit), _add_totals, marks=commit)
+            table.add(_of_deliveries(totals, commit), marks=commit)
     return {"deliveries_merged": len(pending), "deliveries_stored": len(table.marks)}
 
 
@@ -77,7 +83,7 @@ def withdraw_delivery(
     if (size := trips.count()) != table.marks[month]:
         raise ValueError(f"delivery {month} was merged with {table.marks[month]} rows, not {size}")
     removal = materialize(plans.negate_totals(_delivery_totals(trips, [month]), ["files"]))
-    table.merge(removal, _add_totals, marks={month: None})
+    table.add(plans.with_means(removal), marks={month: None})
     return {"hours_changed": removal.count()}
 
 
@@ -113,27 +119,27 @@ def build_zone_days(
 
 
 def _pending_deliveries(trips: DataFrame, table: Table) -> dict[str, int]:
-    """The deliveries that ``table`` has no mark for, oldest first, with their numbers of rows."""
-    month = F.col("file_month")
-    unseen = trips.where(month.isNull() | ~_is_delivered_in(table.marks))
-    sizes = dict(unseen.groupBy(month).count().collect())
-    if None in sizes:
-        raise ValueError(f"{sizes[None]} trips have no file_month to name their delivery")
-    return {day.isoformat(): size for day, size in sorted(sizes.items())}
-
+    """The deliveries that ``table`` has no mark for, oldest first, with their numbers of rows.
 
-def _is_delivered_in(months: Iterable[str]) -> Column:
-    return F.col("file_month").isin([F.lit(month).cast("date") for month in months])
+    One that has grown or shrunk since it was taken in is an error, or its new rows would be lost.
+    """
+    counts = dict(trips.groupBy("file_month").count().collect())
+    if None in counts:
+        raise ValueError(f"{counts[None]} trips have no file_month to name their delivery")
+    sizes = {day.isoformat(): size for day, size in sorted(counts.items())}
+    for month, size in sizes.items():
+        if table.marks.get(month, size) != size:
+            raise ValueError(
+                f"delivery {month} was taken in with {table.marks[month]} rows but now has {size}; "
+                "withdraw it as it was before offering it again"
+            )
+    return {month: size for month, size in sizes.items() if month not in table.marks}
 
 
 def _of_deliveries(rows: DataFrame, months: Iterable[str]) -> DataFrame:
-    return rows.where(_is_delivered_in(months))
+    return rows.where(F.col("file_month").isin([F.lit(month).cast("date") for month in months]))
 
 
 def _delivery_totals(trips: DataFrame, months: Iterable[str]) -> DataFrame:
     totals = plans.hourly_totals(_of_deliveries(trips, months), by=["file_month"])
     return totals.withColumn("files", F.lit(1))
-
-
-def _add_totals(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return plans.add_totals(stored, changes, counters=["files"])

@@ -11,7 +11,13 @@ from curbscore.operators.ordering import running_totals
 from curbscore.operators.proximity import SiteIndex
 from curbscore.operators.tallies import side_by_side
 from curbscore.plans.arrest_scores import DESCRIPTION_LIMIT
-from curbscore.plans.locations import location_cells, mapped_cells, point_problem, with_cell
+from curbscore.plans.locations import (
+    location_cells,
+    mapped_cells,
+    on_locations,
+    point_problem,
+    with_cell,
+)
 from curbscore.plans.zones import count_by_zone, zone_index
 
 EXPOSURE_MINUTES = 30
@@ -31,6 +37,14 @@ def place_accidents(accidents: DataFrame, locations: DataFrame) -> DataFrame:
     return placed.select("location_id", "event_time", "accident_type", "accident_description")
 
 
+def daily_accident_scores(accidents: DataFrame, locations: DataFrame) -> DataFrame:
+    """The ``score`` of timed reports per location, day and type, first counted per cell."""
+    day = times.midnight(F.col("event_time")).alias("event_time")
+    timed = with_cell(accidents.where(F.col("event_time").isNotNull()))
+    per_cell = timed.groupBy(*CELL, day, "accident_type").agg(F.count("*").alias("score"))
+    return on_locations(per_cell, locations)
+
+
 def unplaced_accidents(accidents: DataFrame, locations: DataFrame) -> DataFrame:
     """The reports that ``place_accidents`` leaves out, with the ``reason``."""
     reason = F.coalesce(
@@ -115,6 +129,19 @@ def with_exposure(accidents: DataFrame, pickups: DataFrame) -> DataFrame:
     return counted.select(*accidents.columns, *EXPOSURE_COUNTS)
 
 
+def gained_exposure(accidents: DataFrame, pickups: DataFrame) -> DataFrame:
+    """``with_exposure`` for only those accidents that some of the pickups are near."""
+    hour, reach = times.clock_hour, times.minutes(EXPOSURE_MINUTES)
+    ends = F.explode(F.array(hour(F.col("pickup") - reach), hour(F.col("pickup") + reach)))
+    reached = lookup_join(
+        accidents.withColumn("hour", hour(F.col("event_time"))),
+        pickups.select("location_id", ends.alias("hour")).distinct(),
+        ["location_id", "hour"],
+        "left_semi",
+    )
+    return with_exposure(materialize(reached.select(accidents.columns)), pickups).where("trips > 0")
+
+
 def _timed_pickups(trips: DataFrame) -> DataFrame:
     named = trips.withColumnsRenamed(
         {"pulocationid": "location_id", "tpep_pickup_datetime": "pickup"}

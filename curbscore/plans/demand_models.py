@@ -35,9 +35,10 @@ def forecast_usage(
         raise ValueError("the training period must begin before the forecast does")
     start, time = times.wall_clock(forecast_from), F.col("event_time")
     end = times.wall_clock(forecast_from + timedelta(weeks=weeks))
-    hourly = materialize(
-        hourly_points(trips).where((time >= times.wall_clock(train_from)) & (time < end))
-    )
+    first, slack = times.wall_clock(train_from), times.hours(1)
+    # The looser bounds on the pickup itself are ones that the file scan can use.
+    near = trips.where(F.col("tpep_pickup_datetime").between(first - slack, end + slack))
+    hourly = materialize(hourly_points(near).where((time >= first) & (time < end)))
     training = hourly.where(time < start)
     exposure = array_literal(_hours_per_slot(train_from, forecast_from), "int")[F.col("slot")]
     first_hour = F.pmod(F.col("slot") - _slot_of(forecast_from), HOURS_PER_WEEK)

@@ -75,6 +75,21 @@ def hourly_net_flow(trips: DataFrame) -> DataFrame:
     return side_by_side(key, movements.drop("time")).withColumn("balance", balance)
 
 
+def rebalancing_need(trips: DataFrame) -> DataFrame:
+    """Per zone and day, the vehicles it must start with so that no hour leaves it short."""
+    lowest, hour = F.min("balance"), F.hour("hour_start")
+    return (
+        hourly_net_flow(trips)
+        .groupBy("location_id", F.col("hour_start").cast("date").alias("day"))
+        .agg(
+            F.sum("departures").alias("departures"),
+            F.sum("arrivals").alias("arrivals"),
+            F.greatest(-lowest, F.lit(0)).alias("vehicles_needed"),
+            F.when(lowest < 0, F.min_by(hour, F.col("balance") * 24 + hour)).alias("lowest_hour"),
+        )
+    )
+
+
 def peak_concurrency(trips: DataFrame) -> DataFrame:
     """The most short trips from each zone under way at once, and when that first happened.
 

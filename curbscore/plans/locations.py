@@ -97,6 +97,18 @@ def unmapped_cells(arrests: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_points(locations: DataFrame) -> DataFrame:
+    """Each arrest point whose cell holds a smaller id, with the smallest there as ``kept_id``."""
+    cells, own_id = location_cells(locations), F.col("location_id")
+    shared = (
+        cells.groupBy(*CELL)
+        .agg(F.min(own_id).alias("kept_id"), F.count("*").alias("locations"))
+        .where(F.col("locations") > 1)
+    )
+    points = lookup_join(cells.where(own_id > LAST_ZONE_ID), shared, CELL)
+    return points.where(own_id > F.col("kept_id")).select("location_id", "kept_id")
+
+
 def upsert_zones(stored: DataFrame, zones: DataFrame) -> DataFrame:
     """Stored and incoming locations together, with the ``action`` that each id calls for."""
 

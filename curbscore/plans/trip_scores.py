@@ -63,9 +63,9 @@ def per_hour(
     )
 
 
-def hourly_points(trips: DataFrame, hour: Hour = Hour.NEAREST) -> DataFrame:
-    """Just ``count`` and ``score`` per location and hour."""
-    return per_hour(complete_trips(trips), _count_and_score(), hour)
+def hourly_points(trips: DataFrame, hour: Hour = Hour.NEAREST, by: Sequence[str] = ()) -> DataFrame:
+    """Just ``count`` and ``score`` per location and hour, kept apart by the columns in ``by``."""
+    return per_hour(complete_trips(trips), _count_and_score(), hour, by)
 
 
 def hourly_totals(trips: DataFrame, hour: Hour = Hour.NEAREST, by: Sequence[str] = ()) -> DataFrame:
@@ -73,16 +73,13 @@ def hourly_totals(trips: DataFrame, hour: Hour = Hour.NEAREST, by: Sequence[str]
     return per_hour(complete_trips(trips), _all_totals(), hour, by)
 
 
-def add_totals(stored: DataFrame, more: DataFrame, counters: Sequence[str] = ()) -> DataFrame:
-    """Add totals and ``counters`` key by key and renew the means; emptied hours are dropped."""
-    counts = ["count", "score", *counters]
-    columns = [*SCORE_KEY, *counts, *_TOTALS]
-    stacked = stored.select(columns).union(more.select(columns))
-    added = stacked.groupBy(*SCORE_KEY).agg(
-        *[F.sum(name).alias(name) for name in counts],
+def add_totals(totals: DataFrame, counters: Sequence[str] = ()) -> DataFrame:
+    """Add up totals and ``counters`` key by key, and renew the means."""
+    added = totals.groupBy(*SCORE_KEY).agg(
+        *[F.sum(name).alias(name) for name in ["count", "score", *counters]],
         *[sum_of_totals(name).alias(name) for name in _TOTALS],
     )
-    return with_means(added.where(F.col("count") != 0))
+    return with_means(added)
 
 
 def negate_totals(totals: DataFrame, counters: Sequence[str] = ()) -> DataFrame:
@@ -100,12 +97,18 @@ def hourly_scores(
     trips: DataFrame, hour: Hour = Hour.NEAREST, cutoff: datetime | None = None
 ) -> DataFrame:
     """The rows of the trip score table; with a ``cutoff``, only the hours strictly before it."""
-    if cutoff is None:
-        return with_means(hourly_totals(trips, hour)).select(*SCORE_COLUMNS)
+    wanted = trips if cutoff is None else not_after(trips, cutoff, hour)
+    return with_means(hourly_totals(wanted, hour)).select(*SCORE_COLUMNS)
+
+
+def not_after(trips: DataFrame, cutoff: datetime, hour: Hour = Hour.NEAREST) -> DataFrame:
+    """The trips whose hour lies strictly before ``cutoff``, and those without a pickup time."""
+    pickup, limit = F.col("tpep_pickup_datetime"), times.wall_clock(cutoff)
     # The looser bound on the pickup itself is one that the file scan can use.
-    limit = times.wall_clock(cutoff)
-    early = trips.where(F.col("tpep_pickup_datetime") < limit + times.hours(1))
-    return hourly_scores(early, hour).where(F.col("event_time") < limit)
+    scanned = trips.where(pickup.isNull() | (pickup < limit + times.hours(1)))
+    event_time = times.clock_hour(pickup + times.minutes(hour.value))
+    is_early = (pickup < limit - times.hours(1)) | (event_time < limit)
+    return scanned.where(pickup.isNull() | is_early)
 
 
 def hourly_scores_and_drops(trips: DataFrame) -> DataFrame:

@@ -99,6 +99,11 @@ def zone_hourly_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.hourly_net_flow(DataFolder(spark, data_dir).trips())
 
 
+def zone_rebalancing_need(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many vehicles each zone needs at midnight to get through the day's short trips."""
+    return fleet.rebalancing_need(DataFolder(spark, data_dir).trips())
+
+
 def zone_peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most short trips under way at once from each zone, to size its fleet."""
     return fleet.peak_concurrency(DataFolder(spark, data_dir).trips())

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbscore.jobs import full_run, incidents, locations, publish, raw_files, tables, trips
+from curbscore.operators.tallies import side_by_side
 from curbscore.plans.locations import location_points
 from curbscore.plans.trip_scores import SCORE_COLUMNS, SCORE_KEY, withdrawal_outcome
 from curbscore.queries.data_folder import DataFolder
 from curbscore.scratch import materialize, new_folder
-from curbscore.sources.database import embedded_database
+from curbscore.sources import inputs
+from curbscore.sources.csv_files import write_csv_files
+from curbscore.sources.database import Database, embedded_database
+from curbscore.sources.database_tables import ARREST_SCORE_TABLE
 
 
 def location_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +134,37 @@ def accident_location_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.ACCIDENTS.open(spark, output).read()
 
 
+def accident_score_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accident score table: reports per stored location, day and type."""
+    data, output = DataFolder(spark, data_dir), new_folder(spark)
+    incidents.load_accident_scores(spark, data.accidents_path, output, data.locations_path)
+    return tables.ACCIDENT_SCORES.open(spark, output).read()
+
+
+def location_duplicates_retire(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's arrests and accidents before and after duplicate points are retired."""
+    data, output = DataFolder(spark, data_dir), new_folder(spark)
+
+    def tallies(when: str) -> tuple[DataFrame, DataFrame]:
+        scores = tables.ARREST_SCORES.open(spark, output).read()
+        accidents = tables.ACCIDENTS.open(spark, output).read()
+        return (
+            scores.selectExpr("location_id", f"score AS {when}_score"),
+            accidents.selectExpr("location_id", f"1 AS {when}_accidents"),
+        )
+
+    incidents.load_arrest_scores(spark, data.arrests_path, output, data.locations_path)
+    incidents.load_accidents(spark, data.accidents_path, output, data.locations_path)
+    old_scores, old_accidents = tallies("old")
+    locations.retire_duplicate_locations(spark, output, data.locations_path)
+    new_scores, new_accidents = tallies("new")
+    ids = data.locations().select("location_id")
+    sums = side_by_side(["location_id"], ids, old_scores, new_scores, old_accidents, new_accidents)
+    retired = tables.RETIRED_LOCATIONS.open(spark, output).read()
+    mapped = retired.join(sums, "location_id", "right")
+    return mapped.withColumn("kept_id", F.coalesce("kept_id", "location_id"))
+
+
 def full_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location id's rows and totals after loading locations, arrest scores and trip scores."""
     data, output = DataFolder(spark, data_dir), new_folder(spark)
@@ -139,6 +174,44 @@ def full_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_run.reconcile(spark, output)
 
 
+def csv_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``full_scoring_run`` with accidents, from the five inputs exported as CSV files."""
+    data, files, output = DataFolder(spark, data_dir), new_folder(spark), new_folder(spark)
+    write_csv_files(data.zones(), f"{files}/zones")
+    write_csv_files(inputs.read_points(spark, data.points_path), f"{files}/points")
+    write_csv_files(data.arrests(), f"{files}/arrests")
+    write_csv_files(data.trips(), f"{files}/trips.csv", by="file_month")
+    write_csv_files(data.accidents(), f"{files}/accidents")
+    full_run.run_all(
+        spark,
+        zones_path=f"{files}/zones",
+        points_path=f"{files}/points",
+        arrests_path=f"{files}/arrests/*.csv",
+        trips_path=f"{files}/trips*.csv",
+        accidents_path=f"{files}/accidents/part-*",
+        output=output,
+    )
+    return full_run.reconcile(spark, output)
+
+
+def stored_table_database_append(
+    spark: SparkSession, data_dir: str, name: str = "arrest_score_refreshed"
+) -> DataFrame:
+    """Arrest scores with all updates applied, as an embedded database holds them under ``name``.
+
+    Only a local session can reach that database. On a cluster, run ``publish_stored_table``.
+    """
+    data, output = DataFolder(spark, data_dir), new_folder(spark)
+    incidents.load_arrest_scores(
+        spark, data.arrests_path, output, data.locations_path, data.updates_path
+    )
+    with embedded_database(spark) as settings:
+        publish.publish_stored_table(spark, f"{output}/{tables.ARREST_SCORES.name}", name, settings)
+        database = Database(spark, settings)
+        database.define_table(name, like=ARREST_SCORE_TABLE)
+        return materialize(database.read_events(name))
+
+
 def score_database_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals read back after publishing both score tables to an embedded database.
 

@@ -1,8 +1,7 @@
-WITH on_time AS (
+SELECT location_id, event_time, count(*) AS "count", sum(points)::BIGINT AS score, status
+FROM (
+    SELECT *, CASE WHEN event_time < date_trunc('month', file_month) THEN 'late'
+        WHEN event_time < date_trunc('month', max(file_month) OVER ()) THEN 'closed'
+        ELSE 'open' END AS status
     FROM complete_trips
-    WHERE pickup >= file_month - INTERVAL 2 HOUR AND pickup < file_month + INTERVAL 1 MONTH
-)
-SELECT location_id, event_time, count(*) AS "count", sum(points)::BIGINT AS score
-FROM on_time
-WHERE event_time + INTERVAL 30 MINUTE <= (SELECT max(pickup) - INTERVAL 2 HOUR FROM on_time)
-GROUP BY ALL
+) GROUP BY ALL

@@ -18,10 +18,10 @@ def stream_trip_hourly_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_closed_hour_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scores of on-time trips, each hour written once after the watermark has passed it."""
+    """Hourly scores by ``status``: written once and closed, still open, or set aside as late."""
     output = new_folder(spark)
     trip_scores.stream_closed_hours(spark, DataFolder(spark, data_dir).trips_path, output)
-    return trip_scores.read_closed_hours(spark, output)
+    return trip_scores.HOUR_BOOK.open(spark, output).read()
 
 
 def stream_sliding_top_zones(spark: SparkSession, data_dir: str) -> DataFrame:

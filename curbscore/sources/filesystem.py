@@ -1,17 +1,24 @@
 """The few file operations that jobs need, on any file system or object store Spark can reach."""
 
 import posixpath
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """A pattern that matches only ``path``, for readers that take every path as a pattern."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The Hadoop file system that holds ``path``, opened with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._store = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm, self._settings = spark._jvm, spark._jsc.hadoopConfiguration()
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._store = self._path(path).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         return self._store.exists(self._path(path))
@@ -19,6 +26,10 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._store.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        return self._store.getContentSummary(self._path(path)).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match ``pattern``, in name order."""
         return [status.getPath().toString() for status in self._matches(pattern)]
@@ -35,6 +46,17 @@ class FileSystem:
         finally:
             stream.close()
 
+    def first_line(self, path: str) -> str | None:
+        """The first line of a text file, compressed or not; None if the file is empty."""
+        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._settings)
+        stream, io = self._store.open(self._path(path)), self._jvm.java.io
+        try:
+            if codec := codecs.getCodec(self._path(path)):
+                stream = codec.createInputStream(stream)
+            return io.BufferedReader(io.InputStreamReader(stream, "UTF-8")).readLine()
+        finally:
+            stream.close()
+
     def create_text(self, path: str, text: str) -> None:
         """Create a small file, which appears whole or not at all."""
         draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
@@ -57,19 +79,27 @@ class FileSystem:
         return self._store.globStatus(self._path(pattern)) or []
 
 
-class TemporaryFolder(FileSystem):
-    """A folder newly made inside ``parent``, removed by the end of the application at the latest.
+class NewFolder(FileSystem):
+    """A folder newly made inside ``parent``, under a name that nothing else has.
 
     This is the only code that deletes anything, and all it can delete is the folder it made.
     """
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, parent)
-        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         self._made = self._path(self.path)
         self._store.mkdirs(self._made)
-        self._store.deleteOnExit(self._made)
 
     def remove(self) -> None:
         self._store.cancelDeleteOnExit(self._made)
         self._store.delete(self._made, True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that is removed by the end of the application at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent, prefix)
+        self._store.deleteOnExit(self._made)

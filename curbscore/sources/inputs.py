@@ -1,90 +1,90 @@
 """Batch readers for the inputs, always with a declared schema.
 
-A path names CSV if it ends in ``.csv`` (compressed or not, and possibly a pattern); otherwise it
-is Parquet or a table that another job has published.
+A path is a file, folder or pattern. It is CSV if it or its files end in ``.csv``, compressed
+or not; otherwise it is Parquet or a table that another job has published. A CSV record with another
+field count than its header fails the read, unless the caller has somewhere to ``set_aside`` such.
 """
 
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from curbscore.operators.ordering import number_rows
 from curbscore.scratch import materialize
 from curbscore.sources import schemas
+from curbscore.sources.csv_files import CsvFiles, SetAside, list_files
 from curbscore.sources.filesystem import FileSystem
 from curbscore.sources.table import Table
 from curbscore.sources.text_files import read_text_lines
 
+_CSV_NAME = re.compile(r"\.csv(\.(gz|bz2|zst))?/?$", re.IGNORECASE)
+
 # Columns that a publisher's CSV file may lack, and what stands in for them.
 _CSV_STAND_INS = {
     "congestion_surcharge": "NULL",
     "file_month": "regexp_substr(_metadata.file_name, '[0-9]{4}-[0-9]{2}')",
 }
+_PLACE_TYPE = "struct<file: string, block: bigint, serial: bigint>"
+_PLACE = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
 
 
-def read_trips(spark: SparkSession, path: str) -> DataFrame:
-    return _read(spark, path, schemas.TRIPS)
+def read_trips(spark: SparkSession, path: str, set_aside: SetAside | None = None) -> DataFrame:
+    return _read(spark, path, schemas.TRIPS, set_aside)
 
 
-def read_arrests(spark: SparkSession, path: str) -> DataFrame:
-    return _read(spark, path, schemas.ARRESTS)
+def read_arrests(spark: SparkSession, path: str, set_aside: SetAside | None = None) -> DataFrame:
+    return _read(spark, path, schemas.ARRESTS, set_aside)
 
 
 def read_arrest_updates(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, schemas.ARREST_UPDATES)
 
 
-def read_accidents(spark: SparkSession, path: str) -> DataFrame:
-    return _read(spark, path, schemas.ACCIDENTS)
+def read_accidents(spark: SparkSession, path: str, set_aside: SetAside | None = None) -> DataFrame:
+    return _read(spark, path, schemas.ACCIDENTS, set_aside)
 
 
 def read_locations(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, schemas.LOCATIONS)
 
 
-def read_points(spark: SparkSession, path: str) -> DataFrame:
-    """A zone file or a file of arrest points. In CSV, ``row_id`` is the row's position."""
-    if not _is_csv(path):
+def read_points(spark: SparkSession, path: str, set_aside: SetAside | None = None) -> DataFrame:
+    """A zone file or a file of arrest points. CSV without ``row_id`` is numbered in its order."""
+    if not _is_csv(spark, path):
         return _read(spark, path, schemas.POINTS)
-    position = F.struct(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
-    )
-    points = _read_csv(spark, path, schemas.POINT_FIELDS).withColumn("position", position)
-    return number_rows(materialize(points), ["position"], "row_id").drop("position")
+    files = CsvFiles(spark, path)
+    if files.all_have("row_id"):
+        return files.read(schemas.POINTS, {}, set_aside)
+    schema = f"{schemas.POINT_FIELDS}, _place {_PLACE_TYPE}"
+    points = materialize(files.read(schema, {"_place": _PLACE}, set_aside))
+    return number_rows(points, ["_place"], "row_id").drop("_place")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Numbered raw lines, from a ``.parquet`` archive of them or a folder or pattern of files."""
-    if path.rstrip("/").endswith(".parquet"):
+    if _is_parquet(path):
         return _read(spark, path, schemas.LINES)
     if FileSystem(spark, path).last_match(path) is None:
         raise FileNotFoundError(f"no file matches {path}")
     return read_text_lines(spark, path)
 
 
-def _is_csv(path: str) -> bool:
-    return re.search(r"\.csv(\.(gz|bz2|zst))?/?$", path, re.IGNORECASE) is not None
-
+def _is_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if _is_csv(path):
-        return _read_csv(spark, path, schema)
-    table = Table(spark, path)
-    return table.read() if table.exists else spark.read.schema(schema).parquet(path)
 
+def _is_csv(spark: SparkSession, path: str) -> bool:
+    if _CSV_NAME.search(path):
+        return True
+    if _is_parquet(path) or Table(spark, path).exists:
+        return False
+    return any(map(_CSV_NAME.search, list_files(spark, path)))
 
-def _read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Pick columns by name from files of one layout; a value of the wrong type becomes null.
 
-    A file with another header fails the read: such files are for the raw-line jobs.
-    """
-    matches = FileSystem(spark, path).glob(path)
-    text = spark.read.csv(matches or path, header=True, enforceSchema=False, escape='"')
-    declared = StructType.fromDDL(schema)
-    absent = set(declared.names) - {name.lower() for name in text.columns}
-    if missing := absent - set(_CSV_STAND_INS):
-        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
-    padded = text.select("*", *[F.expr(_CSV_STAND_INS[name]).alias(name) for name in absent])
-    return padded.select(*[F.col(c.name).try_cast(c.dataType).alias(c.name) for c in declared])
+def _read(
+    spark: SparkSession, path: str, schema: str, set_aside: SetAside | None = None
+) -> DataFrame:
+    if _is_csv(spark, path):
+        return CsvFiles(spark, path).read(schema, _CSV_STAND_INS, set_aside)
+    table = Table(spark, path)
+    return table.read() if table.exists else spark.read.schema(schema).parquet(path)

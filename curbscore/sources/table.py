@@ -4,11 +4,10 @@ Spark's overwrite mode deletes the old files before the new ones are complete, a
 leaves half the rows behind when a job stops. So every write here goes to a fresh folder, is
 checked, and is then published by one small file in ``_commits`` that lists the live folders. The
 same file holds *marks*, such as the deliveries already merged, so that data and progress can never
-disagree. Nothing is deleted, and a table has one writer at a time.
+disagree. A table has one writer at a time, which removes only folders that it wrote itself.
 """
 
 import json
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
@@ -19,16 +18,18 @@ from pyspark.sql.types import StructType
 
 from curbscore.operators.constraints import Rule, enforce
 from curbscore.operators.joins import without_keys
-from curbscore.sources.filesystem import FileSystem
+from curbscore.sources.filesystem import FileSystem, NewFolder
 
 # Picks partitions by their values, which it is given as text: {"month": "2017-03-01"}.
 PartitionFilter = Callable[[Mapping[str, str | None]], bool]
 Marks = Mapping[str, int | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Replaced folders outlast this many commits, for readers that are still at work on them.
+_GRACE_COMMITS = 4
 
 
-def _everything(_partition: Mapping[str, str | None]) -> bool:
+def everything(_partition: Mapping[str, str | None]) -> bool:
     return True
 
 
@@ -43,6 +44,7 @@ class TableSpec:
     """A table's definition. ``partitioning`` maps each folder level to a SQL expression.
 
     Rows are shuffled by partition before they are written, unless they ``arrive_grouped``.
+    The files of a table that ``holds_changes`` cannot be read without its definition.
     """
 
     name: str
@@ -51,6 +53,7 @@ class TableSpec:
     partitioning: Mapping[str, str] = field(default_factory=dict)
     rules: Sequence[Rule] = ()
     arrive_grouped: bool = False
+    holds_changes: bool = False
 
     def open(self, spark: SparkSession, output: str) -> "Table":
         """This table within the folder ``output``, whether or not it has been written yet."""
@@ -66,6 +69,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec | None = None):
         self.spark, self.path, self.spec = spark, path.rstrip("/"), spec
         self._files = FileSystem(spark, path)
+        self._last_live: dict[NewFolder, int] = {}
         self._commit = {"version": 0, "schema": spec and spec.schema, "folders": [], "marks": {}}
         if latest := self._files.last_match(f"{self.path}/_commits/*.json"):
             self._commit = json.loads(self._files.read_text(latest))
@@ -89,44 +93,30 @@ class Table:
             raise FileNotFoundError(f"no table has been published at {self.path} yet")
         return self
 
-    def read(self, where: PartitionFilter = _everything) -> DataFrame:
+    def read(self, where: PartitionFilter = everything) -> DataFrame:
         """The rows of the chosen partitions; the others are neither listed nor opened."""
-        if self.spec is None:
-            self.published()
-        return self._scan([f for f in self._commit["folders"] if where(_partition_of(f))])
+        if self.spec is None and self.published()._commit.get("holds_changes"):
+            raise ValueError(f"{self.path} holds changes; read it with jobs.tables.read_stored")
+        return self._scan(self._folders(where))
 
     def touched_by(self, rows: DataFrame, *levels: str) -> PartitionFilter:
         """A filter for the stored partitions that ``rows`` fall in, by some levels or by all."""
         levels = levels or tuple(self.spec.partitioning)
         if not levels or not self._commit["folders"]:
-            return _everything
+            return everything
         values = rows.selectExpr(*[f"{self.spec.partitioning[n]} AS {n}" for n in levels])
         texts = values.distinct().selectExpr(*[f"nullif(string({n}), '')" for n in levels])
         touched = set(map(tuple, texts.collect()))
         return lambda partition: tuple(partition[level] for level in levels) in touched
 
     def replace(
-        self, rows: DataFrame, where: PartitionFilter = _everything, marks: Marks | None = None
+        self, rows: DataFrame, where: PartitionFilter = everything, marks: Marks | None = None
     ) -> DataFrame:
         """Drop the chosen partitions and add ``rows``, in one commit. Returns the written rows.
 
         ``marks`` are set by the same commit; a mark of None is removed.
         """
-        folders = self._write(rows)
-        written = self._scan(folders)
-        enforce(written, self.spec.rules, self.spec.name)
-        kept = [f for f in self._commit["folders"] if not where(_partition_of(f))]
-        marks = {**self.marks, **(marks or {})}
-        commit = {
-            "version": self.version + 1,
-            "schema": " ".join(self.spec.schema.split()),
-            "folders": kept + folders,
-            "marks": {name: value for name, value in marks.items() if value is not None},
-        }
-        path = f"{self.path}/_commits/{commit['version']:012d}.json"
-        self._files.create_text(path, json.dumps(commit, indent=1))
-        self._commit = commit
-        return written
+        return self._swap(self._folders(where), rows, marks)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Add ``rows`` as they are."""
@@ -164,6 +154,36 @@ class Table:
         depth = max((folder.count("/") for folder in live), default=1)
         return [f"{self.path}/{f}" for f in self._list("data" + "/[!_.]*" * depth) if f not in live]
 
+    def _folders(self, where: PartitionFilter) -> list[str]:
+        return [folder for folder in self._commit["folders"] if where(_partition_of(folder))]
+
+    def _swap(self, old: Sequence[str], rows: DataFrame, marks: Marks | None = None) -> DataFrame:
+        folders, dropped = self._write(rows), set(old)
+        written = self._scan(folders)
+        enforce(written, self.spec.rules, self.spec.name)
+        marks = {**self.marks, **(marks or {})}
+        commit = {
+            "version": self.version + 1,
+            "schema": " ".join(self.spec.schema.split()),
+            "holds_changes": self.spec.holds_changes,
+            "folders": [f for f in self._commit["folders"] if f not in dropped] + folders,
+            "marks": {name: value for name, value in marks.items() if value is not None},
+        }
+        path = f"{self.path}/_commits/{commit['version']:012d}.json"
+        self._files.create_text(path, json.dumps(commit, indent=1))
+        self._commit = commit
+        self._retire_own_folders()
+        return written
+
+    def _retire_own_folders(self) -> None:
+        live = {folder.split("/")[1] for folder in self._commit["folders"]}
+        for folder, last_live in list(self._last_live.items()):
+            if folder.name in live:
+                self._last_live[folder] = self.version
+            elif self.version - last_live > _GRACE_COMMITS:
+                folder.remove()
+                del self._last_live[folder]
+
     def _write(self, rows: DataFrame) -> list[str]:
         levels = self.spec.partitioning
         laid_out = rows.select(
@@ -173,9 +193,10 @@ class Table:
         if levels and not self.spec.arrive_grouped:
             # Gathers each small partition into one file and spreads a large one over many tasks.
             laid_out = laid_out.hint("rebalance", *levels)
-        folder = f"data/{uuid.uuid4().hex}"
-        laid_out.write.partitionBy(*levels).parquet(f"{self.path}/{folder}")
-        return self._list(folder + "".join(f"/{level}=*" for level in levels))
+        folder = NewFolder(self.spark, f"{self.path}/data", "rows")
+        self._last_live[folder] = self.version
+        laid_out.write.partitionBy(*levels).parquet(folder.path, mode="append")
+        return self._list(f"data/{folder.name}" + "".join(f"/{level}=*" for level in levels))
 
     def _list(self, pattern: str) -> list[str]:
         depth = len(pattern.split("/"))

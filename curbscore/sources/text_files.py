@@ -1,10 +1,11 @@
 """Raw text files as rows of (file_name, line_no, line), and back.
 
-No step needs a whole file in one task. A file is read in blocks that are numbered afterwards, and
-a very long one is written as a folder of consecutive pieces, which reads back as one file.
+A file is read in blocks that are numbered afterwards, so no task needs a whole one. On request it
+is also written by many tasks, as a folder of consecutive pieces that reads back as one file.
 """
 
 import posixpath
+import sys
 from collections import defaultdict
 from urllib.parse import unquote
 
@@ -13,27 +14,39 @@ from pyspark.sql import functions as F
 
 from curbscore.operators.joins import lookup_join
 from curbscore.scratch import materialize
-from curbscore.sources import schemas
-from curbscore.sources.filesystem import FileSystem, TemporaryFolder
+from curbscore.sources.filesystem import FileSystem, TemporaryFolder, literal_pattern
 from curbscore.sources.table import no_rows
 
-LINES_PER_PIECE = 5_000_000
+_BLOCK_LINES = "path string, block bigint, serial bigint, line string"
 
 
-def read_text_lines(spark: SparkSession, *patterns: str) -> DataFrame:
-    """The numbered lines of the files or folders that match any pattern; no others are opened."""
+def scan_text(spark: SparkSession, *patterns: str) -> DataFrame:
+    """The lines of the files or folders that match any pattern; no others are opened.
+
+    Within one scan, ``path``, ``block`` and ``serial`` put each file's lines in order.
+    """
     paths = sorted({path for p in patterns for path in FileSystem(spark, p).glob(p)})
     if not paths:
-        return no_rows(spark, schemas.LINES)
-    # Serial numbers depend on how Spark packs blocks into tasks, so they are drawn only once.
-    lines = materialize(
-        spark.read.text(paths, recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line"),
-        )
+        return no_rows(spark, _BLOCK_LINES)
+    return spark.read.text(list(map(literal_pattern, paths)), recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line"),
     )
+
+
+def file_name() -> Column:
+    """The name of the file that a row of ``scan_text`` belongs to."""
+    last_part = F.substring_index(_whole_file(), "/", -1)
+    # url_decode would read a plus sign as a space.
+    return F.url_decode(F.replace(last_part, F.lit("+"), F.lit("%2B")))
+
+
+def read_text_lines(spark: SparkSession, *patterns: str) -> DataFrame:
+    """Like ``scan_text``, with file names and line numbers."""
+    # Blocks and serial numbers change with the number of executors, so they are drawn only once.
+    lines = materialize(scan_text(spark, *patterns))
     numbered = lookup_join(lines, _block_offsets(lines), ["path", "block"])
     line_no = F.col("serial") + F.col("offset")
     return numbered.select("file_name", line_no.alias("line_no"), "line")
@@ -41,11 +54,11 @@ def read_text_lines(spark: SparkSession, *patterns: str) -> DataFrame:
 
 def _block_offsets(lines: DataFrame) -> DataFrame:
     """For each block, its file's name and what turns its serial numbers into line numbers."""
-    whole_file = F.regexp_replace("path", r"/piece-[0-9]+\z", "")
+    whole_file = _whole_file()
     blocks = (
         lines.groupBy("path", "block")
         .agg(F.min("serial").alias("first"), F.count("*").alias("lines"))
-        .withColumn("file_name", _last_part(whole_file))
+        .withColumn("file_name", file_name())
     )
     so_far = Window.partitionBy("file_name").orderBy("path", "block")
     offset = F.sum("lines").over(so_far) - F.col("lines") - F.col("first") + 1
@@ -54,16 +67,18 @@ def _block_offsets(lines: DataFrame) -> DataFrame:
     return blocks.select("path", "block", "file_name", checked.alias("offset"))
 
 
-def _last_part(uri: Column) -> Column:
-    # url_decode would read a plus sign as a space.
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+def _whole_file() -> Column:
+    return F.regexp_replace("path", r"/piece-[0-9]+\z", "")
+
 
+def write_text_files(lines: DataFrame, folder: str, lines_per_piece: int | None = None) -> int:
+    """Lay ``lines`` out as files in a new ``folder``. Returns the number of files.
 
-def write_text_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> int:
-    """Lay ``lines`` out as files in a new ``folder``. Returns the number of files."""
+    With ``lines_per_piece``, every file, however short, becomes a folder of pieces instead.
+    """
     staging = TemporaryFolder(lines.sparkSession, folder, "_staging")
     (
-        lines.withColumn("piece", F.floor((F.col("line_no") - 1) / lines_per_piece))
+        lines.withColumn("piece", F.expr(f"(line_no - 1) DIV {lines_per_piece or sys.maxsize}"))
         .repartition("file_name", "piece")
         .sortWithinPartitions("file_name", "piece", "line_no")
         .select("file_name", "piece", "line")
@@ -74,22 +89,25 @@ def write_text_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES
     pieces_of = defaultdict(dict)
     for path in staging.glob(f"{staging.path}/rows/file_name=*/piece=*/part-*"):
         name, piece = (unquote(level.split("=", 1)[1]) for level in path.split("/")[-3:-1])
-        if "/" in name or name.startswith((".", "_")):
-            raise ValueError(f"{name!r} is not the name of a visible file")
+        if "/" in name or name in (".", ".."):
+            raise ValueError(f"{name!r} is not the name of a file")
         pieces_of[name][int(piece)] = path
     for name, pieces in pieces_of.items():
         for piece, path in pieces.items():
-            suffix = f"/piece-{piece:019d}" if len(pieces) > 1 else ""
+            suffix = f"/piece-{piece:019d}" if lines_per_piece else ""
             staging.move(path, f"{folder}/{name}{suffix}")
     staging.remove()
     return len(pieces_of)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write CSV with a header to a new ``path``: one file, or a folder for several partitions."""
+def write_csv(
+    rows: DataFrame, columns: list[str | Column], path: str, order_by: list[str], files: int = 1
+) -> None:
+    """Write sorted CSV with a header to a new ``path``: one file, or a folder of several."""
     staging = TemporaryFolder(rows.sparkSession, posixpath.dirname(path), "_staging")
     written = f"{staging.path}/rows"
-    rows.write.csv(written, header=True, escape='"')
-    parts = staging.glob(f"{written}/part-*")
-    staging.move(parts[0] if len(parts) == 1 else written, path)
+    in_order = rows.repartitionByRange(files, *order_by).sortWithinPartitions(*order_by)
+    writer = in_order.select(*columns).write.option("maxRecordsPerFile", 0)
+    writer.csv(written, header=True, escape='"')
+    staging.move(staging.last_match(f"{written}/part-*") if files == 1 else written, path)
     staging.remove()

@@ -10,27 +10,16 @@ from pyspark.sql import functions as F
 from curbscore.functions.geo import CELL, POINT
 from curbscore.jobs.accounting import Report, job
 from curbscore.jobs.locations import stored_locations
-from curbscore.jobs.tables import ARREST_KEY_SCHEMA, BY_ARREST_KEY, by_month
+from curbscore.jobs.tables import BY_ARREST_KEY, COUNTED_VERSIONS, LIVE_ARREST_SCORES
 from curbscore.operators.joins import Lookup
-from curbscore.operators.tallies import side_by_side
 from curbscore.plans.arrest_history import latest_versions
-from curbscore.plans.arrest_scores import SCORE_KEY, score_changes
+from curbscore.plans.arrest_scores import score_changes
 from curbscore.plans.locations import mapped_cells, with_cell
 from curbscore.scratch import materialize
 from curbscore.sources import schemas
 from curbscore.sources.table import TableSpec
 from curbscore.streaming.runner import CATCH_UP, Batch, Pace, read_stream, run_batches
 
-LIVE_ARREST_SCORES = TableSpec(
-    "live_arrest_scores", f"{ARREST_KEY_SCHEMA}, score bigint", partitioning=by_month("event_time")
-)
-COUNTED_VERSIONS = TableSpec(
-    "counted_versions",
-    """update_id bigint, published_at timestamp_ntz, arrest_key bigint, arrest_date string,
-       ky_cd int, latitude double, longitude double""",
-    key=["arrest_key"],
-    partitioning=BY_ARREST_KEY,
-)
 LIVE_UNMAPPED_CELLS = TableSpec(
     "live_unmapped_cells",
     "lat_e4 int, lon_e4 int, first_seen timestamp_ntz, last_seen timestamp_ntz, arrests bigint",
@@ -64,19 +53,14 @@ def stream_arrest_scores(
         counted = materialize(stored.join(arrived, "arrest_key", "left_semi"))
         latest = latest_versions(counted.unionByName(arrived))
         if batch.is_new_to(scores):
-            changes = materialize(score_changes(latest, counted, locations))
-            scores.merge(changes, _add_scores, batch.mark)
-        versions.upsert(latest, batch.mark)
+            scores.add(score_changes(latest, counted, locations), batch.mark)
+        versions.add(latest, batch.mark)
 
     updates = read_stream(spark, updates_path, schemas.ARREST_UPDATES, pace)
     needed = updates.select(versions.read().columns)
     return run_batches(needed, apply, output, LIVE_ARREST_SCORES.name, pace)
 
 
-def _add_scores(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return side_by_side(SCORE_KEY, stored, changes).where(F.col("score") != 0)
-
-
 @job
 def watch_unmapped_cells(
     spark: SparkSession,

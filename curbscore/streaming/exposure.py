@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from curbscore.functions import times
 from curbscore.functions.geo import POINT
 from curbscore.jobs.accounting import Report, job
-from curbscore.jobs.tables import by_month
+from curbscore.jobs.tables import ACCIDENT_EXPOSURE, by_month
 from curbscore.plans import accidents as plans
 from curbscore.plans.zones import zone_index
 from curbscore.scratch import materialize
@@ -14,12 +14,6 @@ from curbscore.sources import inputs, schemas
 from curbscore.sources.table import TableSpec
 from curbscore.streaming.runner import CATCH_UP, Batch, Pace, read_stream, run_batches
 
-ACCIDENT_EXPOSURE = TableSpec(
-    "accident_exposure",
-    """accident_id bigint, location_id bigint, event_time timestamp_ntz, trips bigint,
-       short_trips bigint""",
-    partitioning=by_month("event_time"),
-)
 PICKUP_COUNTS = TableSpec(
     "pickup_counts",
     "location_id bigint, pickup timestamp_ntz, trips bigint, short_trips bigint",
@@ -38,23 +32,27 @@ def stream_accident_exposure(
 ) -> Report:
     """Keep, for each accident, the rides that began in its zone within half an hour of it.
 
-    A batch's pickups are stored first. Its accidents, and the stored ones of the months that its
-    pickups reach, are then counted afresh, which gives the same rows however often it is done.
+    A batch's pickups are stored first. Its new accidents are then counted against all stored
+    pickups, while accidents known from before only gain the batch's own.
     """
     zones = zone_index(inputs.read_points(spark, zones_path))
     exposures, history = ACCIDENT_EXPOSURE.open(spark, output), PICKUP_COUNTS.open(spark, output)
 
     def apply(batch: Batch) -> None:
+        if not batch.is_new_to(exposures):
+            return
+        pickups = plans.pickup_counts(batch.rows)
         if batch.is_new_to(history):
-            history.append(plans.pickup_counts(batch.rows), batch.mark)
-        if batch.is_new_to(exposures):
-            reports = materialize(plans.zoned_accidents(batch.rows, zones))
-            reached = _span_ends(batch.rows, "tpep_pickup_datetime", "event_time")
-            touched = exposures.touched_by(reached.union(reports.select("event_time")))
-            accidents = exposures.read(touched).select(reports.columns).union(reports).distinct()
-            spans = _span_ends(accidents, "event_time", "pickup")
-            pickups = history.read(history.touched_by(spans))
-            exposures.replace(plans.with_exposure(accidents, pickups), touched, batch.mark)
+            pickups = history.append(pickups, batch.mark)
+        reports = materialize(plans.zoned_accidents(batch.rows, zones))
+        reached = _span_ends(pickups, "pickup", "event_time").union(reports.select("event_time"))
+        known = exposures.read(exposures.touched_by(reached)).select(reports.columns)
+        new = materialize(reports.join(known, "accident_id", "left_anti"))
+        around = history.read(history.touched_by(_span_ends(new, "event_time", "pickup")))
+        changes = plans.with_exposure(new, around)
+        if exposures.exists:
+            changes = changes.union(plans.gained_exposure(known, pickups))
+        exposures.add(changes, batch.mark)
 
     # One query reads both streams, so that their offsets are committed together.
     accidents = read_stream(spark, accidents_path, schemas.ACCIDENTS, pace)

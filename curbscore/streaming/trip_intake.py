@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from curbscore.functions import times
 from curbscore.functions.usage import is_complete
 from curbscore.jobs.accounting import Report, job
-from curbscore.jobs.tables import by_month
-from curbscore.operators.joins import Lookup
+from curbscore.operators.joins import lookup_join
 from curbscore.sources import schemas
 from curbscore.sources.table import TableSpec
 from curbscore.streaming.runner import CATCH_UP, Batch, Pace, read_stream, run, run_batches
@@ -16,7 +15,9 @@ from curbscore.streaming.runner import CATCH_UP, Batch, Pace, read_stream, run,
 GRACE_HOURS = 2
 
 ROUTED_TRIPS = "routed_trips"
-CLEAN_TRIPS = TableSpec("clean_trips", schemas.TRIPS, partitioning=by_month("tpep_pickup_datetime"))
+CLEAN_TRIPS = TableSpec(
+    "clean_trips", schemas.TRIPS, partitioning={"day": "date(tpep_pickup_datetime)"}
+)
 
 
 def route() -> Column:
@@ -49,7 +50,7 @@ def deduplicate_trips(
 ) -> Report:
     """Append each distinct trip once to the clean trip table, however far apart its copies come.
 
-    Copies share their pickup time, so only the months that a batch touches are searched for them.
+    Copies share their pickup time, so only the days that a batch touches are searched for them.
     """
     table = CLEAN_TRIPS.open(spark, output)
 
@@ -76,13 +77,10 @@ def unseen_trips(arrived: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def _possible_copies(seen: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Narrow ``seen`` down by fingerprint if few trips arrived, to spare shuffling whole months."""
+    """Narrow ``seen`` down by fingerprint, to spare comparing whole days field by field."""
     fingerprint = F.xxhash64(*_identity(arrived)).alias("fingerprint")
-    wanted = Lookup.of(arrived.select(fingerprint))
-    if not wanted.is_small:
-        return seen
-    matching = wanted.attach(seen.select("*", fingerprint), ["fingerprint"], "left_semi")
-    return matching.select(seen.columns)
+    stored, wanted = seen.select("*", fingerprint), arrived.select(fingerprint).distinct()
+    return lookup_join(stored, wanted, ["fingerprint"], "left_semi").select(seen.columns)
 
 
 def _identity(trips: DataFrame) -> list[str]:

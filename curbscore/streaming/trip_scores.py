@@ -1,5 +1,6 @@
 """Streams that keep hourly scores and leaderboards current."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,22 +9,18 @@ from pyspark.sql import functions as F
 from curbscore.functions import times
 from curbscore.functions.usage import is_complete, required_fields
 from curbscore.jobs.accounting import Report, job
-from curbscore.jobs.tables import TRIP_TOTAL_SCHEMA, by_month, by_year
+from curbscore.jobs.tables import LIVE_TRIP_SCORES, by_month, by_year
 from curbscore.operators.ordering import top_per_group
 from curbscore.operators.tallies import side_by_side
 from curbscore.plans import trip_scores as plans
 from curbscore.plans.trip_scores import SCORE_KEY, Hour
 from curbscore.scratch import materialize
 from curbscore.sources import schemas
-from curbscore.sources.table import TableSpec
-from curbscore.streaming.runner import CATCH_UP, Batch, Pace, read_stream, run, run_batches
-from curbscore.streaming.trip_intake import GRACE_HOURS, route
+from curbscore.sources.table import Marks, Table, TableSpec
+from curbscore.streaming.runner import CATCH_UP, Batch, Pace, read_stream, run_batches
 
 _POINTS_SCHEMA = "location_id bigint, event_time timestamp_ntz, count bigint, score bigint"
 
-LIVE_TRIP_SCORES = TableSpec(
-    "live_trip_scores", TRIP_TOTAL_SCHEMA, partitioning=by_month("event_time")
-)
 CLOCK_HOUR_POINTS = TableSpec(
     "clock_hour_points", _POINTS_SCHEMA, partitioning=by_month("event_time")
 )
@@ -33,16 +30,19 @@ LEADERBOARD = TableSpec(
     key=["window_end"],
     partitioning=by_year("window_end"),
 )
-CLOSED_HOURS = "closed_hours"
+# Every complete trip is in one row, by its status: closed, open or late.
+HOUR_BOOK = TableSpec(
+    "hour_book", f"{_POINTS_SCHEMA}, status string", partitioning={"section": "status"}
+)
 
 WINDOW_HOURS = 3
 LEADERS = 3
 
 
-def scorable_trips(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
-    """A stream of complete trips, with only the fields that scoring reads."""
+def scorable_trips(spark: SparkSession, path: str, pace: Pace, *more_fields: str) -> DataFrame:
+    """A stream of complete trips, with only the fields that scoring reads and ``more_fields``."""
     trips = read_stream(spark, path, schemas.TRIPS, pace)
-    return trips.select(*required_fields()).where(is_complete())
+    return trips.select(*required_fields(), *more_fields).where(is_complete())
 
 
 @job
@@ -54,8 +54,7 @@ def stream_trip_scores(
 
     def apply(batch: Batch) -> None:
         if batch.is_new_to(table):
-            arrived = materialize(plans.hourly_totals(batch.rows))
-            table.merge(arrived, plans.add_totals, batch.mark)
+            table.add(plans.with_means(plans.hourly_totals(batch.rows)), batch.mark)
 
     trips = scorable_trips(spark, trips_path, pace)
     return run_batches(trips, apply, output, LIVE_TRIP_SCORES.name, pace)
@@ -100,29 +99,59 @@ def _leaders(windows: DataFrame) -> DataFrame:
 def stream_closed_hours(
     spark: SparkSession, trips_path: str, output: str, pace: Pace = CATCH_UP
 ) -> Report:
-    """Append each hour's count and score once, when it has closed, for readers that cannot revise.
+    """Write each hour's count and score once, when it has closed, for readers that cannot revise.
 
-    Only on-time trips take part, so that a wrong clock cannot push the watermark ahead. Files must
-    arrive in the order of their months; a trip whose hour has been written is not counted.
+    A month's hours are *open* until a later month's file arrives or ``close_hours`` is run, so no
+    wrong clock can close them. Then they are *closed* and never change. Trips for them in later
+    files are set aside as *late*. Files in the order of their months give the same rows under any
+    batching.
     """
-    # A watermark needs an instant, so wall-clock times pass through as if they were UTC.
-    epoch = times.epoch()
-    instant = F.timestamp_seconds((F.col("pickup") - epoch).cast("decimal(18, 6)"))
-    hour = F.window("instant", "1 hour", startTime=f"{Hour.NEAREST.value} minutes")
-    event_time = epoch + F.unix_seconds("window.start").cast("interval second")
-    trips = read_stream(spark, trips_path, schemas.TRIPS, pace)
-    closed = (
-        plans.complete_trips(trips.where(route() == "on_time"))
-        .select("location_id", "points", instant.alias("instant"))
-        .withWatermark("instant", f"{GRACE_HOURS} hours")
-        .groupBy("location_id", hour)
-        .agg(F.count("*").alias("count"), F.sum("points").alias("score"))
-        .withColumn("event_time", event_time + times.minutes(Hour.NEAREST.value))
-        .select(*SCORE_KEY, "count", "score")
+    book = HOUR_BOOK.open(spark, output)
+
+    def apply(batch: Batch) -> None:
+        if batch.is_new_to(book):
+            arrived = materialize(plans.hourly_points(batch.rows, by=["file_month"]))
+            delivered = _month_number("file_month")
+            first_open = F.greatest(delivered, F.lit(book.marks.get("first_open", 0)))
+            status = F.when(_month_number("event_time") < first_open, "late").otherwise("open")
+            newest = arrived.agg(F.max(delivered)).first()[0] or 0
+            _close_before(book, newest, [arrived.withColumn("status", status)], batch.mark)
+
+    trips = scorable_trips(spark, trips_path, pace, "file_month")
+    return run_batches(trips, apply, output, HOUR_BOOK.name, pace) | _trips_by_status(book)
+
+
+@job
+def close_hours(spark: SparkSession, output: str, file_month: date) -> Report:
+    """Close the hours up to the end of a month whose files have all come, between two streams."""
+    book = HOUR_BOOK.open(spark, output).published()
+    _close_before(book, 12 * file_month.year + file_month.month + 1, [], {})
+    return _trips_by_status(book)
+
+
+def read_hours(book: Table, status: str) -> DataFrame:
+    """The closed, open or late rows of the hour book; the others are not opened."""
+    return book.read(lambda partition: partition["section"] == status)
+
+
+def _month_number(column: str) -> Column:
+    return 12 * F.year(F.col(column).cast("date")) + F.month(F.col(column).cast("date"))
+
+
+def _close_before(book: Table, month: int, arrivals: list[DataFrame], marks: Marks) -> None:
+    """Enter the arrivals and close the hours before a month, rewriting only the open ones."""
+    first_open, status = max(month, book.marks.get("first_open", 0)), F.col("status")
+    pending = read_hours(book, "open")
+    entries = [rows.select(pending.columns) for rows in arrivals]
+    closes = (status == "open") & (_month_number("event_time") < first_open)
+    rows = side_by_side([*SCORE_KEY, "status"], pending, *entries)
+    book.replace(
+        rows.withColumn("status", F.when(closes, "closed").otherwise(status)),
+        lambda partition: partition["section"] == "open",
+        {**marks, "first_open": first_open},
     )
-    writer = closed.writeStream.format("parquet").option("path", f"{output}/{CLOSED_HOURS}")
-    return run(writer, output, CLOSED_HOURS, pace)
 
 
-def read_closed_hours(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(_POINTS_SCHEMA).parquet(f"{output}/{CLOSED_HOURS}")
+def _trips_by_status(book: Table) -> Report:
+    trips = dict(book.read().groupBy("status").sum("count").collect())
+    return {f"trips_{status}": trips.get(status, 0) for status in ("closed", "open", "late")}

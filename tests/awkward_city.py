@@ -207,6 +207,8 @@ def _trip_lines() -> list[dict]:
         *file_lines("trips_2019-02_001.csv", [",".join(names)]),
         *file_lines("trips_2019-03_001.csv", ["vendorid,unknown", "1,", "2,"]),
         *file_lines("trips_2019-04_001.csv", [line(), line()], first=2),
+        *file_lines("trips_2019-01[1].csv", [",".join(names), line(), "1,2"]),
+        *file_lines("_notes.csv", ["note"]),
         *file_lines("Trips_2019-05_001.csv", [",".join(names), line()]),
         *file_lines("trips_2018-11_001.csv", ["", line(), "1"]),
     ]

@@ -20,7 +20,7 @@ from curbscore.queries.data_folder import DataFolder
 from curbscore.sources import schemas
 from tests import awkward_city
 from tests.rows import accident, arrest, arrow_table, at, location, trip, write_parquet, zone
-from tests.support import assert_matches_sql, assert_same_rows, connect, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, connect, rows_of, settings
 
 
 @pytest.fixture
@@ -124,8 +124,9 @@ def test_arrest_load_quarantines_reports_and_restarts(
     )
     with stopping_at_commit(2):
         load()
-    assert load() == {"rows_added": 2, "arrests_unmapped": 1, "arrests_quarantined": 3}
-    assert load()["rows_added"] == 0
+    counts = dict(rows_refused=0, score_refused=0, arrests_unmapped=1, arrests_quarantined=3)
+    assert load() == counts | {"rows_added": 2}
+    assert load() == counts | {"rows_added": 0}
     day = at("2017-03-06")
     assert rows_of(stored(tables.ARREST_SCORES)) == [
         (501, day, None, None, 1), (501, day, 1, "A", 2)
@@ -171,13 +172,15 @@ def test_monthly_csv_files_are_deliveries_by_their_names(spark, output, stored,
     assert rows_of(stored(tables.MERGED_TRIP_SCORES).select("count", "files")) == [(2, 2)]
 
 
-def test_a_delivery_that_has_changed_cannot_be_withdrawn(spark, output, tmp_path):
+def test_a_delivery_that_has_changed_is_neither_skipped_nor_withdrawn(spark, output, tmp_path):
     trips.merge_deliveries(
         spark, write_parquet(tmp_path / "a.parquet", schemas.TRIPS, [trip()]), output
     )
     other = write_parquet(tmp_path / "b.parquet", schemas.TRIPS, [trip(), trip()])
     with pytest.raises(ValueError, match="merged with 1 rows, not 2"):
         trips.withdraw_delivery(spark, other, output, date(2017, 3, 1))
+    with pytest.raises(ValueError, match="with 1 rows but now has 2"):
+        trips.merge_deliveries(spark, other, output)
 
 
 def test_appending_survives_a_stop_between_its_two_tables(
@@ -309,3 +312,68 @@ def test_loading_a_file_again_replaces_its_rows(spark, output, stored, tmp_path)
     assert read_quarantine(spark, output, "typed_trips").isEmpty()
     january = tables.TYPED_TRIPS.open(spark, output).read(lambda p: p["month"] == "2019-01-01")
     assert rows_of(january.select("vendorid")) == [(4,)]
+
+
+def test_glued_and_cut_csv_records_are_quarantined(spark, output, stored, tmp_path):
+    path = tmp_path / "trips_2017-03.csv"
+    pyarrow.csv.write_csv(arrow_table(schemas.TRIP_FIELDS, [trip()]), path)
+    header, line = path.read_text().splitlines()
+    path.write_text("\n".join([header, line, line + line, line[:9], line]))
+    report = trips.load_trip_scores(spark, f"{tmp_path}/trips_2017*.csv", output)
+    assert (report["trips_scored"], report["trip_records_misshapen"]) == (2, 2)
+    set_aside = read_quarantine(spark, output, "trip_records").select("file_name", "record")
+    assert rows_of(set_aside) == [(path.name, line[:9]), (path.name, line + line)]
+
+
+def test_a_repaired_line_for_a_stored_hour_is_reported_and_set_aside(
+    spark, output, stored, tmp_path
+):
+    header = "vendorid,tpep_pickup_datetime,passenger_count,trip_distance,pulocationid,total_amount"
+    line, path = "1,2019-01-05 10:00:00,1,1.5,7,", tmp_path / "trips.csv"
+    for amount in ("nine", "9"):
+        path.write_text(f"{header}\n{line}9\n{line}{amount}\n")
+        report = raw_files.score_trip_files(spark, str(path), output)
+    assert (report["trips_scored"], report["trips_refused"], report["rows_refused"]) == (0, 2, 1)
+    assert rows_of(stored(tables.TRIP_SCORES).select("count")) == [(1,)]
+    assert rows_of(read_quarantine(spark, output, "trip_scores").select("count")) == [(2,)]
+
+
+def test_an_export_is_a_folder_only_on_request(spark, data, output):
+    export = partial(
+        locations.export_unmapped_cells, spark, data.arrests_path, output, data.locations_path
+    )
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+        one, several = Path(export()["export"]), Path(export(files=3)["export"])
+    parts = [part.read_text().splitlines()[1:] for part in sorted(several.glob("part-*"))]
+    assert [line for part in parts for line in part] == one.read_text().splitlines()[1:]
+
+
+def test_retiring_duplicates_survives_a_stop_and_then_changes_nothing(
+    spark, output, stored, tmp_path, stopping_at_commit
+):
+    rows = [location(7), location(500), location(501), location(502, None), location(503, None)]
+    places = write_parquet(tmp_path / "locations.parquet", schemas.LOCATIONS, rows)
+    reports = write_parquet(tmp_path / "accidents.parquet", schemas.ACCIDENTS, [accident(1)])
+    incidents.load_accidents(spark, reports, output, places)
+    incidents.load_accident_scores(spark, reports, output, places)
+    retire = partial(locations.retire_duplicate_locations, spark, output, places)
+    with stopping_at_commit(3):
+        retire()
+    assert [retire()["locations_retired"] for _ in range(2)] == [1, 0]
+    assert rows_of(stored(tables.RETIRED_LOCATIONS)) == [(501, 7)]
+    assert rows_of(stored(tables.ACCIDENTS).select("location_id")) == [(7,), (500,)]
+    day = at("2017-03-06")
+    assert rows_of(stored(tables.ACCIDENT_SCORES)) == [(7, day, 1, 1), (500, day, 1, 1)]
+    assert [row[0] for row in rows_of(stored(tables.LOCATIONS))] == [7, 500, 502, 503]
+
+
+def test_a_schema_report_reads_quoted_commas(spark, output, stored, tmp_path):
+    lines = ['id,"a, ""b""",', '"1","x,y",1.5', '2,"",-3', "", '3,"cut', "4,5"]
+    (tmp_path / "any.csv").write_text("\n".join(lines))
+    report = raw_files.report_csv_schemas(spark, f"{tmp_path}/*.csv", output)
+    assert report == {"files": 1, "bad_lines": 2}
+    assert rows_of(stored(tables.CSV_SCHEMAS).drop("file_name")) == [
+        (0, "id", "integer", 0, 2, 2),
+        (1, 'a, "b"', "string", 1, 1, 2),
+        (2, "", "double", 0, 2, 2),
+    ]

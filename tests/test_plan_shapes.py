@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from curbscore.plans import arrest_history, arrest_scores, trip_scores
+from curbscore.plans import arrest_history, arrest_scores, demand_models, trip_scores
 from curbscore.plans.locations import on_locations
 from curbscore.queries.data_folder import DataFolder
 from tests.support import settings
@@ -26,9 +26,10 @@ def plan_of(spark, capsys):
     return explained
 
 
-def test_trip_scores_take_one_shuffle_of_partial_sums(data, plan_of):
-    plan = plan_of(trip_scores.hourly_scores(data.trips()))
-    assert plan.count("Exchange") == 1
+@pytest.mark.parametrize("score", [trip_scores.hourly_scores, trip_scores.hourly_scores_and_drops])
+def test_trip_scores_take_one_shuffle_of_partial_sums(data, plan_of, score):
+    plan = plan_of(score(data.trips()))
+    assert plan.count("Exchange") == plan.count("FileScan") == 1
     assert re.findall(r"\w*Aggregate\(", plan) == ["HashAggregate("] * 2
     assert "Python" not in plan and "collect_list" not in plan
 
@@ -39,6 +40,19 @@ def test_trip_scores_read_six_columns_and_push_the_cutoff_down(data, plan_of):
     assert "IsNotNull(vendorid)" in plan and "LessThan(tpep_pickup_datetime" in plan
 
 
+def test_the_loading_job_pushes_its_cutoff_down(data, plan_of):
+    early = trip_scores.not_after(data.trips(), datetime(2018, 1, 1))
+    assert "LessThan(tpep_pickup_datetime" in plan_of(trip_scores.hourly_scores_and_drops(early))
+
+
+def test_the_forecast_scans_only_its_own_period(data, plan_of, monkeypatch):
+    monkeypatch.setattr(demand_models, "materialize", lambda rows: rows)
+    period = datetime(2017, 3, 1), datetime(2017, 6, 1)
+    plan = plan_of(demand_models.forecast_usage(data.trips(), *period, weeks=1))
+    assert "GreaterThanOrEqual(tpep_pickup_datetime,2017-02-28" in plan
+    assert "LessThanOrEqual(tpep_pickup_datetime,2017-06-08" in plan
+
+
 def test_arrests_are_counted_before_the_join_and_dates_parsed_once(data, plan_of):
     plan = plan_of(on_locations(arrest_scores.count_per_cell(data.arrests()), data.locations()))
     assert plan.index("Join") < plan.index("HashAggregate")

@@ -1,17 +1,20 @@
 """Committed tables, raw text files, CSV inputs and the scratch folder."""
 
 import gzip
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from curbscore import scratch
 from curbscore.operators.constraints import ConstraintError, unique
+from curbscore.operators.tallies import side_by_side
 from curbscore.sources import inputs, schemas
+from curbscore.sources.ledger import MOST_PIECES, LedgerSpec
 from curbscore.sources.table import Table, TableSpec
 from curbscore.sources.text_files import read_text_lines, write_text_files
 from tests.rows import at, file_lines, frame
-from tests.support import rows_of, settings
+from tests.support import assert_same_rows, rows_of, settings
 
 THINGS = TableSpec(
     "things",
@@ -77,13 +80,16 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, things, tmp_path):
         stale.append(frame(spark, THINGS.schema, [(6, "z", 6)]))
 
 
-def test_text_files_come_back_exactly_even_in_pieces_and_blocks(spark, tmp_path):
+@pytest.mark.parametrize("lines_per_piece", [None, 1000])
+def test_text_files_come_back_exactly_even_in_pieces_and_blocks(spark, tmp_path, lines_per_piece):
     long = file_lines(
-        "long one+%41.csv", ["" if i % 7 == 0 else f'é,"{i},' for i in range(1, 2500)]
+        "long [1]+%41.csv", ["" if i % 7 == 0 else f'é,"{i},' for i in range(1, 2500)]
     )
     lines = frame(spark, schemas.LINES, long + file_lines("short.csv", ["a", ""])).repartition(4)
-    assert write_text_files(lines, str(tmp_path / "files"), lines_per_piece=1000) == 2
-    assert (tmp_path / "files" / "short.csv").read_text() == "a\n\n"
+    assert write_text_files(lines, str(tmp_path / "files"), lines_per_piece) == 2
+    assert {path.is_dir() for path in tmp_path.glob("files/*.csv")} == {bool(lines_per_piece)}
+    short = tmp_path / "files" / "short.csv"
+    assert next(short.glob("piece-*"), short).read_text() == "a\n\n"
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         assert rows_of(read_text_lines(spark, f"{tmp_path}/files/*.csv")) == rows_of(lines)
     assert rows_of(inputs.read_lines(spark, f"{tmp_path}/files")) == rows_of(lines)
@@ -116,6 +122,45 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
         inputs.read_arrests(spark, str(path))
 
 
+def test_each_csv_file_is_read_by_its_own_header_with_line_breaks_in_quotes(spark, tmp_path):
+    (tmp_path / "a[1].csv").write_bytes(
+        b'\xef\xbb\xbfrow_id,longitude,latitude,location_id,borough\n1,NaN,2,," a\r\n\n""b"", "\n'
+    )
+    other = b'Borough,x.y,latitude,longitude,location_id,row_id,borough\n"",z,3,4,5,2,z\n'
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(other))
+    (tmp_path / "empty.csv").touch()
+    expected = [(1, float("nan"), 2.0, None, ' a\r\n\n"b", '), (2, 4.0, 3.0, 5, None)]
+    assert_same_rows(rows_of(inputs.read_points(spark, str(tmp_path))), expected)
+
+
+def test_a_misshapen_record_fails_a_read_that_cannot_set_it_aside(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("row_id,longitude,latitude,location_id,borough\n1,2,3,4,5,6\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
+        inputs.read_points(spark, f"{tmp_path}/a.csv").select("row_id").collect()
+
+
+def test_a_ledger_spares_large_pieces_and_its_files_stay_few(spark, tmp_path):
+    spec = LedgerSpec("sums", "id long, n long", fold=partial(side_by_side, ["id"]), live="n != 0")
+    ledger = spec.open(spark, str(tmp_path))
+    ledger.add(spark.range(0, 50_000, 1, 1).selectExpr("id", "1 AS n"))
+    first_files = set(ledger.read().inputFiles())
+    for _ in range(50):
+        ledger.add(spark.range(0, 1, 1, 1).selectExpr("7 AS id", "2 AS n"))
+    ledger.add(spark.range(0, 1, 1, 1).selectExpr("8 AS id", "-1 AS n"))
+    assert rows_of(ledger.read().where("id BETWEEN 6 AND 8")) == [(6, 1), (7, 101)]
+    assert first_files < set(ledger.read().inputFiles())
+    assert len(list(tmp_path.glob("sums/data/*"))) <= 2 * MOST_PIECES
+    with pytest.raises(ValueError, match="holds changes"):
+        reopened(ledger)
+
+
+def test_a_writer_removes_only_the_replaced_folders_that_it_wrote_itself(spark, things, tmp_path):
+    earlier, later = things.read(), THINGS.open(spark, str(tmp_path))
+    for value in range(7):
+        later.replace(frame(spark, THINGS.schema, [(1, "z", value)]))
+    assert len(rows_of(earlier)) == 3 and len(list(tmp_path.glob("things/data/*"))) == 6
+
+
 def test_csv_points_are_numbered_in_file_order(spark, tmp_path):
     path = tmp_path / "zones.csv"
     rows = "".join(f"{900 - i},1.5,2.5,B\n" for i in range(900))

@@ -1,11 +1,15 @@
 """Streams fed shuffled files one at a time, stopped midway, must end where one big batch does."""
 
+import os
 import random
+from datetime import date
 from functools import partial
+from itertools import product
 from pathlib import Path
 
 import pytest
 
+from curbscore.jobs.tables import read_stored
 from curbscore.plans.trip_scores import SCORE_COLUMNS
 from curbscore.queries import sql_statements
 from curbscore.queries.data_folder import DataFolder
@@ -120,13 +124,39 @@ def test_routing_resumes_with_new_files_only(spark, data, arriving, output):
     assert folders == {f"route={name}" for name in ("incomplete", "late", "future", "on_time")}
 
 
-def test_closed_hours_of_files_in_month_order(spark, tmp_path, output, assert_result):
+def test_closed_hours_of_months_that_come_in_several_files(spark, tmp_path, output, assert_result):
     trips = awkward_city.tables()["taxi_trips"]
-    for month in sorted({row["file_month"] for row in trips}):
-        delivered = [row for row in trips if row["file_month"] == month]
-        write_parquet(tmp_path / "in" / f"{month}.parquet", schemas.TRIPS, delivered)
-        trip_scores.stream_closed_hours(spark, f"{tmp_path}/in", output)
-    assert_result(trip_scores.read_closed_hours(spark, output), "stream_closed_hour_scores")
+    months = sorted({row["file_month"] for row in trips})
+    for arrival, (month, part) in enumerate(product(months, range(2))):
+        delivered = [row for row in trips if row["file_month"] == month][part::2]
+        path = write_parquet(tmp_path / "in" / f"{arrival}.parquet", schemas.TRIPS, delivered)
+        os.utime(path, (1000 + arrival, 1000 + arrival))
+    trip_scores.stream_closed_hours(spark, f"{tmp_path}/in", output, ONE_BY_ONE)
+    assert_result(trip_scores.HOUR_BOOK.open(spark, output).read(), "stream_closed_hour_scores")
+
+
+def test_a_closed_hour_never_changes_and_later_trips_are_set_aside(spark, tmp_path, output):
+    def arrive(name: str, *trips: dict) -> dict:
+        write_parquet(tmp_path / "in" / f"{name}.parquet", schemas.TRIPS, list(trips))
+        return trip_scores.stream_closed_hours(spark, f"{tmp_path}/in", output)
+
+    assert arrive("march", trip(), trip(), trip("2017-03-31 23:30"))["trips_open"] == 3
+    trip_scores.close_hours(spark, output, date(2017, 3, 1))
+    report = arrive("stragglers", trip(), trip("2017-03-31 23:45"))
+    assert [report[f"trips_{status}"] for status in ("closed", "open", "late")] == [2, 2, 1]
+    closed = trip_scores.read_hours(trip_scores.HOUR_BOOK.open(spark, output), "closed")
+    assert rows_of(closed) == [(1, at("2017-03-06 10:00"), 2, 4, "closed")]
+
+
+def test_a_late_trip_rewrites_no_stored_hour(spark, tmp_path, output):
+    files = []
+    for i, trips in enumerate([[trip(), trip("2017-03-09 08:00")], [trip(total_amount=20.5)]]):
+        write_parquet(tmp_path / "in" / f"{i}.parquet", schemas.TRIPS, trips)
+        trip_scores.stream_trip_scores(spark, f"{tmp_path}/in", output)
+        scores = read_stored(spark, f"{output}/live_trip_scores")
+        files.append(set(scores.inputFiles()))
+    assert files[0] < files[1] and spark.read.parquet(*files[1] - files[0]).count() == 1
+    assert rows_of(scores.select("count", "amount_avg")) == [(1, 9), (2, 15)]
 
 
 def test_arrest_scores(spark, data, arriving, output, with_a_stop, assert_result):
