@@ -103,7 +103,7 @@ def _items(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _in_context(texts: DataFrame, prints: Column, window: int) -> DataFrame:
-    """A row per fingerprint, with as many words ``backward`` and ``forward`` as a window reaches."""
+    """A row per fingerprint, with the words ``backward`` and ``forward`` that a window reaches."""
     at = F.col("position")
     reach = F.least(at, F.lit(window - 1))
     return (

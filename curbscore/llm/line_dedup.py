@@ -19,7 +19,7 @@ def remove_common_lines(docs: DataFrame, min_documents: int = 5, min_length: int
     Every row comes back, with its new ``text``, ``n_lines`` (before) and ``n_dropped``; columns of
     those names are replaced and others pass through. A null or empty text is one empty line and
     stays as it is, and texts of any length are read whole. Rows that share a ``doc_id`` count as
-    one document. A row without one is not counted, but loses its common lines. No rows in, none out.
+    one document. A row without one is not counted but loses its common lines. No rows in, none out.
     """
     line = strip(F.col("line"))
     lines = materialize(

@@ -54,7 +54,7 @@ def mix(
     """Draw ``budget`` tokens, by default as many as the corpus has, at the weights of ``levels``.
 
     ``tokens`` counts a row's tokens; by default they are its words. A leaf can give its documents
-    up to ``max_epochs`` times. It gives whole epochs while they fit its quota, and then the shortest
+    up to ``max_epochs`` times. It gives whole epochs while they fit its quota, then the shortest
     prefix of the next epoch's seeded order that fills it, so it overshoots by under one document.
 
     There is a row per document and epoch, with ``n_tokens``, ``epoch`` (from 0) and ``draw``, which

@@ -61,7 +61,7 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     Null and empty texts have no shingles and are linked with nothing, and texts of any length are
     read whole. A pair exactly on the threshold is linked. Rows that share a ``doc_id`` are one
-    document, linked by any of its texts. A row without ``doc_id`` takes no part: it has no component
+    document, linked by any of its texts. A row without ``doc_id`` takes no part, has no component
     and is kept. Other columns are ignored. No rows in, none out.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -151,7 +151,7 @@ def _by_rarity(postings: DataFrame) -> DataFrame:
 
 
 def _sketch_lists(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """Postings in which any pair that passes the estimate meets. ``reach`` bounds a partner's size."""
+    """Postings in which all pairs that pass the estimate meet. No partner exceeds ``reach``."""
     retained = F.least("size", F.lit(similarity.sketch_size))
     return (
         _by_rarity(sketches.select("doc_id", "size", F.explode("values").alias("value")))
@@ -218,5 +218,6 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     estimate = F.size(F.array_intersect(in_both, union_sketch)) / F.size(union_sketch)
     is_likely = estimate >= similarity.least_shared() / similarity.sketch_size
     total = F.size(ours).cast("long") + F.size(theirs)
-    is_link = (100 + similarity.percent) * F.size(in_both).cast("long") >= similarity.percent * total
+    shared = F.size(in_both).cast("long")
+    is_link = (100 + similarity.percent) * shared >= similarity.percent * total
     return passing(passing(pairs.distinct(), "values", is_likely), "shingles", is_link)

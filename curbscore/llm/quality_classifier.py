@@ -90,7 +90,9 @@ def score_quality(
         )
     )
     hosts = Lookup.of(
-        paths.groupBy("host").agg(F.sum("size").alias("host_size"), F.sum("good").alias("host_good"))
+        paths.groupBy("host").agg(
+            F.sum("size").alias("host_size"), F.sum("good").alias("host_good")
+        )
     )
     size, good, host_size, host_good = map(F.col, ("size", "good", "host_size", "host_good"))
     all_good, everything = hosts.table.agg(F.sum(host_good), F.sum(host_size)).first()

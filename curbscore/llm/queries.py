@@ -58,7 +58,7 @@ def domain_of_source() -> Column:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """As many words as the corpus has, drawn at the recipe's weights: a row per document and epoch."""
+    """As many words as the corpus has, at the recipe's weights: a row per document and epoch."""
     docs = read_table(spark, folder, "documents")
     return mix(docs.withColumn("domain", domain_of_source()), RECIPE)
 
@@ -115,7 +115,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     def listed(*kinds: str) -> Column:
         spans = F.concat(*map(of_kind, kinds))
-        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.concat_ws(",", written)
 
     return sanitise(read_table(spark, folder, "documents")).select(
         "doc_id",
@@ -127,7 +128,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to earlier passages, and a digest of those left."""
-    cleaned = remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+    docs = read_table(spark, folder, "documents")
+    cleaned = remove_repeated_passages(docs.select("doc_id", "text"))
     kept = F.sha2(F.concat_ws(" ", words_of(F.col("text"))), 256)
     return cleaned.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
 

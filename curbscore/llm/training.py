@@ -74,7 +74,7 @@ def fit_logistic(
         if np.abs(gradient).max() <= _GRADIENT_TOLERANCE * len(labels):
             break
         curvature = chances * (1 - chances)
-        step = _solve(lambda vector: backward(curvature * forward(vector)) + ridge * vector, gradient)
+        step = _solve(lambda v: backward(curvature * forward(v)) + ridge * v, gradient)
         before = loss(model)
         while loss(model - step) > before:
             step /= 2

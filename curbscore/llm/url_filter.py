@@ -178,12 +178,13 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
 
 
 def _naive_bayes(addresses: DataFrame) -> DataFrame:
-    """Each address's ``score``, learnt with add-one smoothing from those known to be ``blocked``."""
+    """Each address's ``score``, learnt with add-one smoothing where ``blocked`` is known."""
     classes = [F.expr("count_if(blocked) AS blocks"), F.expr("count_if(NOT blocked) AS allows")]
     tokens = addresses.withColumn("token", F.explode_outer("tokens"))
     counts = Lookup.of(tokens.dropna(subset=["token", "blocked"]).groupBy("token").agg(*classes))
     blocked, allowed = addresses.agg(*classes).first()
-    kinds, blocks, allows = counts.table.selectExpr("count(*)", "sum(blocks)", "sum(allows)").first()
+    sizes = counts.table.selectExpr("count(*)", "sum(blocks)", "sum(allows)")
+    kinds, blocks, allows = sizes.first()
     if not (blocked and allowed and kinds):
         return addresses.select("key", "host_words", F.lit(None).cast("double").alias("score"))
 

@@ -76,7 +76,7 @@ def near_copies(rows: list[tuple], percent: int) -> list[tuple]:
     for doc_id, text in rows:
         own = words(ascii_lower(text))
         sets.append((doc_id, set(windows(own, min(5, len(own)))) if own else set()))
-    comparable = [(doc_id, shingles) for doc_id, shingles in sets if doc_id is not None and shingles]
+    comparable = [(i, shingles) for i, shingles in sets if i is not None and shingles]
     links = [
         (a, b)
         for (a, ours), (b, theirs) in combinations(comparable, 2)

@@ -27,7 +27,7 @@ def prose(seed: object, words: int, vocabulary: int = 5000) -> str:
     """Random words that depend only on the seed."""
     draw = random.Random(str(seed))
     numbers = (str(draw.randrange(vocabulary)) for _ in range(words))
-    return " ".join(number.translate(str.maketrans("0123456789", "aeionrstlm")) for number in numbers)
+    return " ".join(numbers).translate(str.maketrans("0123456789", "aeionrstlm"))
 
 
 def edited(text: str, seed: object, changes: int) -> str:
@@ -73,4 +73,5 @@ def assert_passed_through(result: DataFrame, *replaced: str) -> None:
     """The caller's columns are all there and unchanged, but for those the operator replaces."""
     assert len(set(result.columns)) == len(result.columns)
     theirs = [f"`{name}`" for name in CLASHING_NAMES if name not in replaced]
-    assert {value for row in result.select(theirs).distinct().collect() for value in row} == {"theirs"}
+    rows = result.select(theirs).distinct().collect()
+    assert {value for row in rows for value in row} == {"theirs"}

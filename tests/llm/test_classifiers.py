@@ -124,6 +124,7 @@ def test_sites_decide_doubtful_documents_and_sparse_ones_are_shrunk(table, eithe
 
 
 def test_sites_that_differ_only_by_chance_are_pooled(table):
-    rows = [(None, "9" if i < 7 + host % 3 else "-9", "en", str(host)) for host in range(9) for i in range(10)]
+    texts = [(host, "9" if i < 7 + host % 3 else "-9") for host in range(9) for i in range(10)]
+    rows = [(None, text, "en", str(host)) for host, text in texts]
     priors = score_quality(table(rows), StatedOdds(), "source", "lang").select("path_prior")
     assert [prior for (prior,) in rows_of(priors)] == pytest.approx([73 / 92] * 90, abs=1e-3)

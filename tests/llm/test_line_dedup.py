@@ -40,5 +40,6 @@ def test_odd_rows_and_columns_match_brute_force(table, either_join):
     rows = [(i, "\n".join([*draw.choices(lines, k=3), FOOTER])) for i in range(100)]
     rows += [*odd_rows(), (-1, "\n".join([FOOTER, "stays"] * 20_000)), rows[0], (0, lines[4])]
     cleaned = remove_common_lines(with_clashing_columns(table(rows)))
-    assert_same_rows(rows_of(cleaned.select(COLUMNS)), brute_force.without_common_lines(rows, 5, 40))
+    expected = brute_force.without_common_lines(rows, 5, 40)
+    assert_same_rows(rows_of(cleaned.select(COLUMNS)), expected)
     assert_passed_through(cleaned, "n_lines")

@@ -45,10 +45,13 @@ def test_negative_weights_are_refused():
 
 def test_each_leaf_gives_the_shortest_prefix_of_its_epochs(table, either_join):
     levels = [Level(level.column, {**level.weights, OTHERS: 1}) for level in LEVELS]
-    rows = [(i, prose(i, 5 + i % 90), "fr" if i % 9 == 0 else "en", "aaaabcd"[i % 7]) for i in range(400)]
+    rows = [
+        (i, prose(i, 5 + i % 90), "en" if i % 9 else "fr", "aaaabcd"[i % 7]) for i in range(400)
+    ]
     rows += [(*row, None, None) for row in odd_rows()]
     docs = with_clashing_columns(table(rows))
-    draws = [F.xxhash64(F.lit(11), F.lit(epoch), F.xxhash64("doc_id", "text")) for epoch in range(3)]
+    identity = F.xxhash64("doc_id", "text")
+    draws = [F.xxhash64(F.lit(11), F.lit(epoch), identity) for epoch in range(3)]
     queues, capacity = defaultdict(lambda: defaultdict(list)), Counter()
     for doc_id, text, lang, source, *own in rows_of(docs.select(*docs.columns[:4], *draws)):
         leaf = lang or OTHERS, source if source in ("a", "b", "c") else OTHERS

@@ -15,13 +15,14 @@ def sanitised(table, texts: list[str], **options) -> list[str]:
 
 def test_valid_entities_are_masked_and_lookalikes_stay(table):
     lookalikes = "a@b 999.1.2.3.4 4111 1111 1111 1112 or +1 555 010 and 1.2.3.99999999999"
+    long_runs = f"{'y' * 300_000} {'7' * 300_000}"
     cases = {
         "😀 ann@example.org, bob@example.org": "😀 [EMAIL], [EMAIL]",
         "at 192.0.2.255. Pay 4111-1111-1111-1111": "at [IP]. Pay [CARD]",
         "+1 (202) 555-0100 rings": "[PHONE] rings",
         "both +198.51.100.7 kinds": "both [PHONE] kinds",
         lookalikes: lookalikes,
-        f"{'y' * 300_000} {'7' * 300_000} c@{'d.' * 50_000}e": f"{'y' * 300_000} {'7' * 300_000} [EMAIL]",
+        f"{long_runs} c@{'d.' * 50_000}e": f"{long_runs} [EMAIL]",
         "é z@example.org " * 20_000: "é [EMAIL] " * 20_000,
     }
     assert sanitised(table, list(cases)) == list(cases.values())
@@ -29,7 +30,7 @@ def test_valid_entities_are_masked_and_lookalikes_stay(table):
 
 def test_spans_in_odd_rows_match_brute_force(table):
     draw = random.Random(5)
-    parts = [*"@@...--+ ()_é😀\n", "ab", "x.y", "0", "25", "256", "1.2", "+44 20", "4111111111111111"]
+    parts = [*"@@...--+ ()_é😀\n", "ab", "x.y", "0", "25", "256", "1.2", "+44 20", "4" + "1" * 15]
     rows = [(i, "".join(draw.choices(parts, k=120))) for i in range(400)]
     rows += [*odd_rows(), (None, "a@b.c_d@e.f 0001.2.3.4"), rows[0]]
     cleaned = sanitise(with_clashing_columns(table(rows)))

@@ -34,7 +34,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder, tmp_pa
     assert kept["toxicity"] == [row for row in before if row[0] not in TOXIC]
     cut = {i: (i, prose(i, 60), "en", f"src{i % 20}", len(prose(i, 60))) for i in WITH_FOOTER[:-1]}
     assert kept["line_dedup"] == [cut.get(row[0], row) for row in kept["toxicity"] if row[0] != 299]
-    assert_same_rows(kept["near_dedup"], [r for r in set(kept["line_dedup"]) if r[0] not in (400, 401)])
+    originals = [row for row in set(kept["line_dedup"]) if row[0] not in (400, 401)]
+    assert_same_rows(kept["near_dedup"], originals)
     assert kept["decontamination"] == [row for row in kept["near_dedup"] if row[0] != 402]
     assert set() < {row[:5] for row in kept["mixing"]} <= set(kept["decontamination"])
     assert rows_of(corpus_pipeline.run(spark, folder)) == kept["mixing"]

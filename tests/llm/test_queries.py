@@ -30,7 +30,7 @@ def texts_in(spark, folder) -> list[tuple]:
 def test_query_matches_its_statement(spark, small_dir, query):
     connection = duckdb.connect()
     for name in ("documents", "benchmark"):
-        connection.execute(f"CREATE TABLE {name} AS FROM read_parquet('{small_dir}/{name}.parquet')")
+        connection.execute(f"CREATE TABLE {name} AS FROM '{small_dir}/{name}.parquet'")
     assert_matches_sql(query(spark, small_dir), connection, queries.sql_statement(query.__name__))
 
 
@@ -58,7 +58,10 @@ def test_personal_data_spans_match_brute_force(spark, small_dir):
 
 @pytest.mark.parametrize(
     "query, is_right",
-    [(queries.toxicity_scores, "predicted = toxic"), (queries.quality_scores, "int(kept) = quality")],
+    [
+        (queries.toxicity_scores, "predicted = toxic"),
+        (queries.quality_scores, "int(kept) = quality"),
+    ],
 )
 def test_classifier_is_right_on_held_out_labels(spark, small_dir, query, is_right):
     labels = queries.read_table(spark, small_dir, "labels")

@@ -21,7 +21,7 @@ def word_counts(table):
 def test_the_longest_rule_decides_odd_urls(table, word_counts):
     long_host = f"{'ab' * 5000}.net"
     cases = [
-        ("https://WWW.Example.NET/en/1?a#b", "www.example.net", "/en/1", "example.net/en/", "allow"),
+        ("https://M.Example.NET/en/1?a#b", "m.example.net", "/en/1", "example.net/en/", "allow"),
         ("https://example.net/EN/1", "example.net", "/EN/1", "net/", "block"),
         ("https://example.net/EN/1", "example.net", "/EN/1", "net/", "block"),
         ("http://badexample.net/en/", "badexample.net", "/en/", "net/", "block"),
@@ -40,7 +40,8 @@ def test_the_longest_rule_decides_odd_urls(table, word_counts):
     judged = judge_urls(with_clashing_columns(pages), URL_RULES, word_counts)
     found = rows_of(judged.select("page_id", "host", "path", "rule", "verdict"))
     assert [row[1:4] for row in found] == [case[1:4] for case in cases]
-    assert all(row[4] in ([case[4]] if case[4] else ["allow", "block"]) for row, case in zip(found, cases))
+    for row, case in zip(found, cases):
+        assert row[4] in ([case[4]] if case[4] else ["allow", "block"])
     assert_passed_through(judged, "host", "path", "rule", "verdict")
 
 
@@ -69,7 +70,8 @@ def test_blocking_wins_a_tie_and_one_class_teaches_nothing(table, word_counts):
 
 def test_the_split_is_the_likeliest_of_all():
     draw = random.Random(7)
-    counts = {"".join(draw.choices("abc", k=draw.randint(1, 4))): draw.randint(1, 99) for _ in range(25)}
+    vocabulary = ["".join(draw.choices("abc", k=draw.randint(1, 4))) for _ in range(25)]
+    counts = {word: draw.randint(1, 99) for word in vocabulary}
     total = sum(counts.values())
 
     def chance(words: list[str]) -> float:
