@@ -197,7 +197,8 @@ def _risky_terms(
         .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
         .where(F.col("texts") >= min_texts)
     )
-    needed = with_form.join(together.select("form").distinct(), "form", "left_semi")
+    # The optimizer would move a semi-join below the count, and shuffle every term of every text.
+    needed = with_form.join(together.select("form").distinct(), "form")
     counted = lookup_join(lookup_join(together, needed, ["form"]), with_entity, ["entity"])
     information = F.log(texts.count() / F.col("with_entity"))
     mutual_information = information + F.log(F.col("together") / F.col("with_form"))
