@@ -166,6 +166,14 @@ LIVE_TRIP_SCORES = LedgerSpec(
     fold=trip_scores.add_totals,
 )
 
+# Every complete trip is in one row, by its status: closed, open or late.
+HOUR_BOOK = LedgerSpec(
+    "hour_book",
+    "location_id bigint, event_time timestamp_ntz, count bigint, score bigint, status string",
+    partitioning={"section": "status"},
+    fold=partial(side_by_side, [*trip_scores.SCORE_KEY, "status"]),
+)
+
 LIVE_ARREST_SCORES = LedgerSpec(
     "live_arrest_scores",
     f"{ARREST_KEY_SCHEMA}, score bigint",
@@ -194,6 +202,7 @@ ACCIDENT_EXPOSURE = LedgerSpec(
 _LEDGERS = (
     MERGED_TRIP_SCORES,
     LIVE_TRIP_SCORES,
+    HOUR_BOOK,
     LIVE_ARREST_SCORES,
     COUNTED_VERSIONS,
     ACCIDENT_EXPOSURE,

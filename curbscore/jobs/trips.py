@@ -64,10 +64,12 @@ def merge_deliveries(
     trips = inputs.read_trips(spark, trips_path)
     table = tables.MERGED_TRIP_SCORES.open(spark, output)
     pending = _pending_deliveries(trips, table)
-    if pending:
+    if pending and together:
+        table.add(table.spec.fold(_delivery_totals(trips, pending)), marks=pending)
+    elif pending:
         totals = materialize(plans.with_means(_delivery_totals(trips, pending)), "file_month")
-        for commit in [pending] if together else [{m: size} for m, size in pending.items()]:
-            table.add(_of_deliveries(totals, commit), marks=commit)
+        for month, size in pending.items():
+            table.add(_of_deliveries(totals, [month]), marks={month: size})
     return {"deliveries_merged": len(pending), "deliveries_stored": len(table.marks)}
 
 

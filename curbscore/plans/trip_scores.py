@@ -97,18 +97,17 @@ def hourly_scores(
     trips: DataFrame, hour: Hour = Hour.NEAREST, cutoff: datetime | None = None
 ) -> DataFrame:
     """The rows of the trip score table; with a ``cutoff``, only the hours strictly before it."""
-    wanted = trips if cutoff is None else not_after(trips, cutoff, hour)
-    return with_means(hourly_totals(wanted, hour)).select(*SCORE_COLUMNS)
+    if cutoff is None:
+        return with_means(hourly_totals(trips, hour)).select(*SCORE_COLUMNS)
+    early = trips.where(_may_precede(cutoff))
+    return hourly_scores(early, hour).where(F.col("event_time") < times.wall_clock(cutoff))
 
 
-def not_after(trips: DataFrame, cutoff: datetime, hour: Hour = Hour.NEAREST) -> DataFrame:
-    """The trips whose hour lies strictly before ``cutoff``, and those without a pickup time."""
-    pickup, limit = F.col("tpep_pickup_datetime"), times.wall_clock(cutoff)
-    # The looser bound on the pickup itself is one that the file scan can use.
-    scanned = trips.where(pickup.isNull() | (pickup < limit + times.hours(1)))
-    event_time = times.clock_hour(pickup + times.minutes(hour.value))
-    is_early = (pickup < limit - times.hours(1)) | (event_time < limit)
-    return scanned.where(pickup.isNull() | is_early)
+def not_after(trips: DataFrame, cutoff: datetime) -> DataFrame:
+    """The trips whose nearest hour lies before ``cutoff``, and those without a pickup time."""
+    pickup = F.col("tpep_pickup_datetime")
+    is_early = times.nearest_hour(pickup) < times.wall_clock(cutoff)
+    return trips.where((pickup.isNull() | _may_precede(cutoff)) & F.coalesce(is_early, F.lit(True)))
 
 
 def hourly_scores_and_drops(trips: DataFrame) -> DataFrame:
@@ -172,6 +171,11 @@ def preview(trips: DataFrame, rows: int = 20) -> DataFrame:
     return trips.select(*required_fields(), event_time.alias("event_time")).limit(rows)
 
 
+def _may_precede(cutoff: datetime) -> Column:
+    """A loose bound on the pickup itself, which the file scan can use."""
+    return F.col("tpep_pickup_datetime") < times.wall_clock(cutoff) + times.hours(1)
+
+
 def _with_points(trips: DataFrame, rule: UsageRule = STANDARD_RULE) -> DataFrame:
     return trips.withColumns(
         {

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from curbscore.functions import times
 from curbscore.functions.usage import is_complete, required_fields
 from curbscore.jobs.accounting import Report, job
-from curbscore.jobs.tables import LIVE_TRIP_SCORES, by_month, by_year
+from curbscore.jobs.tables import HOUR_BOOK, LIVE_TRIP_SCORES, by_month, by_year
 from curbscore.operators.ordering import top_per_group
 from curbscore.operators.tallies import side_by_side
 from curbscore.plans import trip_scores as plans
@@ -30,10 +30,6 @@ LEADERBOARD = TableSpec(
     key=["window_end"],
     partitioning=by_year("window_end"),
 )
-# Every complete trip is in one row, by its status: closed, open or late.
-HOUR_BOOK = TableSpec(
-    "hour_book", f"{_POINTS_SCHEMA}, status string", partitioning={"section": "status"}
-)
 
 WINDOW_HOURS = 3
 LEADERS = 3

@@ -163,11 +163,12 @@ def test_deliveries_merge_once_and_can_be_withdrawn(
     assert_scores_of(data.trips())
 
 
-def test_monthly_csv_files_are_deliveries_by_their_names(spark, output, stored, tmp_path):
+@pytest.mark.parametrize("together", [False, True])
+def test_monthly_csv_files_are_deliveries_by_their_names(spark, output, stored, tmp_path, together):
     for month in ("2017-03", "2017-04"):
         rows = arrow_table(schemas.TRIP_FIELDS, [trip(), trip(vendorid=None)])
         pyarrow.csv.write_csv(rows, tmp_path / f"trips {month}.csv")
-    report = trips.merge_deliveries(spark, f"{tmp_path}/trips*.csv", output)
+    report = trips.merge_deliveries(spark, f"{tmp_path}/trips*.csv", output, together)
     assert report["deliveries_merged"] == 2
     assert rows_of(stored(tables.MERGED_TRIP_SCORES).select("count", "files")) == [(2, 2)]
 
