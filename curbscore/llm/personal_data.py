@@ -191,7 +191,8 @@ def _risky_terms(
         .agg(F.sum("copies").alias("with_entity"))
     )
     together = materialize(
-        mentions.select("entity", "key", "copies", F.explode(_forms(F.col("context"))).alias("form"))
+        mentions.withColumn("form", F.explode(_forms(F.col("context"))))
+        .select("entity", "key", "copies", "form")
         .distinct()
         .groupBy("entity", "form")
         .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
@@ -231,9 +232,10 @@ def _gather(spans: DataFrame) -> DataFrame:
     order = ["start", "end", "kind"]
     earlier = Window.partitionBy("key").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     is_entity = F.col("kind") != TERM_KIND
-    entities_to = F.max(F.when(is_entity, F.col("end")).otherwise(0))
+    begun = Window.partitionBy("key").orderBy("start")
+    entities_to = F.max(F.when(is_entity, F.col("end")).otherwise(0)).over(begun)
     return (
-        spans.withColumn("entities_to", entities_to.over(Window.partitionBy("key").orderBy("start")))
+        spans.withColumn("entities_to", entities_to)
         .where(is_entity | (F.col("end") > F.col("entities_to")))
         .withColumn("masked_to", F.zeroifnull(F.max("end").over(earlier)))
         .groupBy("key")
