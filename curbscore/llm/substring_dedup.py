@@ -197,10 +197,14 @@ def _cut(shard: _Shard, window: int) -> pa.Table:
 
 
 def _pack(sender: int, receivers: np.ndarray, records: np.ndarray) -> pa.Table:
-    """One parcel for each receiver, holding its records."""
+    """One parcel for each receiver, holding its records.
+
+    All first bytes come first, then all second bytes and so on, which the shuffle compresses well.
+    """
     order = np.argsort(receivers, kind="stable")
     firsts = np.flatnonzero(starts_run(receivers[order]))
-    payloads = [part.tobytes() for part in np.split(records[order], firsts)[1:]]
+    as_matrix = records[order].view(np.uint8).reshape(-1, records.itemsize)
+    payloads = [part.T.tobytes() for part in np.split(as_matrix, firsts)[1:]]
     return pa.table(
         {
             "receiver": receivers[order[firsts]].astype(np.int64),
@@ -212,7 +216,7 @@ def _pack(sender: int, receivers: np.ndarray, records: np.ndarray) -> pa.Table:
 
 def _unpack(parcels: pa.Table, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The sender of every record in the parcels, and the records."""
-    payloads = parcels["payload"]
-    counts = pc.binary_length(payloads).to_numpy() // np.dtype(record).itemsize
-    senders = np.repeat(parcels["sender"].to_numpy().astype(np.uint64), counts)
-    return senders, np.frombuffer(b"".join(payloads.to_pylist()), record)
+    width, payloads = np.dtype(record).itemsize, parcels["payload"].to_pylist()
+    parts = [np.frombuffer(payload, np.uint8).reshape(width, -1).T for payload in payloads]
+    senders = np.repeat(parcels["sender"].to_numpy().astype(np.uint64), list(map(len, parts)))
+    return senders, np.frombuffer(b"".join(part.tobytes() for part in parts), record)
