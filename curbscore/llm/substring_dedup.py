@@ -42,7 +42,7 @@ def remove_repeated_passages(
     Every row comes back with ``n_words``, ``n_removed`` and its ``text``, in which the remaining
     words keep the white space after them. Columns of those names are replaced and others pass
     through. Null and empty texts have no words and stay as they are, and texts of any length are
-    read whole. Rows that share a ``doc_id`` are taken in the order of their texts, so a repeated row
+    read whole. Rows that share a ``doc_id`` go in the order of their texts, so a repeated row
     is a copy like any other. A row without ``doc_id`` takes no part. No rows in, none out.
     """
     if window < 1 or first_length < 1:
@@ -76,7 +76,8 @@ def remove_repeated_passages(
 
     counts = [F.lit(None).cast("long").alias(name) for name in ("n_words", "n_removed")]
     schema = rows.select("others", "text", *counts).schema
-    cut = from_shards(copies, lambda shard: _cut(shard, window).cast(to_arrow_schema(schema)), schema)
+    arrow_schema = to_arrow_schema(schema)
+    cut = from_shards(copies, lambda shard: _cut(shard, window).cast(arrow_schema), schema)
     return cut.select("others.*", "text", "n_words", "n_removed")
 
 
