@@ -11,7 +11,7 @@ hashes too, or a long text would run into toxic ones by chance.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,8 @@ from curbscore.llm.training import bounded_sample, distinct_examples, fit_logist
 from curbscore.llm.word_arrays import GOLDEN_RATIO, as_bytes, sorted_set
 
 _SHORTEST, _LONGEST = 4, 8
+# Hashing takes about 100 bytes a character, so a long text is taken this many at a time.
+_STRETCH = 2**17
 _SLOT_BITS = 22
 _SLOTS_PER_BLOCK = 2**16
 _SLOTS_PER_FEATURE = 2
@@ -112,14 +114,23 @@ def _telling_ngrams(examples: DataFrame, count: int) -> tuple[np.ndarray, np.nda
     return surest(per_ngram, count)
 
 
-def _ngram_hashes(text: bytes) -> np.ndarray:
-    """A hash of every n-gram of the lower-cased text, which starts and ends at a space."""
+def _ngram_hashes(text: bytes) -> Iterator[np.ndarray]:
+    """A hash of every n-gram of the lower-cased text, which starts and ends at a space.
+
+    They come stretch by stretch. Stretches overlap, so that no n-gram is lost at a seam.
+    """
     padded = f" {text.decode(errors='replace').lower()} ".replace("\n", " ")
-    characters = np.frombuffer(padded.encode("utf-32-le"), np.uint32).astype(np.uint64)
-    by_length = [characters * GOLDEN_RATIO]
-    for last in range(1, _LONGEST):
-        by_length.append((by_length[-1][:-1] ^ characters[last:]) * GOLDEN_RATIO)
-    return np.concatenate(by_length[_SHORTEST - 1 :]).view(np.int64)
+    for start in range(0, len(padded), _STRETCH):
+        stretch = padded[start : start + _STRETCH + _LONGEST - 1]
+        characters = np.frombuffer(stretch.encode("utf-32-le"), np.uint32).astype(np.uint64)
+        by_length = [characters * GOLDEN_RATIO]
+        for last in range(1, _LONGEST):
+            by_length.append((by_length[-1][:-1] ^ characters[last:]) * GOLDEN_RATIO)
+        yield np.concatenate(by_length[_SHORTEST - 1 :]).view(np.int64)
+
+
+def _union(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return sorted_set(np.concatenate([first, second]))
 
 
 def _slots_of(hashes: np.ndarray) -> np.ndarray:
@@ -130,8 +141,9 @@ def _ngrams_in(texts: pa.Array, slots: np.ndarray) -> Iterator[np.ndarray]:
     """For each text, the distinct hashes of its n-grams that fall in the slots."""
     is_wanted = np.zeros(2**_SLOT_BITS, bool)
     is_wanted[slots] = True
-    for hashes in map(_ngram_hashes, as_bytes(texts)):
-        yield sorted_set(hashes[is_wanted.take(_slots_of(hashes))])
+    for text in as_bytes(texts):
+        wanted = (hashes[is_wanted.take(_slots_of(hashes))] for hashes in _ngram_hashes(text))
+        yield reduce(_union, map(sorted_set, wanted))
 
 
 def _features(texts: pa.Array, ngrams: np.ndarray) -> Iterator[np.ndarray]:
@@ -153,7 +165,7 @@ def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text, label in zip(as_bytes(batch["text"]), batch["label"].to_pylist()):
             # Indexed addition counts a slot once, however often the text has it.
-            counts[label][_slots_of(_ngram_hashes(text))] += 1
+            counts[label][reduce(_union, map(_slots_of, _ngram_hashes(text)))] += 1
     firsts = np.arange(0, 2**_SLOT_BITS, _SLOTS_PER_BLOCK)
     blocks = np.hsplit(counts, len(firsts))
     packed = [pa.compress(block.tobytes(), "zstd", asbytes=True) for block in blocks]

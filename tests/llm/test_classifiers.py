@@ -2,12 +2,15 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from curbscore.llm import toxicity
 from curbscore.llm.quality_classifier import score_quality, train_quality_model
 from curbscore.llm.toxicity import train_toxicity_model
 from curbscore.llm.training import bounded_sample, fit_logistic, training_examples
@@ -64,6 +67,32 @@ def test_odd_rows_are_scored_by_their_whole_text(table, toxicity_model):
     assert_passed_through(scored, "score", "predicted")
 
 
+@pytest.mark.parametrize("stretch", [1, 7, 50])
+def test_no_ngram_is_lost_or_counted_twice_where_a_text_is_cut(monkeypatch, stretch):
+    texts = [f"{prose(1, 30)} Pükbog😀\n" * 2, "abc", "", None]
+    batch = pa.record_batch({"text": texts, "label": [1, 0, 0, 0]})
+
+    def ngrams_and_slot_counts():
+        found = toxicity._ngrams_in(batch["text"], np.arange(2**toxicity._SLOT_BITS))
+        return [hashes.tolist() for hashes in found], list(toxicity._count_slots([batch]))
+
+    uncut = ngrams_and_slot_counts()
+    padded = f" {texts[0].lower()} ".replace("\n", " ")
+    spelt = {padded[at : at + n] for n in range(4, 9) for at in range(len(padded) - n + 1)}
+    assert [len(hashes) for hashes in uncut[0]] == [len(spelt), 3, 0, 0]
+    monkeypatch.setattr(toxicity, "_STRETCH", stretch)
+    assert ngrams_and_slot_counts() == uncut
+
+
+def test_a_long_text_is_scored_in_a_small_multiple_of_its_size():
+    texts = pa.array([prose(1, 1000) * 1000])
+    tracemalloc.start()
+    list(toxicity._features(texts, np.arange(10)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 10 * texts.nbytes
+
+
 @pytest.mark.parametrize("labels, least, most", [([], 0.5, 0.5), ([0, 0], 0, 0.1), ([1], 0.9, 1)])
 def test_models_without_both_classes_give_one_score(table, labels, least, most):
     examples = table([(prose(i, 9), label) for i, label in enumerate(labels)], "examples")
