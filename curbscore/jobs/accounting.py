@@ -13,6 +13,7 @@ from curbscore.jobs.tables import BY_FILE
 from curbscore.operators.joins import without_keys
 from curbscore.sources.csv_files import SetAside
 from curbscore.sources.table import Table, TableSpec
+from curbscore.sources.text_files import TextFiles
 
 Report = dict[str, int | str]
 
@@ -49,10 +50,10 @@ def quarantine(rows: DataFrame, output: str, name: str, source: str) -> int:
     return table.replace(rows, lambda partition: partition["load"] == load).count()
 
 
-def quarantine_lines(refused: DataFrame, output: str, name: str, lines: DataFrame) -> int:
-    """Set aside refused lines, in place of earlier ones from any of the files in ``lines``."""
+def quarantine_lines(refused: DataFrame, output: str, name: str, files: TextFiles) -> int:
+    """Set aside refused lines, in place of earlier ones from any of the ``files``."""
     table = _quarantine_table(refused, output, name, BY_FILE)
-    return table.replace(refused, table.touched_by(lines)).count()
+    return table.replace(refused, table.touched_by(files.sizes)).count()
 
 
 def misshapen_to_quarantine(report: Report, output: str, kind: str, source: str) -> SetAside:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from curbscore.functions import parsing
 from curbscore.sources import schemas
 from curbscore.sources.csv_lines import is_header, parse_lines
+from curbscore.sources.text_files import TextFiles
 
 # Where six fields stand in every trip file layout so far, counted from 0.
 _FIELD_POSITIONS = {
@@ -19,12 +20,12 @@ _FIELD_POSITIONS = {
 _MAY_HAVE_FRACTION = {"trip_distance", "total_amount"}
 
 
-def parse_trips(lines: DataFrame) -> DataFrame:
+def parse_trips(files: TextFiles) -> DataFrame:
     """All declared trip columns; a line is refused if any filled field does not fit."""
-    return parse_lines(lines, parsing.parsers_for(schemas.TRIP_FIELDS))
+    return parse_lines(files, parsing.parsers_for(schemas.TRIP_FIELDS))
 
 
-def parse_scorable_trips(lines: DataFrame) -> DataFrame:
+def parse_scorable_trips(files: TextFiles) -> DataFrame:
     """Only the six fields that scoring needs, all required; the others may hold anything."""
     parsers = {
         "vendorid": parsing.parse_integer,
@@ -34,16 +35,16 @@ def parse_scorable_trips(lines: DataFrame) -> DataFrame:
         "pulocationid": parsing.parse_integer,
         "total_amount": _parse_quantity,
     }
-    return parse_lines(lines, parsers, required=True)
+    return parse_lines(files, parsers, required=True)
 
 
-def parse_arrests(lines: DataFrame, also_refuse: Column | None = None) -> DataFrame:
+def parse_arrests(files: TextFiles, also_refuse: Column | None = None) -> DataFrame:
     """All declared arrest columns, from lines with standard double quoting."""
     parsers = parsing.parsers_for(schemas.ARRESTS)
-    return parse_lines(lines, parsers, quoted=True, also_refuse=also_refuse)
+    return parse_lines(files, parsers, quoted=True, also_refuse=also_refuse)
 
 
-def parse_trips_by_position(lines: DataFrame) -> DataFrame:
+def parse_trips_by_position(files: TextFiles) -> DataFrame:
     """Six whole-number columns of each line after the first, for files with unreliable headers.
 
     As with the other parsers, ``reason`` and ``line`` are filled for refused lines only.
@@ -54,7 +55,7 @@ def parse_trips_by_position(lines: DataFrame) -> DataFrame:
         values[name] = parse(F.get("fields", position), "int")
         problems.append(F.when(F.col(name).isNull(), f"bad_{name}"))
     return (
-        lines.where(~is_header())
+        files.lines.where(~is_header())
         .withColumn("fields", parsing.split_plain(F.col("line")))
         .withColumns(values)
         .withColumn("reason", F.coalesce(*problems))

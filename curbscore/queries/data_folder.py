@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbscore.sources import inputs
+from curbscore.sources.text_files import TextFiles
 
 
 class DataFolder:
@@ -21,8 +22,8 @@ class DataFolder:
     def trips(self) -> DataFrame:
         return inputs.read_trips(self._spark, self.trips_path)
 
-    def trip_lines(self) -> DataFrame:
-        return inputs.read_lines(self._spark, self.trip_lines_path)
+    def trip_files(self) -> TextFiles:
+        return inputs.read_raw_files(self._spark, self.trip_lines_path)
 
     def arrests(self) -> DataFrame:
         return inputs.read_arrests(self._spark, self.arrests_path)

@@ -15,7 +15,7 @@ from curbscore.sources import schemas
 from curbscore.sources.csv_files import CsvFiles, SetAside, list_files
 from curbscore.sources.filesystem import FileSystem
 from curbscore.sources.table import Table
-from curbscore.sources.text_files import read_text_lines
+from curbscore.sources.text_files import TextFiles, read_text_files
 
 _CSV_NAME = re.compile(r"\.csv(\.(gz|bz2|zst))?/?$", re.IGNORECASE)
 
@@ -60,13 +60,13 @@ def read_points(spark: SparkSession, path: str, set_aside: SetAside | None = Non
     return number_rows(points, ["_place"], "row_id").drop("_place")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_raw_files(spark: SparkSession, path: str) -> TextFiles:
     """Numbered raw lines, from a ``.parquet`` archive of them or a folder or pattern of files."""
     if _is_parquet(path):
-        return _read(spark, path, schemas.LINES)
+        return TextFiles.of(_read(spark, path, schemas.LINES))
     if FileSystem(spark, path).last_match(path) is None:
         raise FileNotFoundError(f"no file matches {path}")
-    return read_text_lines(spark, path)
+    return read_text_files(spark, path)
 
 
 def _is_parquet(path: str) -> bool:

@@ -7,6 +7,7 @@ is also written by many tasks, as a folder of consecutive pieces that reads back
 import posixpath
 import sys
 from collections import defaultdict
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +21,24 @@ from curbscore.sources.table import no_rows
 _BLOCK_LINES = "path string, block bigint, serial bigint, line string"
 
 
+@dataclass(frozen=True)
+class TextFiles:
+    """The numbered ``lines`` of some files, and what is known of them without reading those.
+
+    ``headers`` holds each file's first ``line``, and ``sizes`` its number of ``lines``.
+    """
+
+    lines: DataFrame
+    headers: DataFrame
+    sizes: DataFrame
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> "TextFiles":
+        """The files of an archive, whose lines are numbered already."""
+        headers = lines.where("line_no = 1").select("file_name", "line")
+        return cls(lines, headers, lines.groupBy("file_name").agg(F.count("*").alias("lines")))
+
+
 def scan_text(spark: SparkSession, *patterns: str) -> DataFrame:
     """The lines of the files or folders that match any pattern; no others are opened.
 
@@ -43,28 +62,47 @@ def file_name() -> Column:
     return F.url_decode(F.replace(last_part, F.lit("+"), F.lit("%2B")))
 
 
-def read_text_lines(spark: SparkSession, *patterns: str) -> DataFrame:
-    """Like ``scan_text``, with file names and line numbers."""
-    # Blocks and serial numbers change with the number of executors, so they are drawn only once.
-    lines = materialize(scan_text(spark, *patterns))
-    numbered = lookup_join(lines, _block_offsets(lines), ["path", "block"])
-    line_no = F.col("serial") + F.col("offset")
-    return numbered.select("file_name", line_no.alias("line_no"), "line")
+def read_text_files(spark: SparkSession, *patterns: str) -> TextFiles:
+    """Like ``scan_text``, with line numbers. One pass counts the lines; none is copied."""
+    scan = _with_fixed_blocks(scan_text(spark, *patterns))
+    blocks = materialize(_counted_blocks(scan))
+    offsets = blocks.select("path", "block", "file_name", "offset")
+    numbered = lookup_join(scan, offsets, ["path", "block"])
+    return TextFiles(
+        numbered.selectExpr("file_name", "serial + offset AS line_no", "line"),
+        blocks.where("first + offset = 1").selectExpr("file_name", "first_line AS line"),
+        blocks.groupBy("file_name").agg(F.sum("lines").alias("lines")),
+    )
+
+
+def _with_fixed_blocks(scan: DataFrame) -> DataFrame:
+    """The scan as it is planned now, so that every later pass, and every retry, cuts it alike.
+
+    Spark would cut the files anew for each action, by the number of executors at that moment.
+    The rows stay in the JVM, and lines pass as bytes, which need not be valid UTF-8.
+    """
+    spark, as_bytes = scan.sparkSession, scan.withColumn("line", F.col("line").cast("binary"))._jdf
+    planned = spark._jsparkSession.createDataFrame(as_bytes.rdd(), as_bytes.schema())
+    return DataFrame(planned, spark).withColumn("line", F.col("line").cast("string"))
 
 
-def _block_offsets(lines: DataFrame) -> DataFrame:
-    """For each block, its file's name and what turns its serial numbers into line numbers."""
+def _counted_blocks(scan: DataFrame) -> DataFrame:
+    """A row per block, whose ``offset`` turns its serial numbers into line numbers."""
     whole_file = _whole_file()
     blocks = (
-        lines.groupBy("path", "block")
-        .agg(F.min("serial").alias("first"), F.count("*").alias("lines"))
+        scan.groupBy("path", "block")
+        .agg(
+            F.min("serial").alias("first"),
+            F.min_by("line", "serial").alias("first_line"),
+            F.count("*").alias("lines"),
+        )
         .withColumn("file_name", file_name())
     )
     so_far = Window.partitionBy("file_name").orderBy("path", "block")
     offset = F.sum("lines").over(so_far) - F.col("lines") - F.col("first") + 1
     clash = F.raise_error(F.concat(F.lit("two input files are named "), "file_name"))
     checked = F.when(whole_file == F.first(whole_file).over(so_far), offset).otherwise(clash)
-    return blocks.select("path", "block", "file_name", checked.alias("offset"))
+    return blocks.withColumn("offset", checked)
 
 
 def _whole_file() -> Column:

@@ -12,7 +12,7 @@ from curbscore.operators.tallies import side_by_side
 from curbscore.sources import inputs, schemas
 from curbscore.sources.ledger import MOST_PIECES, LedgerSpec
 from curbscore.sources.table import Table, TableSpec
-from curbscore.sources.text_files import read_text_lines, write_text_files
+from curbscore.sources.text_files import TextFiles, read_text_files, write_text_files
 from tests.rows import at, file_lines, frame
 from tests.support import assert_same_rows, rows_of, settings
 
@@ -91,16 +91,31 @@ def test_text_files_come_back_exactly_even_in_pieces_and_blocks(spark, tmp_path,
     short = tmp_path / "files" / "short.csv"
     assert next(short.glob("piece-*"), short).read_text() == "a\n\n"
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        assert rows_of(read_text_lines(spark, f"{tmp_path}/files/*.csv")) == rows_of(lines)
-    assert rows_of(inputs.read_lines(spark, f"{tmp_path}/files")) == rows_of(lines)
+        in_blocks = read_text_files(spark, f"{tmp_path}/files/*.csv")
+    # By now Spark would cut other blocks, as it does when executors come and go.
+    assert rows_of(in_blocks.lines) == rows_of(lines)
+    assert rows_of(in_blocks.headers) == rows_of(TextFiles.of(lines).headers)
+    assert rows_of(in_blocks.sizes) == [("long [1]+%41.csv", 2499), ("short.csv", 2)]
+    assert rows_of(inputs.read_raw_files(spark, f"{tmp_path}/files").lines) == rows_of(lines)
+
+
+def test_lines_keep_their_bytes_and_are_numbered_without_a_copy(spark, tmp_path, nothing_is_small):
+    # Made up for the test: the last line is not valid UTF-8.
+    (tmp_path / "a.csv").write_bytes(b"header\n" + b"line\n" * 998 + b"\xff\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        files = read_text_files(spark, f"{tmp_path}/a.csv")
+    assert rows_of(files.lines.where("line_no = 1000").selectExpr("hex(line)")) == [("FF",)]
+    assert spark.read.parquet(*files.headers.inputFiles()).count() == 3
+    (tmp_path / "a.csv").write_bytes(b"header\n" + b"LINE\n" * 998 + b"\xff\n")
+    assert files.lines.where("line = 'LINE'").count() == 998
 
 
 def test_only_matching_files_are_opened_and_each_only_once(spark, tmp_path):
     (tmp_path / "a_1.csv.gz").write_bytes(gzip.compress(b"x\r\ny\r\n"))
     # Made up for the test: this is no gzip file, so opening it would fail the read.
     (tmp_path / "b_1.csv.gz").write_bytes(b"damaged")
-    lines = read_text_lines(spark, f"{tmp_path}/a*", f"{tmp_path}/a_1*", f"{tmp_path}/c*")
-    assert rows_of(lines) == [("a_1.csv.gz", 1, "x"), ("a_1.csv.gz", 2, "y")]
+    files = read_text_files(spark, f"{tmp_path}/a*", f"{tmp_path}/a_1*", f"{tmp_path}/c*")
+    assert rows_of(files.lines) == [("a_1.csv.gz", 1, "x"), ("a_1.csv.gz", 2, "y")]
 
 
 def test_two_files_of_one_name_are_refused(spark, tmp_path):
@@ -108,7 +123,7 @@ def test_two_files_of_one_name_are_refused(spark, tmp_path):
         (tmp_path / folder).mkdir()
         (tmp_path / folder / "same.csv").write_text("x\n")
     with pytest.raises(Exception, match="two input files are named same.csv"):
-        read_text_lines(spark, f"{tmp_path}/*/same.csv").collect()
+        read_text_files(spark, f"{tmp_path}/*/same.csv")
 
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
