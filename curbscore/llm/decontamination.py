@@ -2,8 +2,10 @@
 
 Of every ``w`` consecutive hashes of ``k`` words, a text keeps the smallest as a fingerprint. Two
 texts that share ``k + w - 1`` words, the *guarantee*, keep the same fingerprint at the same place
-in them (Schleimer, Wilkerson and Aiken, 2003). Matching fingerprints are then extended word by
-word, so no shared window is missed and no hash decides a hit. It is all built-in functions.
+in them (Schleimer, Wilkerson and Aiken, 2003). A matching fingerprint is then extended to the
+windows around it, whose words must equal an item's. So no shared window is missed, no hash decides
+a hit, and a document meets only the items that it does repeat, however many share a mere phrase
+with it. It is all built-in functions.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from curbscore.llm.annotations import annotate, document_key
 from curbscore.llm.text import ascii_lower, count_of, let, sliding, window_hashes, words_of
-from curbscore.operators.joins import lookup_join
+from curbscore.operators.joins import Lookup, lookup_join
 from curbscore.scratch import materialize
 
 # Digits, small ASCII letters and everything beyond ASCII.
@@ -38,24 +40,16 @@ def find_contamination(
     items = materialize(_items(benchmark, window))
     guarantees = sorted({window, *items.agg(F.collect_set(guarantee)).first()[0]})
 
-    own_prints = F.coalesce(*[F.when(guarantee == g, winnow(words, g)) for g in guarantees])
-    seeds = _in_context(items, own_prints, window).select(
-        "fingerprint",
-        "item_id",
-        "needed",
-        F.col("backward").alias("item_backward"),
-        F.col("forward").alias("item_forward"),
-    )
     prints = _in_context(
         docs.select(document_key().alias("key"), _words().alias("words")),
         F.concat(*[winnow(words, g) for g in guarantees]),
         window,
     )
-    hits = _extend(lookup_join(prints, seeds.distinct(), ["fingerprint"]))
+    matches = materialize(lookup_join(prints, _seeds(items, guarantees), ["fingerprint"]))
     return annotate(
         docs.withColumn("n_words", count_of(_words())),
         document_key(),
-        hits,
+        _hits(_extend(matches), Lookup.of(_windows(items))),
         lambda found: {
             "n_hit": F.zeroifnull(found["n_hit"]),
             "hit_spans": F.coalesce(found["hit_spans"], F.array()),
@@ -69,7 +63,7 @@ def find_contamination(
 
 def winnow(words: Column, guarantee: int) -> Column:
     """The ``position`` and ``fingerprint`` of the grams that are kept: the leftmost, on ties."""
-    gram = guarantee // 2 + 1
+    gram = _gram_length(guarantee)
 
     def keep_minima(hashes: Column) -> Column:
         def kept(rank: Column) -> Column:
@@ -83,6 +77,10 @@ def winnow(words: Column, guarantee: int) -> Column:
     return let(window_hashes(words, gram), keep_minima)
 
 
+def _gram_length(guarantee: int) -> int:
+    return guarantee // 2 + 1
+
+
 def _words() -> Column:
     return words_of(ascii_lower(F.col("text")), _WORD)
 
@@ -102,46 +100,77 @@ def _items(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _seeds(items: DataFrame, guarantees: list[int]) -> DataFrame:
+    """Each ``fingerprint`` of the items once, with the ``frames`` of the windows around it.
+
+    A frame says how many words a window has ``before`` the fingerprint, and how many are ``needed``
+    in all. So there are few of them, however many items share the fingerprint.
+    """
+    words, guarantee = F.col("words"), F.col("guarantee")
+    prints = F.coalesce(*[F.when(guarantee == g, winnow(words, g)) for g in guarantees])
+    gram = F.coalesce(*[F.when(guarantee == g, _gram_length(g)) for g in guarantees])
+    return (
+        items.select("needed", gram.alias("gram"), F.size(words).alias("size"), F.inline(prints))
+        .withColumn("before", F.expr("explode(sequence(0, needed - gram))"))
+        .where("position - before BETWEEN 0 AND size - needed")
+        .groupBy("fingerprint")
+        .agg(F.collect_set(F.struct("before", "needed")).alias("frames"))
+    )
+
+
+def _windows(items: DataFrame) -> DataFrame:
+    """Every item's distinct windows, each spelt out as a ``passage``."""
+    starts = F.sequence(F.lit(0), F.size("words") - F.col("needed"))
+    passages = F.array_distinct(F.transform(starts, lambda start: _passage("words", start)))
+    return items.select("item_id", "needed", F.explode(passages).alias("passage"))
+
+
+def _passage(words: str, start: Column) -> Column:
+    return F.concat_ws(" ", F.slice(words, start + 1, F.col("needed")))
+
+
 def _in_context(texts: DataFrame, prints: Column, window: int) -> DataFrame:
-    """A row per fingerprint, with the words ``backward`` and ``forward`` that a window reaches."""
-    at = F.col("position")
-    reach = F.least(at, F.lit(window - 1))
+    """A row per fingerprint, with the ``context`` that a window reaches, ``lead`` words before."""
+    at, lead = F.col("position"), F.col("lead")
     return (
         texts.withColumn("prints", prints)
         # An inner explode would make the optimizer winnow twice, once to see if anything is kept.
         .select("*", F.inline_outer("prints"))
-        .withColumn("backward", F.reverse(F.slice("words", at - reach + 1, reach)))
-        .withColumn("forward", F.slice("words", at + 1, window))
+        .withColumn("lead", F.least(at, F.lit(window - 1)))
+        .withColumn("context", F.slice("words", at - lead + 1, lead + window))
         .drop("words", "prints")
     )
 
 
 def _extend(matches: DataFrame) -> DataFrame:
-    """Grow each match both ways, and gather per document those that reach a whole window."""
-    start, end = F.col("start"), F.col("end")
-    is_window = end - start >= F.col("needed")
-    runs = F.collect_set(F.when(is_window, F.struct(start, end)))
-    hit_words = F.flatten(F.transform(runs, lambda run: F.sequence(run["start"], run["end"] - 1)))
-    return (
-        matches.withColumn("start", F.col("position") - _agreeing("backward", "item_backward"))
-        .withColumn("end", F.col("position") + _agreeing("forward", "item_forward"))
+    """Grow each matching fingerprint to the ``passage`` that fills each of its frames."""
+    start = (F.col("position") - F.col("before")).cast("long")
+    in_context = F.col("lead") - F.col("before")
+    passage = F.when(in_context >= 0, _passage("context", in_context))
+    framed = matches.select("*", F.inline("frames"))
+    return framed.select("key", start.alias("start"), "needed", passage.alias("passage"))
+
+
+def _hits(extended: DataFrame, windows: Lookup) -> DataFrame:
+    """Per document, the words and the items of those extended passages that are windows."""
+    same_words = ["needed", "passage"]
+    found = materialize(windows.attach(extended, same_words, "left_semi"))
+    items = (
+        windows.attach(found.drop("start").distinct(), same_words)
         .groupBy("key")
-        .agg(
-            F.sort_array(F.array_distinct(hit_words)).alias("hit_words"),
-            F.sort_array(F.collect_set(F.when(is_window, F.col("item_id")))).alias("item_ids"),
-        )
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
+    covered = F.flatten(F.collect_set(F.expr("sequence(start, start + needed - 1)")))
+    return (
+        found.groupBy("key")
+        .agg(F.sort_array(F.array_distinct(covered)).alias("hit_words"))
         .withColumn("n_hit", count_of(F.col("hit_words")))
         .withColumn("hit_spans", let(F.col("hit_words"), _spans))
         .drop("hit_words")
+        .join(items, "key")
     )
 
 
-def _agreeing(ours: str, theirs: str) -> Column:
-    """How many leading words two arrays have in common."""
-    equal = F.zip_with(ours, theirs, lambda left, right: F.coalesce(left == right, F.lit(False)))
-    return F.array_position(F.array_append(equal, False), False) - 1
-
-
 def _spans(positions: Column) -> Column:
     """Sorted distinct positions as unbroken spans."""
     firsts = F.filter(positions, lambda at, i: ~F.get(positions, i - 1).eqNullSafe(at - 1))

@@ -1,6 +1,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from curbscore.operators.joins import Lookup
 from tests.llm.corpora import arrow_table
 from tests.support import NOTHING_IS_SMALL, settings
 
@@ -28,6 +29,20 @@ def table(spark, data_folder):
     return read
 
 
+@pytest.fixture
+def lookup_sizes(monkeypatch):
+    """How many rows came out of each join with a lookup table."""
+    sizes, attach = [], Lookup.attach
+
+    def counting(*arguments):
+        joined = attach(*arguments)
+        sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(Lookup, "attach", counting)
+    return sizes
+
+
 @pytest.fixture(params=["broadcast", "salted"])
 def either_join(request, spark):
     """Runs a test with the joins meant for small tables, and with those meant for large ones."""

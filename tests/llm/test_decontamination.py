@@ -55,6 +55,15 @@ def test_no_window_is_missed_where_hashes_tie(table, window):
     assert_matches_brute_force(marked, rows, items, window)
 
 
+def test_a_phrase_in_all_items_and_documents_does_not_pair_them(table, lookup_sizes):
+    opening = prose("opening", 12)
+    items = [(i, f"{opening} item{i} {prose(i, 5)}") for i in range(400)]
+    rows = [(i, f"{opening} text{i}") for i in range(400)] + [(400, f"{opening} item7")]
+    marked = find_contamination(table(rows), table(items, "benchmark")).where("n_hit > 0")
+    assert rows_of(marked.select("doc_id", "n_hit", "item_ids")) == [(400, 13, [7])]
+    assert max(lookup_sizes) <= len(rows)
+
+
 def test_winnowing_keeps_a_quarter_and_leaves_no_long_gap(table):
     prints = winnow(words_of(F.col("text")), 13)
     kept = table([(1, prose(1, 4000))]).select(prints["position"]).first()[0]
