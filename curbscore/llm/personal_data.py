@@ -169,10 +169,13 @@ def _stem(term: Column) -> Column:
     return F.concat(F.substring(term, 1, _STEM_LETTERS), F.lit("*"))
 
 
+def _lowered(terms: Column) -> Column:
+    return F.transform(F.array_distinct(terms), lambda term: F.lower(term))
+
+
 def _forms(terms: Column) -> Column:
     """The distinct terms in lower case, and their generalisations."""
-    lowered = F.transform(F.array_distinct(terms), lambda term: F.lower(term))
-    return let(lowered, lambda plain: F.array_union(plain, F.transform(plain, _stem)))
+    return let(_lowered(terms), lambda plain: F.array_union(plain, F.transform(plain, _stem)))
 
 
 def _risky_terms(
@@ -213,16 +216,25 @@ def _risky_terms(
 
 
 def _risky_spans(holders: DataFrame, mentions: DataFrame, risky: Lookup) -> DataFrame:
-    """Every occurrence of a risky term in a text that holds the entity it disclosed."""
+    """Every occurrence of a risky term in a text that holds the entity it disclosed.
+
+    A term is judged once per text and only then located, or a directory that repeats a term beside
+    each of its entities would pair every occurrence with every entity.
+    """
     at_risk = risky.table.select("entity").distinct()
     exposed = lookup_join(mentions.select("key", "entity").distinct(), at_risk, ["entity"])
-    terms = _matches(holders.join(exposed, "key", "left_semi"), _TERM, term=F.lower("value"))
+    term = F.explode(F.array_distinct(_lowered(words_of(F.col("text"), _TERM))))
+    terms = holders.join(exposed, "key", "left_semi").select("key", term.alias("term"))
     replacement = F.when(F.bool_or("stem_discloses"), _REMOVED).otherwise(F.col("stem"))
-    return (
+    judged = materialize(
         risky.attach(terms, ["term"])
         .join(exposed, ["key", "entity"], "left_semi")
-        .groupBy("key", "start", "end", "stem")
+        .groupBy("key", "term", "stem")
         .agg(replacement.alias("replacement"))
+    )
+    return (
+        _matches(holders.join(judged, "key", "left_semi"), _TERM, term=F.lower("value"))
+        .join(judged, ["key", "term"])
         .select("key", F.lit(TERM_KIND).alias("kind"), "start", "end", "replacement")
     )
 

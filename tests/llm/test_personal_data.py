@@ -66,3 +66,10 @@ def test_disclosure_is_mutual_information_over_information_content(table):
     texts = ["one Quenby 192.0.2.1", "two Quenby 192.0.2.1", "Quenby", "Quenby", *["quest"] * 28]
     assert sanitised(table, texts, max_disclosure=0.74)[1:3] == ["two que* [IP]", "Quenby"]
     assert sanitised(table, texts, max_disclosure=0.76)[1:3] == ["two Quenby [IP]", "Quenby"]
+
+
+def test_a_directory_does_not_pair_its_terms_with_its_entities(table, lookup_sizes):
+    directory = " ".join(f"Quenby n{i}@example.org" for i in range(300))
+    texts = [f"one {directory}", f"two {directory}", *["one two quest"] * 30]
+    assert sanitised(table, texts)[0] == "one" + " que* [EMAIL]" * 300
+    assert max(lookup_sizes) <= 2 * 300
