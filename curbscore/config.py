@@ -18,6 +18,8 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Deliveries, micro-batches and iterations repeat the same plans; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Jobs add no classes at run time, so sessions can share one class loader and its compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
