@@ -13,6 +13,7 @@ passage in a third of all documents weighs no more there than two copies per sha
 
 import math
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress
 
@@ -198,26 +199,47 @@ def _cut(shard: _Shard, window: int) -> pa.Table:
 
 
 def _pack(sender: int, receivers: np.ndarray, records: np.ndarray) -> pa.Table:
-    """One parcel for each receiver, holding its records.
-
-    All first bytes come first, then all second bytes and so on, which the shuffle compresses well.
-    """
-    order = np.argsort(receivers, kind="stable")
+    """One parcel for each receiver, holding its records."""
+    order, width = np.argsort(receivers, kind="stable"), records.itemsize
     firsts = np.flatnonzero(starts_run(receivers[order]))
-    as_matrix = records[order].view(np.uint8).reshape(-1, records.itemsize)
-    payloads = [part.T.tobytes() for part in np.split(as_matrix, firsts)[1:]]
+    bounds = np.append(firsts, len(records))
+    as_matrix = records[order].view(np.uint8).reshape(-1, width)
+    packed = np.empty(as_matrix.size, np.uint8)
+    for byte, places in enumerate(_byte_places(np.diff(bounds), width)):
+        packed[places] = as_matrix[:, byte]
+    buffers = [None, pa.py_buffer(bounds * width), pa.py_buffer(packed)]
+    payloads = pa.Array.from_buffers(pa.large_binary(), len(firsts), buffers)
     return pa.table(
         {
             "receiver": receivers[order[firsts]].astype(np.int64),
             "sender": np.full(len(firsts), sender, np.int64),
-            "payload": pa.array(payloads, pa.binary()),
+            "payload": payloads.cast(pa.binary()),
         }
     )
 
 
 def _unpack(parcels: pa.Table, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The sender of every record in the parcels, and the records."""
-    width, payloads = np.dtype(record).itemsize, parcels["payload"].to_pylist()
-    parts = [np.frombuffer(payload, np.uint8).reshape(width, -1).T for payload in payloads]
-    senders = np.repeat(parcels["sender"].to_numpy().astype(np.uint64), list(map(len, parts)))
-    return senders, np.frombuffer(b"".join(part.tobytes() for part in parts), record)
+    width = np.dtype(record).itemsize
+    payloads = parcels["payload"].cast(pa.binary()).combine_chunks()
+    sizes = pc.binary_length(payloads).to_numpy() // width
+    end_to_end = pc.binary_join(pa.ListArray.from_arrays([0, len(payloads)], payloads), b"")
+    packed = np.frombuffer(end_to_end[0].as_py(), np.uint8)
+    as_matrix = np.empty((sizes.sum(), width), np.uint8)
+    for byte, places in enumerate(_byte_places(sizes, width)):
+        as_matrix[:, byte] = packed[places]
+    senders = np.repeat(parcels["sender"].to_numpy().astype(np.uint64), sizes)
+    return senders, as_matrix.reshape(-1).view(record)
+
+
+def _byte_places(sizes: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """Byte by byte, where the records lie when parcels of ``sizes`` records are put end to end.
+
+    A parcel has all first bytes first, then all second bytes and so on, which the shuffle
+    compresses well. Nothing is done per parcel, as a large corpus has one for every few windows.
+    """
+    stride, before = np.repeat(sizes, sizes), np.repeat(np.cumsum(sizes) - sizes, sizes)
+    places = before * (width - 1) + np.arange(len(before))
+    for _ in range(width):
+        yield places
+        places = places + stride

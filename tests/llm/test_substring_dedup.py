@@ -60,3 +60,19 @@ def test_a_shard_offers_a_hot_window_only_twice():
     shard = substring_dedup._Shard.of((pa.scalar(0),), rows)
     parcels = substring_dedup._Level(5, None, buckets=10).offer_names(shard)
     assert len(substring_dedup._unpack(parcels, np.uint32)[1]) == 2
+
+
+@pytest.mark.parametrize("count, buckets", [(0, 1), (1, 1), (500, 3), (500, 10**9)])
+@pytest.mark.parametrize("record", [np.dtype(np.uint32), substring_dedup._OCCURRENCE])
+def test_parcels_of_any_size_bring_each_record_to_its_receiver(count, buckets, record):
+    draw = np.random.default_rng(count)
+    receivers = draw.integers(buckets, size=count)
+    records = np.frombuffer(draw.bytes(count * record.itemsize), record)
+    parcels = substring_dedup._pack(7, receivers, records)
+    assert parcels["receiver"].to_pylist() == sorted(set(receivers))
+    for row, receiver in enumerate(parcels["receiver"].to_pylist()):
+        _, arrived = substring_dedup._unpack(parcels[row : row + 1], record)
+        assert arrived.tobytes() == records[receivers == receiver].tobytes()
+    senders, arrived = substring_dedup._unpack(pa.concat_tables([parcels[:1], parcels[1:]]), record)
+    assert senders.tolist() == [7] * count
+    assert arrived.tobytes() == records[np.argsort(receivers, kind="stable")].tobytes()
