@@ -71,14 +71,12 @@ ENTITY_KINDS = tuple(_DETECTORS)
 TERM_KIND = "term"
 
 
-def sanitise(
-    docs: DataFrame, max_disclosure: float = 0.9, min_texts: int = 2, context_terms: int = 10
-) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.9, context_terms: int = 10) -> DataFrame:
     """Replace entities by their kind, as in ``[EMAIL]``, and blur the terms that disclose them.
 
     A term co-occurs with an entity when it is among the ``context_terms`` on either side, short of
-    the next match of the same pattern. It is risky when that happens in ``min_texts`` different
-    texts and its disclosure exceeds ``max_disclosure``. Throughout each document that holds the
+    the next match of the same pattern. It is risky when its disclosure exceeds
+    ``max_disclosure``, even if the two meet in one text only. Throughout each document that holds the
     entity, a risky term is generalised to its first letters, as in ``mar*``, or removed if even
     those are risky. Documents without an entity are left alone.
 
@@ -96,7 +94,7 @@ def sanitise(
         .withColumn("key", digest(text))
     )
     mentions = materialize(_mentions(holders, context_terms))
-    risky = _risky_terms(docs.select("text"), mentions, max_disclosure, min_texts)
+    risky = _risky_terms(docs.select("text"), mentions, max_disclosure)
     entities = mentions.select(
         "key", "kind", "start", "end", F.format_string("[%s]", F.upper("kind")).alias("replacement")
     )
@@ -178,9 +176,7 @@ def _forms(terms: Column) -> Column:
     return let(_lowered(terms), lambda plain: F.array_union(plain, F.transform(plain, _stem)))
 
 
-def _risky_terms(
-    texts: DataFrame, mentions: DataFrame, max_disclosure: float, min_texts: int
-) -> Lookup:
+def _risky_terms(texts: DataFrame, mentions: DataFrame, max_disclosure: float) -> Lookup:
     """Each ``entity`` and ``term`` that discloses it, and whether the term's ``stem_discloses``."""
     with_form = (
         texts.select(F.explode(_forms(words_of(F.col("text"), _TERM))).alias("form"))
@@ -198,8 +194,7 @@ def _risky_terms(
         .select("entity", "key", "copies", "form")
         .distinct()
         .groupBy("entity", "form")
-        .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= min_texts)
+        .agg(F.sum("copies").alias("together"))
     )
     # The optimizer would move a semi-join below the count, and shuffle every term of every text.
     needed = with_form.join(together.select("form").distinct(), "form")

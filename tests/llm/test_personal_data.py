@@ -16,7 +16,9 @@ def sanitised(table, texts: list[str], **options) -> list[str]:
 def test_valid_entities_are_masked_and_lookalikes_stay(table):
     lookalikes = "a@b 999.1.2.3.4 4111 1111 1111 1112 or +1 555 010 and 1.2.3.99999999999"
     long_runs = f"{'y' * 300_000} {'7' * 300_000}"
+    ordinary_words = f"at Pay rings both kinds é {long_runs}"
     cases = {
+        ordinary_words: ordinary_words,
         "😀 ann@example.org, bob@example.org": "😀 [EMAIL], [EMAIL]",
         "at 192.0.2.255. Pay 4111-1111-1111-1111": "at [IP]. Pay [CARD]",
         "+1 (202) 555-0100 rings": "[PHONE] rings",
@@ -45,7 +47,7 @@ def test_spans_in_odd_rows_match_brute_force(table):
 
 def test_terms_that_disclose_an_entity_are_generalised_or_removed(table, either_join):
     far = prose("far", 12)
-    background = [f"write to the market {prose(i, 5)}" for i in range(40)]
+    background = [f"write to the market of {far} at {prose(i, 5)}" for i in range(40)]
     texts = [
         "write to Marlowe Quenby quenby@example.org",
         f"QUENBY@example.org quenby of marlowe {far} Marlowe",
@@ -55,17 +57,22 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(table, either_
     assert sanitised(table, texts + background) == [
         "write to mar* [REMOVED] [EMAIL]",
         f"[EMAIL] [REMOVED] of mar* {far} mar*",
-        "Zebulon at [IP]",
-        "Zebulon at [IP]",
+        "[REMOVED] at [IP]",
+        "[REMOVED] at [IP]",
         *background,
     ]
 
 
+def test_a_name_seen_in_one_text_only_is_sanitised(table):
+    texts = ["write to Quenby q@example.org", *["write to the queen"] * 9]
+    assert sanitised(table, texts) == ["write to que* [EMAIL]", *texts[1:]]
+
+
 def test_disclosure_is_mutual_information_over_information_content(table):
     # The address is in 2 of 32 texts (4 bits) and in half of those with the name (3 bits shared).
     texts = ["one Quenby 192.0.2.1", "two Quenby 192.0.2.1", "Quenby", "Quenby", *["quest"] * 28]
-    assert sanitised(table, texts, max_disclosure=0.74)[1:3] == ["two que* [IP]", "Quenby"]
-    assert sanitised(table, texts, max_disclosure=0.76)[1:3] == ["two Quenby [IP]", "Quenby"]
+    assert sanitised(table, texts, max_disclosure=0.74)[1:3] == ["[REMOVED] que* [IP]", "Quenby"]
+    assert sanitised(table, texts, max_disclosure=0.76)[1:3] == ["[REMOVED] Quenby [IP]", "Quenby"]
 
 
 def test_a_directory_does_not_pair_its_terms_with_its_entities(table, lookup_sizes):
