@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from curbscore.llm.annotations import annotate
 from curbscore.llm.text import digest, let, words_of
-from curbscore.operators.joins import Lookup, lookup_join
+from curbscore.operators.joins import lookup_join
 from curbscore.scratch import materialize
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
@@ -71,14 +71,14 @@ ENTITY_KINDS = tuple(_DETECTORS)
 TERM_KIND = "term"
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = 0.9, context_terms: int = 10) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.9) -> DataFrame:
     """Replace entities by their kind, as in ``[EMAIL]``, and blur the terms that disclose them.
 
-    A term co-occurs with an entity when it is among the ``context_terms`` on either side, short of
-    the next match of the same pattern. It is risky when its disclosure exceeds
-    ``max_disclosure``, even if the two meet in one text only. Throughout each document that holds the
-    entity, a risky term is generalised to its first letters, as in ``mar*``, or removed if even
-    those are risky. Documents without an entity are left alone.
+    A term co-occurs with an entity in every document that has both, however far apart. It is risky
+    when its disclosure exceeds ``max_disclosure``, even if the two meet in one text only.
+    Throughout each document that holds the entity, a risky term is generalised to its first
+    letters, as in ``mar*``, or removed if even those are risky. Documents without an entity are
+    left alone.
 
     Every row comes back with the sanitised ``text`` and its ``spans``, ordered by start: ``kind``,
     ``start`` and ``end`` in code points of the original (end exclusive), and ``replacement``. Spans
@@ -93,12 +93,13 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.9, context_terms: int =
         .agg(F.count("*").alias("copies"))
         .withColumn("key", digest(text))
     )
-    mentions = materialize(_mentions(holders, context_terms))
-    risky = _risky_terms(docs.select("text"), mentions, max_disclosure)
+    mentions = materialize(_mentions(holders))
+    terms = materialize(_unmasked_terms(holders, mentions))
+    risky = materialize(_risky_forms(docs.select("text"), holders, mentions, terms, max_disclosure))
     entities = mentions.select(
         "key", "kind", "start", "end", F.format_string("[%s]", F.upper("kind")).alias("replacement")
     )
-    spans = entities.unionByName(_risky_spans(holders, mentions, risky))
+    spans = entities.unionByName(_risky_spans(terms, risky))
     return annotate(
         docs,
         digest(text),
@@ -121,13 +122,10 @@ def _holds_entity(text: Column) -> Column:
 def _matches(holders: DataFrame, pattern: str, **described: Column) -> DataFrame:
     """A row per match with its ``value``, ``start`` and ``end``, and the ``described`` columns.
 
-    Those may use ``value``, and the text ``before`` and ``after`` it up to the next match.
+    Those may use ``value``.
     """
-    gaps = F.split("text", pattern)
     matches = F.arrays_zip(
-        words_of(F.col("text"), pattern).alias("value"),
-        gaps.alias("before"),
-        F.slice(gaps, 2, F.size(gaps)).alias("after"),
+        words_of(F.col("text"), pattern).alias("value"), F.split("text", pattern).alias("before")
     )
     step = F.length("before") + F.length("value")
     so_far = Window.partitionBy("key").orderBy("index").rowsBetween(Window.unboundedPreceding, 0)
@@ -136,31 +134,41 @@ def _matches(holders: DataFrame, pattern: str, **described: Column) -> DataFrame
         .select("key", "copies", "index", "match.*")
         .where(F.col("value").isNotNull())
         .withColumns({"step": step, **described})
-        .drop("before", "after")
+        .drop("before")
         .withColumn("end", F.sum("step").over(so_far))
         .withColumn("start", F.col("end") - F.length("value"))
     )
 
 
-def _mentions(holders: DataFrame, context_terms: int) -> DataFrame:
-    """Every valid match, with the ``entity`` it names and the terms of its ``context``."""
+def _mentions(holders: DataFrame) -> DataFrame:
+    """Every valid match, with the ``entity`` it names."""
     value = F.col("value")
-    context = F.concat(
-        F.slice(F.reverse(words_of(F.col("before"), _TERM)), 1, context_terms),
-        F.slice(words_of(F.col("after"), _TERM), 1, context_terms),
-    )
     by_kind = [
         _matches(
             holders,
             detector.pattern,
             kind=F.lit(kind),
             entity=F.concat(F.lit(f"{kind}:"), detector.normal_form(value)),
-            context=F.when(detector.is_valid(value), context),
+            is_valid=detector.is_valid(value),
         )
         for kind, detector in _DETECTORS.items()
     ]
-    valid = reduce(DataFrame.unionByName, by_kind).where(F.col("context").isNotNull())
-    return valid.select("key", "copies", "kind", "start", "end", "entity", "context")
+    valid = reduce(DataFrame.unionByName, by_kind).where("is_valid")
+    return valid.select("key", "copies", "kind", "start", "end", "entity")
+
+
+def _unmasked_terms(holders: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Every occurrence of a ``term``, but for those that are masked as part of an entity."""
+    place = ["key", "start", "end"]
+    terms = _matches(holders, _TERM).select(*place, F.lower("value").alias("term"))
+    begun = Window.partitionBy("key").orderBy("start")
+    entities_to = F.max(F.when(F.col("term").isNull(), F.col("end")).otherwise(0)).over(begun)
+    return (
+        terms.unionByName(mentions.select(place), allowMissingColumns=True)
+        .withColumn("entities_to", entities_to)
+        .where(F.col("end") > F.col("entities_to"))
+        .drop("entities_to")
+    )
 
 
 def _stem(term: Column) -> Column:
@@ -176,60 +184,76 @@ def _forms(terms: Column) -> Column:
     return let(_lowered(terms), lambda plain: F.array_union(plain, F.transform(plain, _stem)))
 
 
-def _risky_terms(texts: DataFrame, mentions: DataFrame, max_disclosure: float) -> Lookup:
-    """Each ``entity`` and ``term`` that discloses it, and whether the term's ``stem_discloses``."""
-    with_form = (
-        texts.select(F.explode(_forms(words_of(F.col("text"), _TERM))).alias("form"))
+def _entity_groups(mentions: DataFrame) -> DataFrame:
+    """A row per text and ``group`` of its entities, with their documents: ``with_entity``.
+
+    Entities that occur in exactly the same texts have the same counts with every term. They are
+    judged as one group, so a directory does not pair each of its terms with each of its entities.
+    """
+    held = mentions.select("entity", "key", "copies").distinct()
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "key")).alias(half) for half in ("high", "low")]
+    groups = held.groupBy("entity").agg(
+        F.struct(*halves).alias("group"), F.sum("copies").alias("with_entity")
+    )
+    return lookup_join(held, groups, ["entity"]).select("key", "group", "with_entity").distinct()
+
+
+def _risky_forms(
+    texts: DataFrame,
+    holders: DataFrame,
+    mentions: DataFrame,
+    terms: DataFrame,
+    max_disclosure: float,
+) -> DataFrame:
+    """Per text, each ``form`` of the ``terms`` that discloses one of the text's entities.
+
+    A form and an entity share at most the documents of the rarer one. Where even that would be no
+    risk the two are never paired, which spares the common words and changes no result.
+    """
+    total, with_entity, with_form = texts.count(), F.col("with_entity"), F.col("with_form")
+
+    def discloses(together: Column) -> Column:
+        information = F.log(total / with_entity)
+        mutual_information = information + F.log(together / with_form)
+        return F.try_divide(mutual_information, information) > max_disclosure
+
+    may_disclose = discloses(F.least(with_entity, with_form))
+    form = F.explode(_forms(words_of(F.col("text"), _TERM))).alias("form")
+    # An entity in every document carries no information. Short of that, the bound is widest for
+    # the most frequent entity.
+    groups = materialize(_entity_groups(mentions).where(with_entity < total))
+    most_frequent = F.max(with_entity).alias("with_entity")
+    term = F.col("term")
+    needed = (
+        terms.join(groups.groupBy("key").agg(most_frequent), "key")
+        .select(F.explode(F.array(term, _stem(term))).alias("form"), with_entity)
         .groupBy("form")
-        .agg(F.count("*").alias("with_form"))
+        .agg(most_frequent)
     )
-    with_entity = (
-        mentions.select("entity", "key", "copies")
-        .distinct()
-        .groupBy("entity")
-        .agg(F.sum("copies").alias("with_entity"))
+    counts = texts.select(form).groupBy("form").agg(F.count("*").alias("with_form"))
+    candidates = counts.join(needed, "form").where(may_disclose).select("form", with_form)
+    pairs = materialize(
+        lookup_join(holders.select("key", "copies", form), candidates, ["form"])
+        .join(groups, "key")
+        .where(may_disclose)
     )
-    together = materialize(
-        mentions.withColumn("form", F.explode(_forms(F.col("context"))))
-        .select("entity", "key", "copies", "form")
-        .distinct()
-        .groupBy("entity", "form")
+    risky = (
+        pairs.groupBy("group", "form", with_entity, with_form)
         .agg(F.sum("copies").alias("together"))
+        .where(discloses(F.col("together")))
+        .select("group", "form")
     )
-    # The optimizer would move a semi-join below the count, and shuffle every term of every text.
-    needed = with_form.join(together.select("form").distinct(), "form")
-    counted = lookup_join(lookup_join(together, needed, ["form"]), with_entity, ["entity"])
-    information = F.log(texts.count() / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("together") / F.col("with_form"))
-    risky = counted.where(F.try_divide(mutual_information, information) > max_disclosure)
-    form = F.col("form")
-    stems = risky.select("entity", form.alias("stem"), F.lit(True).alias("stem_discloses"))
-    terms = risky.where(~form.endswith("*")).select("entity", form.alias("term"))
-    return Lookup.of(
-        terms.withColumn("stem", _stem(F.col("term"))).join(stems, ["entity", "stem"], "left")
-    )
+    return lookup_join(pairs, risky, ["group", "form"]).select("key", "form").distinct()
 
 
-def _risky_spans(holders: DataFrame, mentions: DataFrame, risky: Lookup) -> DataFrame:
-    """Every occurrence of a risky term in a text that holds the entity it disclosed.
-
-    A term is judged once per text and only then located, or a directory that repeats a term beside
-    each of its entities would pair every occurrence with every entity.
-    """
-    at_risk = risky.table.select("entity").distinct()
-    exposed = lookup_join(mentions.select("key", "entity").distinct(), at_risk, ["entity"])
-    term = F.explode(F.array_distinct(_lowered(words_of(F.col("text"), _TERM))))
-    terms = holders.join(exposed, "key", "left_semi").select("key", term.alias("term"))
-    replacement = F.when(F.bool_or("stem_discloses"), _REMOVED).otherwise(F.col("stem"))
-    judged = materialize(
-        risky.attach(terms, ["term"])
-        .join(exposed, ["key", "entity"], "left_semi")
-        .groupBy("key", "term", "stem")
-        .agg(replacement.alias("replacement"))
-    )
+def _risky_spans(terms: DataFrame, risky: DataFrame) -> DataFrame:
+    """Every occurrence of a risky term in a text that holds the entity it discloses."""
+    stems = risky.select("key", F.col("form").alias("stem"), F.lit(_REMOVED).alias("removed"))
     return (
-        _matches(holders.join(judged, "key", "left_semi"), _TERM, term=F.lower("value"))
-        .join(judged, ["key", "term"])
+        terms.join(risky.withColumnRenamed("form", "term"), ["key", "term"])
+        .withColumn("stem", _stem(F.col("term")))
+        .join(stems, ["key", "stem"], "left")
+        .withColumn("replacement", F.coalesce("removed", "stem"))
         .select("key", F.lit(TERM_KIND).alias("kind"), "start", "end", "replacement")
     )
 
@@ -238,13 +262,8 @@ def _gather(spans: DataFrame) -> DataFrame:
     """Each text's spans in order, each with how far those before it reach: ``masked_to``."""
     order = ["start", "end", "kind"]
     earlier = Window.partitionBy("key").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    is_entity = F.col("kind") != TERM_KIND
-    begun = Window.partitionBy("key").orderBy("start")
-    entities_to = F.max(F.when(is_entity, F.col("end")).otherwise(0)).over(begun)
     return (
-        spans.withColumn("entities_to", entities_to)
-        .where(is_entity | (F.col("end") > F.col("entities_to")))
-        .withColumn("masked_to", F.zeroifnull(F.max("end").over(earlier)))
+        spans.withColumn("masked_to", F.zeroifnull(F.max("end").over(earlier)))
         .groupBy("key")
         .agg(F.collect_list(F.struct(*order, "replacement", "masked_to")).alias("spans"))
         .withColumn("spans", F.sort_array("spans"))

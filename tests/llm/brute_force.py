@@ -2,7 +2,8 @@
 
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import chain, combinations, product
+from math import log
 
 PERSONAL_DATA = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -134,3 +135,35 @@ def personal_data(text: str | None) -> list[tuple[str, int, int]]:
         for match in re.finditer(pattern, text)
         if is_valid(kind, match[0])
     ]
+
+
+def disclosing_terms(texts: list[str | None], threshold: float) -> list[list[tuple[int, int, str]]]:
+    """Per text, (start, end, replacement) of each term that discloses one of its entities."""
+
+    def entity(kind: str, value: str) -> tuple[str, str]:
+        return kind, value.lower() if kind in ("email", "ip") else re.sub("[^0-9]", "", value)
+
+    def stem(term: str) -> str:
+        return f"{term[:3]}*"
+
+    def discloses(form: str, held: set) -> bool:
+        return any(
+            log(len(texts) * together[e, form] / (with_entity[e] * with_form[form]))
+            > threshold * log(len(texts) / with_entity[e])
+            for e in held
+        )
+
+    masked = [personal_data(text) for text in texts]
+    entities = [{entity(k, text[a:b]) for k, a, b in spans} for text, spans in zip(texts, masked)]
+    terms = [[(m[0].lower(), *m.span()) for m in re.finditer(r"[^\W_]+", t or "")] for t in texts]
+    forms = [{form for term, _, _ in found for form in (term, stem(term))} for found in terms]
+    with_entity, with_form = Counter(chain(*entities)), Counter(chain(*forms))
+    together = Counter(chain(*map(product, entities, forms)))
+    return [
+        [
+            (start, end, "[REMOVED]" if discloses(stem(term), held) else stem(term))
+            for term, start, end in found
+            if discloses(term, held) and not any(a <= start and end <= b for _, a, b in spans)
+        ]
+        for found, held, spans in zip(terms, entities, masked)
+    ]

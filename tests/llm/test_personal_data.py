@@ -68,6 +68,32 @@ def test_a_name_seen_in_one_text_only_is_sanitised(table):
     assert sanitised(table, texts) == ["write to que* [EMAIL]", *texts[1:]]
 
 
+def test_a_name_is_sanitised_however_far_from_the_entity(table):
+    body = prose("body", 200)
+    texts = [f"Zebulon {body} z@example.org", "Marlowe Quenby, 42, card 4111 1111 1111 1111"]
+    assert sanitised(table, texts + [f"market card 42 {body}"] * 8)[:2] == [
+        f"[REMOVED] {body} [EMAIL]",
+        "mar* [REMOVED], 42, card [CARD]",
+    ]
+
+
+def test_term_spans_match_brute_force(table, either_join):
+    draw = random.Random(7)
+    people = [(f"name{i}", f"n{i}@example.org", f"192.0.2.{i // 2}") for i in range(40)]
+    texts = []
+    for i in range(150):
+        named = draw.choices(people, [1 / rank for rank in range(1, 41)], k=i % 4)
+        parts = [part for person in named for part in person if draw.random() < 0.8]
+        texts += [", ".join([prose(i, 15, 800), *parts])] * draw.choice([1, 1, 3])
+    cleaned = sanitise(table(list(enumerate(texts))), max_disclosure=0.7).orderBy("doc_id")
+    found = [
+        [(s.start, s.end, s.replacement) for s in row.spans if s.kind == TERM_KIND]
+        for row in cleaned.collect()
+    ]
+    assert any(found)
+    assert found == brute_force.disclosing_terms(texts, 0.7)
+
+
 def test_disclosure_is_mutual_information_over_information_content(table):
     # The address is in 2 of 32 texts (4 bits) and in half of those with the name (3 bits shared).
     texts = ["one Quenby 192.0.2.1", "two Quenby 192.0.2.1", "Quenby", "Quenby", *["quest"] * 28]
