@@ -31,7 +31,7 @@ class Limits:
 
     A text fails with under ``min_words`` words, or with over ``max_repeat_percent`` of them inside
     windows of ``repeat_window`` words that it has twice. A line is boilerplate when it is in more
-    than ``max_line_documents`` documents of a host and in more than ``max_line_percent`` of them.
+    than ``max_line_documents`` documents of a host, however many documents that host has.
     A document is depleted if under ``min_words`` or ``min_left_percent`` of its words remain.
     """
 
@@ -39,7 +39,6 @@ class Limits:
     repeat_window: int = 8
     max_repeat_percent: int = 30
     max_line_documents: int = 4
-    max_line_percent: float = 1.0
     min_left_percent: int = 50
 
 
@@ -117,21 +116,15 @@ def _boilerplate(docs: DataFrame, limits: Limits) -> DataFrame:
     """Per document and host, the ``positions`` of boilerplate lines and their ``n_words``."""
     docs = docs.where(F.col("host").isNotNull())
     lines = materialize(_hashed_lines(docs))
-    documents = F.col("documents")
-    host_sizes = docs.groupBy("host").agg(F.count_distinct("doc_id").alias("host_documents"))
-    recurring = (
+    over_limit = (
         lines.groupBy("host", "line_hash")
         .agg(F.count_distinct("document.doc_id").alias("documents"))
-        .where(documents > limits.max_line_documents)
-    )
-    over_limits = (
-        lookup_join(recurring, host_sizes, ["host"])
-        .where(100 * documents > limits.max_line_percent * F.col("host_documents"))
+        .where(F.col("documents") > limits.max_line_documents)
         .select("host", "line_hash")
     )
     found = F.col("found")
     return (
-        lookup_join(lines, over_limits, ["host", "line_hash"])
+        lookup_join(lines, over_limit, ["host", "line_hash"])
         .groupBy(F.struct("document", "host").alias("key"))
         .agg(F.collect_set(F.struct("position", "n_words")).alias("found"))
         .select(

@@ -48,9 +48,10 @@ def test_a_hosts_lines_go_and_depleted_documents_fail(table, either_join):
     assert [row[2:] for row in found if row[0] != "a"] == [(f"{menu} 0", 25, True)] * 12
 
 
-def test_a_line_must_also_be_in_a_share_of_the_hosts_documents(table):
-    rows = [(i, "in five" if i < 5 else "in six", "en", "a") for i in range(11)]
-    rows += [(i, None, "en", "a") for i in range(11, 500)]
+def test_a_repeated_line_goes_in_a_small_and_in_a_hot_host(table):
+    rows = [(i, "in five" if i < 5 else "in six", "en", "hot") for i in range(11)]
+    rows += [(i, "in four" if i < 15 else None, "en", "hot") for i in range(11, 2000)]
+    rows += [(i, "in five", "en", "small") for i in range(2000, 2005)]
     judged = apply_quality_rules(table(rows), "source")
     cut = judged.where("n_boilerplate_lines > 0").select("doc_id")
-    assert rows_of(cut) == [(i,) for i in range(5, 11)]
+    assert rows_of(cut) == [(i,) for i in (*range(11), *range(2000, 2005))]
