@@ -250,10 +250,12 @@ def trip_files_by_pattern(
     spark: SparkSession,
     data_dir: str,
     patterns: Sequence[str] = ("trips_2019*.csv", "trips_2018-12*.csv"),
+    lines_per_piece: int = 250_000,
 ) -> DataFrame:
     """The shape of each trip file that matches a pattern, read from a folder of real files."""
     folder, output = new_folder(spark), new_folder(spark)
-    raw_files.restore_files(spark, DataFolder(spark, data_dir).trip_lines_path, folder)
+    lines_path = DataFolder(spark, data_dir).trip_lines_path
+    raw_files.restore_files(spark, lines_path, folder, lines_per_piece)
     raw_files.list_trip_files(spark, folder, patterns, output)
     return tables.TRIP_FILES.open(spark, output).read()
 

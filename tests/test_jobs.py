@@ -15,7 +15,7 @@ from curbscore.plans import arrest_scores
 from curbscore.plans.arrest_history import Corrections
 from curbscore.plans.locations import unmapped_cells
 from curbscore.plans.trip_scores import SCORE_COLUMNS, hourly_scores
-from curbscore.queries import sql_statements
+from curbscore.queries import loads, sql_statements
 from curbscore.queries.data_folder import DataFolder
 from curbscore.sources import schemas
 from tests import awkward_city
@@ -272,6 +272,16 @@ def test_full_run_skips_finished_stages(spark, data, awkward_dir, output, stoppi
     assert_matches_sql(full_run.reconcile(spark, output), connect(awkward_dir), expected)
 
 
+def test_a_long_file_is_laid_out_in_pieces_and_listed_as_one(spark, tmp_path, monkeypatch):
+    spark.range(1, 250_003).selectExpr(
+        "'trips_2019-01.csv' AS file_name", "id AS line_no", "if(id = 250001, 'x', 'a,b') AS line"
+    ).write.parquet(f"{tmp_path}/trip_lines.parquet")
+    monkeypatch.setattr("curbscore.scratch.shared_folder", lambda _: f"{tmp_path}/shared")
+    listed = rows_of(loads.trip_files_by_pattern(spark, str(tmp_path)))
+    assert listed == [("trips_2019-01.csv", 2, 250_001, 1)]
+    assert len(list(tmp_path.glob("shared/**/trips_2019-01.csv/piece-*"))) == 2
+
+
 def test_real_files_score_like_their_archive(spark, data, awkward_dir, output, stored, tmp_path):
     raw_files.restore_files(spark, data.trip_lines_path, f"{tmp_path}/trips")
     raw_files.restore_files(spark, data.arrest_lines_path, f"{tmp_path}/arrests")
