@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from curbscore.functions import times
 from curbscore.functions.usage import is_complete
 from curbscore.jobs.accounting import Report, job
+from curbscore.operators.grouping import aggregate_in_portions
 from curbscore.operators.joins import lookup_join
+from curbscore.scratch import materialize
 from curbscore.sources import schemas
 from curbscore.sources.table import TableSpec
 from curbscore.streaming.runner import CATCH_UP, Batch, Pace, read_stream, run, run_batches
@@ -58,7 +60,7 @@ def deduplicate_trips(
         if batch.is_new_to(table):
             seen = table.read(table.touched_by(batch.rows))
             if table.exists:
-                seen = _possible_copies(seen, batch.rows)
+                seen = materialize(_possible_copies(seen, batch.rows))
             table.append(unseen_trips(batch.rows, seen), batch.mark)
 
     trips = read_stream(spark, trips_path, schemas.TRIPS, pace)
@@ -68,12 +70,9 @@ def deduplicate_trips(
 def unseen_trips(arrived: DataFrame, seen: DataFrame) -> DataFrame:
     """Each distinct arrived trip that has not been seen, under the earliest file to bring it."""
     both = arrived.withColumn("seen", F.lit(False)).union(seen.withColumn("seen", F.lit(True)))
-    return (
-        both.groupBy(*_identity(arrived))
-        .agg(F.min("file_month").alias("file_month"), F.bool_or("seen").alias("seen"))
-        .where(~F.col("seen"))
-        .drop("seen")
-    )
+    measures = F.min("file_month").alias("file_month"), F.bool_or("seen").alias("seen")
+    distinct = aggregate_in_portions(both, _identity(arrived), *measures)
+    return distinct.where(~F.col("seen")).drop("seen")
 
 
 def _possible_copies(seen: DataFrame, arrived: DataFrame) -> DataFrame:
