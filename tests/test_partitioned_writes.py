@@ -2,10 +2,14 @@
 
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
+from curbscore.scratch import materialize
 from curbscore.sources import schemas
+from curbscore.sources.csv_files import write_csv_files
+from curbscore.sources.table import TableSpec
 from curbscore.streaming.trip_intake import ROUTED_TRIPS, route_trips
 from tests.rows import trip, write_parquet
 from tests.support import settings
@@ -35,3 +39,27 @@ def test_routes_are_written_side_by_side(spark, alternating_trips, tmp_path):
     route_trips(spark, alternating_trips, str(tmp_path))
     assert_written_side_by_side(tmp_path / ROUTED_TRIPS)
     assert spark.conf.getAll == before
+
+
+def test_monthly_csv_files_are_written_side_by_side(spark, alternating_trips, tmp_path):
+    write_csv_files(spark.read.parquet(alternating_trips), f"{tmp_path}/csv", by="file_month")
+    assert_written_side_by_side(tmp_path / "csv")
+
+
+def test_partitions_of_an_unshuffled_table_are_written_side_by_side(
+    spark, alternating_trips, tmp_path
+):
+    spec = TableSpec("t", schemas.TRIPS, partitioning={"month": "file_month"}, arrive_grouped=True)
+    spec.open(spark, str(tmp_path)).append(spark.read.parquet(alternating_trips))
+    assert_written_side_by_side(tmp_path / spec.name)
+
+
+def test_intermediate_partitions_are_written_side_by_side(spark, alternating_trips, tmp_path):
+    stored = materialize(spark.read.parquet(alternating_trips), "file_month")
+    assert_written_side_by_side(Path(urlparse(stored.inputFiles()[0]).path).parents[1])
+
+
+def test_a_long_csv_export_is_cut_into_files_that_one_task_can_read(spark, tmp_path):
+    write_csv_files(spark.range(300_000, numPartitions=1), f"{tmp_path}/csv")
+    records = [len(file.read_text().splitlines()) - 1 for file in tmp_path.glob("csv/part-*")]
+    assert sorted(records) == [50_000, 250_000]
