@@ -10,7 +10,7 @@ from curbscore.operators.grouping import aggregate_in_portions
 from curbscore.operators.joins import lookup_join
 from curbscore.scratch import materialize
 from curbscore.sources import schemas
-from curbscore.sources.partitioned import unsorted_writes
+from curbscore.sources.partitioned import unsorted_session
 from curbscore.sources.table import TableSpec
 from curbscore.streaming.runner import CATCH_UP, Batch, Pace, read_stream, run, run_batches
 
@@ -37,10 +37,10 @@ def route() -> Column:
 @job
 def route_trips(spark: SparkSession, trips_path: str, output: str, pace: Pace = CATCH_UP) -> Report:
     """Write each arriving trip to the folder of its route."""
-    routed = read_stream(spark, trips_path, schemas.TRIPS, pace).withColumn("route", route())
+    session = unsorted_session(spark)
+    routed = read_stream(session, trips_path, schemas.TRIPS, pace).withColumn("route", route())
     writer = routed.writeStream.format("parquet").partitionBy("route")
-    with unsorted_writes(spark):
-        return run(writer.option("path", f"{output}/{ROUTED_TRIPS}"), output, ROUTED_TRIPS, pace)
+    return run(writer.option("path", f"{output}/{ROUTED_TRIPS}"), output, ROUTED_TRIPS, pace)
 
 
 def read_routed_trips(spark: SparkSession, output: str) -> DataFrame:
